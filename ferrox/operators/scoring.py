@@ -146,3 +146,28 @@ def classify(df: DataFrame, model: LinearModel, features: dict[str, Column] | No
 def class_margin(model: LinearModel, label: str, margins: Column) -> Column:
     """The margin of class ``label`` taken out of a margins array."""
     return F.element_at(margins, model.index_of(label) + 1)
+
+
+MODEL_TABLE_DDL = ("coef_id BIGINT, model_name STRING, class_index INT, label STRING, "
+                   "feature_names ARRAY<STRING>, weights ARRAY<DOUBLE>, intercept DOUBLE")
+
+
+def model_table_rows(spark, model: LinearModel, first_coef_id: int = 1) -> DataFrame:
+    """A fitted model in the model-table layout, one row per class."""
+    rows = [(first_coef_id + k, model.name, k, model.labels[k], list(model.feature_names),
+             list(model.weights[k]), float(model.intercepts[k])) for k in range(model.n_classes)]
+    return spark.createDataFrame(rows, MODEL_TABLE_DDL)
+
+
+def append_model(spark, table_path: str, model: LinearModel) -> DataFrame:
+    """Append a model's rows to the model table at ``table_path`` (created when absent),
+    with coef_id values after the largest stored one; returns the model's stored rows."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    first = 1
+    if exists:
+        top = spark.read.parquet(table_path).agg(F.max("coef_id")).first()[0]
+        first = 1 if top is None else int(top) + 1
+    model_table_rows(spark, model, first).write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path).where(F.col("model_name") == F.lit(model.name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ferrox import tables
 from ferrox.functions import payloads
-from ferrox.operators import routing, scoring, validation
+from ferrox.operators import logistic, routing, scoring, validation
 from ferrox.session import run_dir
 from ferrox.sources.topics import TopicTable, publish_partitioned
 
@@ -163,3 +163,19 @@ def flower_relay_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return written.select(F.expr("cast(cast(key as string) as bigint)").alias("sample_id"), "topic",
                           payloads.utf8_text(F.col("value")).alias("value"))
 
+
+
+def flower_classifier_train(spark: SparkSession, tables_dir: str, model_table: str | None = None,
+                            name: str = "flower_species_trained") -> DataFrame:
+    """Fit a one-vs-rest L2 logistic species model (intercept penalized, C = 1) on
+    labelled flowers, all three classes in the same passes, and append it to a model
+    table; returns the stored rows."""
+    train = labelled_flowers(flowers(spark, tables_dir))
+    labels = [F.when(F.col("actual") == F.lit(s), F.lit(1.0)).otherwise(F.lit(-1.0)) for s in SPECIES]
+    fitted = logistic.fit_l2_logistic(train, MEASUREMENTS, labels)
+    model = scoring.LinearModel(name=name, labels=SPECIES, feature_names=tuple(MEASUREMENTS),
+                                weights=tuple(tuple(w) for w, _ in fitted),
+                                intercepts=tuple(b for _, b in fitted))
+    model_table = model_table or f"{run_dir(spark, 'flower_classifier_train')}/model_coefficients"
+    stored = scoring.append_model(spark, model_table, model)
+    return stored.select("model_name", "class_index", "label", "feature_names", "weights", "intercept")
