@@ -113,27 +113,32 @@ class TopicTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf).exists(p)
 
-    def append(self, messages: DataFrame, order_by: str | None = None) -> DataFrame:
+    def append(self, messages: DataFrame, order_by: str | list[str] | None = None) -> DataFrame:
         """Append rows that already carry ``topic`` and ``partition``; returns what was
         written (with the new offsets).
 
         New offsets are unique and increase within every topic partition; with
-        ``order_by`` they follow that column's order there (ties in any order). Offsets
-        come from a range partitioning on (topic, partition, order), so a hot topic
-        partition is split over many tasks instead of landing in one.
+        ``order_by`` they follow those columns' order there (ties in any order). Offsets
+        come from a range partitioning on (topic, partition, order): ranges are ordered
+        and ids increase with the range, so a hot topic partition is split over many
+        tasks instead of landing in one.
         """
         base = self.next_offset()
-        order = [F.col("topic"), F.col("partition")]
-        if order_by is not None:
-            order.append(F.col(order_by))
-        staged = messages.withColumnRenamed("offset", "_in_offset") if order_by == "offset" else messages
-        if order_by == "offset":
-            order[-1] = F.col("_in_offset")
+        order_cols = [order_by] if isinstance(order_by, str) else list(order_by or [])
+        staged = messages
+        renamed = []
+        for c in order_cols:
+            # The incoming offset may be an ordering column; keep it apart from the new one.
+            if c in ENVELOPE:
+                staged = staged.withColumn(f"_order_{c}", F.col(c))
+                renamed.append(f"_order_{c}")
+            else:
+                renamed.append(c)
+        order = [F.col("topic"), F.col("partition")] + [F.col(c) for c in renamed]
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         laid_out = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        written = laid_out.withColumn("offset", F.lit(base) + F.monotonically_increasing_id())
-        written = envelope(written)
-        (written.write.mode("append").partitionBy("topic", "partition").parquet(self.path))
+        written = envelope(laid_out.withColumn("offset", F.lit(base) + F.monotonically_increasing_id()))
+        written.write.mode("append").partitionBy("topic", "partition").parquet(self.path)
         return self.read(start_offset=base)
 
 
