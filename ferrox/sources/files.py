@@ -48,15 +48,26 @@ def csv_scan_named(spark: SparkSession, path: str, names: list[str], sample_rati
     """
     df = (spark.read.option("header", False).option("inferSchema", True)
           .option("samplingRatio", sample_ratio).option("nanValue", "NaN").csv(path))
+    df = df.select(*[F.col(f.name).cast("bigint") if f.dataType.typeName() in ("integer", "short", "byte")
+                     else F.col(f.name) for f in df.schema.fields])
     if len(df.columns) != len(names):
         raise ValueError(f"expected {len(names)} columns, found {len(df.columns)} in {path}")
     return df.toDF(*names)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, sample_ratio: float = 1.0) -> DataFrame:
-    """A headed CSV: names from the first line, types inferred from the values."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("samplingRatio", sample_ratio).option("nanValue", "NaN").csv(path))
+def csv_scan_inferred(spark: SparkSession, path: str, sample_ratio: float = 1.0,
+                      wide_integers: bool = True) -> DataFrame:
+    """A headed CSV: names from the first line, types inferred from the values.
+
+    With ``wide_integers`` inferred integer columns are BIGINT, so the type does not
+    depend on the magnitudes that happen to be in the file.
+    """
+    df = (spark.read.option("header", True).option("inferSchema", True)
+          .option("samplingRatio", sample_ratio).option("nanValue", "NaN").csv(path))
+    if wide_integers:
+        df = df.select(*[F.col(f.name).cast("bigint") if f.dataType.typeName() in ("integer", "short", "byte")
+                         else F.col(f.name) for f in df.schema.fields])
+    return df
 
 
 def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
