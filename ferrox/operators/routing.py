@@ -33,10 +33,16 @@ SPREAD_SEED = 17
 
 def spread_partition(key: Column, n: int = SPREAD_PARTITIONS, seed: int = SPREAD_SEED) -> Column:
     """A partition in 0..n-1 fixed by ``key``: the same on every run, for every copy of a
-    row and under any division of the input, and uniform over the partitions."""
+    row and under any division of the input, and uniform over the partitions.
+
+    The rule is the first 32 bits of ``md5("<seed>:<key>")`` modulo n, which any SQL
+    engine with md5 can restate.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
-    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n)).cast("int")
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.pmod(bucket, F.lit(n)).cast("int")
 
 
 def route_columns(label: Column, key: Column, routes=SPECIES_ROUTES,

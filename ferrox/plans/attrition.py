@@ -187,3 +187,80 @@ def attrition_record_validation(spark: SparkSession, tables_dir: str, out_dir: s
     checked.write.mode("overwrite").partitionBy("form").parquet(f"{out_dir}/checked")
     everything = spark.read.parquet(f"{out_dir}/checked")
     return everything.select("partition", "offset", "form", "reason")
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
+
+_FEATURES_CTE = """WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4),
+vs AS (SELECT employee_id, sum(CAST(happiness AS DOUBLE)) / count(*) AS happiness, count(*) AS votes
+       FROM v WHERE employee_id IS NOT NULL GROUP BY employee_id),
+c AS (SELECT DISTINCT ON (comment_id) comment_id, employee_id FROM employee_comments),
+cs AS (SELECT employee_id, count(*) AS comments FROM c GROUP BY employee_id),
+l AS (SELECT c.employee_id, count(DISTINCT r.reaction_id) AS upvotes
+      FROM comment_reactions r JOIN c USING (comment_id)
+      WHERE lower(trim(r.reaction)) = 'like' GROUP BY c.employee_id),
+feats AS (SELECT e.employee_id, e.company_code, e.attrition, vs.happiness, coalesce(vs.votes, 0) AS votes,
+                 coalesce(cs.comments, 0) AS comments, coalesce(l.upvotes, 0) AS upvotes
+          FROM employees e LEFT JOIN vs USING (employee_id) LEFT JOIN cs USING (employee_id)
+          LEFT JOIN l USING (employee_id))"""
+
+ATTRITION_FEATURES_SQL = _FEATURES_CTE + """
+SELECT employee_id, company_code, happiness, votes, comments, upvotes FROM feats"""
+
+ATTRITION_RECORDS_PUBLISH_SQL = _FEATURES_CTE + """
+SELECT employee_id, company_code AS company, happiness, votes, comments, upvotes FROM feats"""
+
+_LEAVES = """, m AS (SELECT intercept AS b,
+                  weights[list_position(feature_names, 'happiness')] AS w_h,
+                  weights[list_position(feature_names, 'votes')] AS w_v,
+                  weights[list_position(feature_names, 'comments')] AS w_c,
+                  weights[list_position(feature_names, 'upvotes')] AS w_u
+           FROM model_coefficients WHERE model_name = 'employee_attrition' AND label = 'leaves'),
+sc AS (SELECT feats.*, CASE WHEN happiness IS NOT NULL THEN
+             (((b + happiness * w_h) + CAST(votes AS DOUBLE) * w_v) + CAST(comments AS DOUBLE) * w_c)
+             + CAST(upvotes AS DOUBLE) * w_u END AS margin
+       FROM feats CROSS JOIN m)"""
+
+ATTRITION_BATCH_SCORING_SQL = _FEATURES_CTE + _LEAVES + """
+SELECT employee_id, margin, CASE WHEN margin > 0 THEN 'leaves' WHEN margin IS NOT NULL THEN 'stays' END AS label
+FROM sc"""
+
+ATTRITION_MODEL_EVALUATION_SQL = _FEATURES_CTE + _LEAVES + """,
+r AS (SELECT margin, attrition,
+             rank() OVER (ORDER BY margin) + (count(*) OVER (PARTITION BY margin) - 1) / 2.0 AS avg_rank
+      FROM sc WHERE attrition IS NOT NULL AND happiness IS NOT NULL),
+k AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE margin > 0 AND attrition = 1) AS tp,
+             count(*) FILTER (WHERE margin > 0 AND attrition = 0) AS fp,
+             count(*) FILTER (WHERE margin <= 0 AND attrition = 0) AS tn,
+             count(*) FILTER (WHERE margin <= 0 AND attrition = 1) AS fn,
+             sum(avg_rank) FILTER (WHERE attrition = 1) AS pos_ranks
+      FROM r)
+SELECT n, tp, fp, tn, fn, CASE WHEN n > 0 THEN (tp + tn) / n END AS accuracy,
+       CASE WHEN tp + fn > 0 AND tn + fp > 0
+            THEN (pos_ranks - (tp + fn) * (tp + fn + 1) / 2.0) / ((tp + fn) * (tn + fp)) END AS auc
+FROM k"""
+
+ATTRITION_RATE_BY_COMPANY_SQL = """
+SELECT company_code, count(*) AS employees, count(attrition) AS labelled,
+       count(*) FILTER (WHERE attrition = 1) AS leavers,
+       CASE WHEN count(attrition) > 0 THEN count(*) FILTER (WHERE attrition = 1) / count(attrition) END AS rate
+FROM employees GROUP BY company_code"""
+
+EMPLOYEE_MONTHLY_ENGAGEMENT_SQL = """
+WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes
+           WHERE happiness BETWEEN 1 AND 4 AND employee_id IS NOT NULL),
+c AS (SELECT DISTINCT ON (comment_id) comment_id, employee_id, commented_at FROM employee_comments),
+l AS (SELECT comment_id, CAST(date_trunc('month', timezone('UTC', reacted_at)) AS DATE) AS month,
+             count(DISTINCT reaction_id) AS likes
+      FROM comment_reactions WHERE lower(trim(reaction)) = 'like' GROUP BY ALL),
+u AS (SELECT employee_id, CAST(date_trunc('month', timezone('UTC', voted_at)) AS DATE) AS month, 1 AS votes,
+             CAST(happiness AS DOUBLE) AS h, 0 AS comments, 0 AS likes FROM v
+      UNION ALL
+      SELECT employee_id, CAST(date_trunc('month', timezone('UTC', commented_at)) AS DATE), 0, NULL, 1, 0 FROM c
+      UNION ALL
+      SELECT c.employee_id, l.month, 0, NULL, 0, l.likes FROM l JOIN c USING (comment_id))
+SELECT employee_id, month, sum(votes)::BIGINT AS votes,
+       CASE WHEN sum(votes) > 0 THEN sum(h) / sum(votes) END AS mean_happiness,
+       sum(comments)::BIGINT AS comments, sum(likes)::BIGINT AS likes_received
+FROM u GROUP BY employee_id, month"""

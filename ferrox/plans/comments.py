@@ -41,3 +41,17 @@ def top_words_by_company(spark: SparkSession, tables_dir: str, k: int = TOP_WORD
     ranked = Window.partitionBy("company_code").orderBy(F.desc("n"), F.asc("word"))
     return (counts.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("company_code", F.col("rank").cast("int").alias("rank"), "word", "n"))
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
+
+COMMENT_REACTION_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT ON (reaction_id) comment_id, lower(trim(reaction)) AS kind FROM comment_reactions)
+SELECT comment_id, count(*) FILTER (WHERE kind = 'like') AS likes, count(*) FILTER (WHERE kind = 'dislike') AS dislikes,
+       count(*) FILTER (WHERE kind = 'like') - count(*) FILTER (WHERE kind = 'dislike') AS score
+FROM r WHERE kind IN ('like', 'dislike') GROUP BY comment_id"""
+
+COMMENT_WORD_COUNT_SQL = """
+WITH c AS (SELECT DISTINCT ON (comment_id) body FROM employee_comments)
+SELECT word, count(*) AS n FROM (SELECT unnest(string_split(body, ' ')) AS word FROM c WHERE body IS NOT NULL)
+GROUP BY word"""

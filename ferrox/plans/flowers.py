@@ -179,3 +179,103 @@ def flower_classifier_train(spark: SparkSession, tables_dir: str, model_table: s
     model_table = model_table or f"{run_dir(spark, 'flower_classifier_train')}/model_coefficients"
     stored = scoring.append_model(spark, model_table, model)
     return stored.select("model_name", "class_index", "label", "feature_names", "weights", "intercept")
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
+
+_FINITE = " AND ".join(f"isfinite({c})" for c in MEASUREMENTS)
+_CANONICAL = ("CASE lower(trim(class)) WHEN 'iris-setosa' THEN 'Iris-setosa' "
+              "WHEN 'iris-versicolor' THEN 'Iris-versicolor' WHEN 'iris-virginica' THEN 'Iris-virginica' END")
+_SPREAD = "CAST(('0x' || substr(md5('17:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT % 2 AS INTEGER)"
+_ROUTE_TOPIC = ("CASE {label} WHEN 'Iris-virginica' THEN 'virginicasetosa' WHEN 'Iris-setosa' THEN 'virginicasetosa' "
+                "WHEN 'Iris-versicolor' THEN 'versicolor' END")
+_ROUTE_PARTITION = ("CASE {label} WHEN 'Iris-virginica' THEN 0 WHEN 'Iris-setosa' THEN 1 "
+                    "WHEN 'Iris-versicolor' THEN " + _SPREAD + " END")
+
+
+def _species_margins_sql(source: str) -> str:
+    """CTEs f (scored rows with a row id) and s (one margin per row and class)."""
+    weights = ", ".join(f"weights[list_position(feature_names, '{c}')] AS w{i}" for i, c in enumerate(MEASUREMENTS))
+    margin = "m.intercept"
+    for i, c in enumerate(MEASUREMENTS):
+        margin = f"({margin} + f.{c} * m.w{i})"
+    return f"""WITH m AS (SELECT class_index, label, intercept, {weights}
+              FROM model_coefficients WHERE model_name = 'flower_species'),
+f AS (SELECT row_number() OVER () AS rid, * FROM ({source})),
+s AS (SELECT f.*, m.class_index, m.label,
+             CASE WHEN {' AND '.join(f'isfinite(f.{c})' for c in MEASUREMENTS)} THEN {margin} END AS margin
+      FROM f CROSS JOIN m)"""
+
+
+CLASSIFY_BATCH_SQL = _species_margins_sql("SELECT * FROM flower_samples") + """
+SELECT sample_id,
+       CASE WHEN count(margin) > 0 THEN list(margin ORDER BY class_index) END AS margins,
+       CASE WHEN count(margin) > 0 THEN first(label ORDER BY margin DESC, class_index) END AS predicted
+FROM s GROUP BY rid, sample_id"""
+
+CLASS_ROUTE_COUNTS_SQL = _species_margins_sql("SELECT * FROM flower_samples") + f"""
+, p AS (SELECT rid, sample_id, first(label ORDER BY margin DESC, class_index) AS predicted
+        FROM s WHERE margin IS NOT NULL GROUP BY rid, sample_id)
+SELECT predicted, {_ROUTE_TOPIC.format(label='predicted')} AS topic,
+       {_ROUTE_PARTITION.format(label='predicted', key='sample_id')} AS "partition", count(*) AS n
+FROM p GROUP BY ALL"""
+
+FLOWER_MODEL_ACCURACY_SQL = _species_margins_sql(
+    f"SELECT *, {_CANONICAL} AS actual FROM (SELECT DISTINCT ON (sample_id) * FROM flower_samples) "
+    f"WHERE {_FINITE} AND {_CANONICAL} IS NOT NULL") + """
+, p AS (SELECT rid, actual, first(label ORDER BY margin DESC, class_index) AS predicted FROM s GROUP BY rid, actual)
+SELECT actual, predicted, count(*) AS n FROM p GROUP BY ALL"""
+
+ROUTE_BY_CLASS_SQL = f"""
+SELECT sample_id, class, {_ROUTE_TOPIC.format(label='class')} AS topic,
+       {_ROUTE_PARTITION.format(label='class', key='sample_id')} AS "partition"
+FROM flower_samples WHERE class IN ('Iris-virginica', 'Iris-setosa', 'Iris-versicolor')"""
+
+SPREAD_PARTITIONS_SQL = f"""
+SELECT sample_id, {_SPREAD.format(key='sample_id')} AS "partition"
+FROM flower_samples WHERE class = 'Iris-versicolor'"""
+
+TAG_BY_ORIGIN_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN topic = 'virginicasetosa' AND "partition" = 0 THEN 'r'
+            WHEN topic = 'virginicasetosa' AND "partition" = 1 THEN 'b'
+            WHEN topic = 'versicolor' THEN 'g' END AS tag
+FROM topic_messages"""
+
+MODEL_TABLE_LOAD_SQL = """
+SELECT class_index, label, feature_names, weights, intercept
+FROM model_coefficients WHERE model_name = 'flower_species'"""
+
+FLOWER_INPUT_VALIDATION_SQL = f"""
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY sample_id) AS copy FROM flower_samples),
+r AS (SELECT sample_id, class,
+        CASE WHEN copy > 1 THEN 'duplicate'
+             WHEN {' OR '.join(f'{c} IS NULL' for c in MEASUREMENTS)} THEN 'missing_measurement'
+             WHEN NOT ({_FINITE}) THEN 'not_finite'
+             WHEN {' OR '.join(f'{c} <= 0' for c in MEASUREMENTS)} THEN 'not_positive'
+             WHEN {_CANONICAL} IS NULL THEN 'unknown_class' END AS reason
+      FROM f)
+SELECT sample_id, reason, CASE WHEN reason IS NULL THEN {_CANONICAL} END AS class_clean FROM r"""
+
+FEATURES_TO_JSON_SQL = """
+SELECT sample_id, to_json([CASE WHEN isfinite(sepal_length) THEN sepal_length END,
+                           CASE WHEN isfinite(sepal_width) THEN sepal_width END]) AS value
+FROM flower_samples"""
+
+_PLAIN = "coalesce(CASE WHEN CAST({c} AS VARCHAR) = 'nan' THEN 'NaN' ELSE CAST({c} AS VARCHAR) END, '')"
+TABLE_TO_DELIMITED_SQL = ("SELECT sample_id, concat_ws(',', "
+                          + ", ".join(_PLAIN.format(c=c) for c in MEASUREMENTS) + ") AS line FROM flower_samples")
+
+FLOWER_RELAY_FEED_SQL = ("SELECT sample_id, 'virginicasetosa' AS topic, concat_ws(',', "
+                         + ", ".join(_PLAIN.format(c=c) for c in MEASUREMENTS)
+                         + ") || chr(10) AS value FROM flower_samples")
+
+FLOWER_CLASSIFY_AND_ROUTE_SQL = _species_margins_sql("SELECT * FROM flower_samples") + f"""
+, p AS (SELECT rid, sample_id, sepal_length, sepal_width, first(label ORDER BY margin DESC, class_index) AS predicted
+        FROM s WHERE margin IS NOT NULL GROUP BY rid, sample_id, sepal_length, sepal_width)
+SELECT {_ROUTE_TOPIC.format(label='predicted')} AS topic,
+       {_ROUTE_PARTITION.format(label='predicted', key='sample_id')} AS "partition",
+       CASE predicted WHEN 'Iris-virginica' THEN 'r' WHEN 'Iris-setosa' THEN 'b' WHEN 'Iris-versicolor' THEN 'g' END
+         AS tag,
+       sepal_length AS x, sepal_width AS y
+FROM p"""

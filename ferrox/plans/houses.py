@@ -232,3 +232,60 @@ def main(argv: list[str]) -> int:
 
 if __name__ == "__main__":
     sys.exit(main(sys.argv[1:]))
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
+
+def _schema_columns() -> list[tuple[str, str]]:
+    from ferrox.sources.files import HOUSE_SALES_DDL
+
+    return [tuple(part.strip().split(" ", 1)) for part in HOUSE_SALES_DDL.split(",")]
+
+
+_COLUMNS = _schema_columns()
+_FLOATS = [c for c, t in _COLUMNS if t == "FLOAT"]
+_NUMERIC = [c for c in _FLOATS if c not in NUMERIC_CATEGORIES and c not in NOT_FEATURES]
+_CATEGORIES = [c for c, t in _COLUMNS if c not in NOT_FEATURES and (t == "STRING" or c in NUMERIC_CATEGORIES)]
+
+
+def _value_sql(c: str) -> str:
+    return f"CASE WHEN CAST(CAST({c} AS DOUBLE) AS VARCHAR) = 'nan' THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({_value_sql(c)}) AS count, avg({_value_sql(c)}) AS mean, "
+    f"stddev_samp({_value_sql(c)}) AS stddev, min({_value_sql(c)}) AS min, max({_value_sql(c)}) AS max "
+    f"FROM house_sales" for c in _FLOATS)
+
+ZSCORE_FIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", avg({_value_sql(c)}) AS mean, stddev_samp({_value_sql(c)}) AS std "
+    f"FROM house_sales" for c in _NUMERIC)
+
+_STATS = "WITH st AS (SELECT " + ", ".join(
+    f"avg({_value_sql(c)}) AS m_{c}, stddev_samp({_value_sql(c)}) AS s_{c}" for c in _NUMERIC) + " FROM house_sales)"
+
+ZSCORE_APPLY_SQL = _STATS + "\nSELECT id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 "
+    f"ELSE (CAST({c} AS DOUBLE) - m_{c}) / s_{c} END AS {c}_norm" for c in _NUMERIC) + "\nFROM house_sales, st"
+
+IMPUTE_MEAN_SQL = ("WITH st AS (SELECT " + ", ".join(f"avg({_value_sql(c)}) AS m_{c}" for c in _NUMERIC)
+                   + " FROM house_sales)\nSELECT id, "
+                   + ", ".join(f"coalesce({_value_sql(c)}, m_{c}) AS {c}" for c in _NUMERIC)
+                   + "\nFROM house_sales, st")
+
+_PAIRS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS label FROM house_sales" for c in _CATEGORIES)
+INDEX_CATEGORIES_SQL = f"""WITH p AS ({_PAIRS}),
+c AS (SELECT "column", label, count(*) AS freq FROM p GROUP BY ALL
+      UNION ALL SELECT DISTINCT "column", NULL, 0 FROM p),
+t AS (SELECT "column", label, sum(freq)::BIGINT AS freq FROM c GROUP BY ALL)
+SELECT "column", label, freq,
+       CAST(CASE WHEN label IS NULL THEN count(label) OVER (PARTITION BY "column")
+                 ELSE row_number() OVER (PARTITION BY "column" ORDER BY label IS NULL, freq DESC, label) - 1
+            END AS INTEGER) AS idx
+FROM t"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT id, CASE WHEN ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 8000
+                THEN 'train' ELSE 'test' END AS part
+FROM house_sales WHERE sale_price IS NOT NULL"""

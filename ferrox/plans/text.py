@@ -57,3 +57,13 @@ def text_lines_publish(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or run_dir(spark, "text_lines_publish")
     publish_partitioned(TopicTable(spark, f"{out_dir}/topics"), messages, order_by=["source_file", "line_no"])
     return staged.select("line_id", "source_file", "line_no", F.col("json").alias("value"))
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
+
+TOKENIZE_LINES_SQL = """
+SELECT line_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT line_id, string_split(line, ' ') AS t FROM text_lines)"""
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS n FROM (SELECT unnest(string_split(line, ' ')) AS word FROM text_lines) GROUP BY word"""

@@ -124,3 +124,27 @@ def consume(topic_table: TopicTable, topics, group: str, groups_dir: str, out_di
     return read_output(spark, paths, ENVELOPE_SCHEMA)
 
 
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
+
+_ENVELOPE = 'topic, "partition", "offset", "timestamp", key, value'
+
+MESSAGE_DEDUP_SQL = f"SELECT DISTINCT {_ENVELOPE} FROM topic_messages"
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+WITH d AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM topic_messages GROUP BY ALL),
+l AS (SELECT topic, "partition", ts < lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS back
+      FROM d),
+bk AS (SELECT topic, "partition", count(*) FILTER (WHERE back) AS backward_ts FROM l GROUP BY ALL)
+SELECT m.topic, m."partition", count(*) AS messages, count(DISTINCT m."offset") AS distinct_offsets,
+       count(*) - count(DISTINCT m."offset") AS redelivered, min(m."offset") AS min_offset,
+       max(m."offset") AS max_offset, count(*) FILTER (WHERE m.value IS NULL) AS tombstones,
+       min(m."timestamp") AS first_ts, max(m."timestamp") AS last_ts, any_value(bk.backward_ts) AS backward_ts
+FROM topic_messages m JOIN bk USING (topic, "partition") GROUP BY m.topic, m."partition"
+"""
+
+TOPIC_SUBSCRIBE_SQL = f"SELECT {_ENVELOPE} FROM topic_messages WHERE topic IN ('virginicasetosa', 'lorem_ipsum')"
+TOPIC_ASSIGN_SQL = f"SELECT {_ENVELOPE} FROM topic_messages WHERE topic = 'virginicasetosa' AND \"partition\" = 1"
+TOPIC_REPLAY_SQL = f"SELECT {_ENVELOPE} FROM topic_messages WHERE topic = 'virginicasetosa' AND \"partition\" = 0"
+TOPIC_DRAIN_SQL = f"SELECT {_ENVELOPE} FROM topic_messages"

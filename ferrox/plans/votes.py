@@ -69,3 +69,21 @@ def vote_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = F.percentile_approx("delay", [0.5, 0.95], DELAY_QUANTILE_ACCURACY)
     return (v.groupBy("company_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("company_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
+
+VOTE_DEDUP_SQL = "SELECT DISTINCT * FROM happiness_votes"
+
+HAPPINESS_DAILY_COMPANY_SQL = """
+WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4)
+SELECT company_code, CAST(timezone('UTC', voted_at) AS DATE) AS day, count(*) AS votes,
+       count(DISTINCT employee_id) AS voters, avg(CAST(happiness AS DOUBLE)) AS mean_happiness
+FROM v GROUP BY ALL"""
+
+LATE_VOTE_REPORT_SQL = """
+WITH v AS (SELECT DISTINCT ON (vote_id) *, (epoch_us(received_at) - epoch_us(voted_at)) / 1000000.0 AS delay_seconds
+           FROM happiness_votes)
+SELECT vote_id, CASE WHEN delay_seconds > 86400 THEN 'late' ELSE 'skew' END AS kind, company_code, voted_at,
+       delay_seconds
+FROM v WHERE delay_seconds > 86400 OR delay_seconds < 0"""
