@@ -71,9 +71,12 @@ class ZScore(Estimator, _ZScoreParams, DefaultParamsReadable, DefaultParamsWrita
 
     def _fit(self, dataset: DataFrame) -> "ZScoreModel":
         cols = self.getInputCols()
-        stats = {r["column"]: r for r in column_stats(dataset, cols).collect()}
-        means = [_nan_if_none(stats[c]["mean"]) for c in cols]
-        stds = [_nan_if_none(stats[c]["stddev"]) for c in cols]
+        aggs = []
+        for i, c in enumerate(cols):
+            aggs += [F.avg(_value(c)).alias(f"m{i}"), F.stddev_samp(_value(c)).alias(f"s{i}")]
+        row = dataset.agg(*aggs).first()
+        means = [_nan_if_none(row[f"m{i}"]) for i in range(len(cols))]
+        stds = [_nan_if_none(row[f"s{i}"]) for i in range(len(cols))]
         model = ZScoreModel(inputCols=cols, outputCols=self._output_cols(), means=means, stds=stds)
         return model
 

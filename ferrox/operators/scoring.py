@@ -99,10 +99,19 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
+def all_finite(cols: list[Column]) -> Column:
+    """True when every column is present and finite.
+
+    Stated as one ``forall`` over an array rather than a chain of conjuncts: the
+    optimizer's constraint propagation multiplies long conjunct chains across every
+    aliased column of a plan, which made planning of scoring queries slow.
+    """
+    return F.forall(F.array(*[c.cast("double") for c in cols]), is_finite)
+
+
 def features_valid(model: LinearModel, features: dict[str, Column] | None = None) -> Column:
     """True when every model feature is present and finite."""
-    cols = _feature_columns(model, features)
-    return reduce(lambda a, b: a & b, [is_finite(c) for c in cols])
+    return all_finite(_feature_columns(model, features))
 
 
 def _feature_columns(model: LinearModel, features: dict[str, Column] | None) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrox.functions import payloads, records
+from ferrox.operators import scoring
 from ferrox.operators.scoring import is_finite
 
 
@@ -30,12 +31,8 @@ def canonical_label(value: Column, labels) -> Column:
 
 
 def all_finite(cols: list[str]) -> Column:
-    """True when every named column is present and finite."""
-    out = None
-    for c in cols:
-        ok = is_finite(F.col(c).cast("double"))
-        out = ok if out is None else (out & ok)
-    return out
+    """True when every named column is present and finite (one predicate)."""
+    return scoring.all_finite([F.col(c) for c in cols])
 
 
 def count_copies(df: DataFrame, key: str) -> DataFrame:
@@ -65,17 +62,12 @@ def flag_copies(df: DataFrame, key: str, checks: list[tuple[str, Column]],
 
 
 def measurement_checks(cols: list[str]) -> list[tuple[str, Column]]:
-    """Checks for positive physical measurements: present, finite and above zero."""
-    missing = None
-    not_finite = None
-    not_positive = None
-    for c in cols:
-        x = F.col(c).cast("double")
-        missing = x.isNull() if missing is None else (missing | x.isNull())
-        nf = x.isNotNull() & ~is_finite(x)
-        not_finite = nf if not_finite is None else (not_finite | nf)
-        np_ = is_finite(x) & (x <= 0)
-        not_positive = np_ if not_positive is None else (not_positive | np_)
+    """Checks for positive physical measurements: present, finite and above zero, each
+    one predicate over the array of measurements."""
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    missing = F.exists(values, lambda x: x.isNull())
+    not_finite = F.exists(values, lambda x: x.isNotNull() & ~is_finite(x))
+    not_positive = F.exists(values, lambda x: is_finite(x) & (x <= 0))
     return [("missing_measurement", missing), ("not_finite", not_finite), ("not_positive", not_positive)]
 
 
