@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrox.operators.features import ZScore, check_has_values, mean_imputer, string_indexer
+from ferrox.operators.features import ZScore, mean_imputer, string_indexer
 
 
 def linear_prediction(weights: dict[str, float], intercept: float) -> Column:
@@ -57,7 +57,7 @@ def fit_price_model(train: DataFrame, numeric: list[str], categorical: list[str]
                     **kwargs) -> PipelineModel:
     """Fit :func:`price_pipeline` on training rows, cached while the stages fit."""
     train = train.withColumn(label, F.col(label).cast("double"))
-    check_has_values(train, numeric)
+    # The imputer fails, naming the column, when a feature has no value in training.
     cached = train.persist()
     try:
         return price_pipeline(numeric, categorical, label, **kwargs).fit(cached)
