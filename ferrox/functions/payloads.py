@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ferrox.functions import records
+
 # A field of a delimited measurement line, after trimming spaces: a finite decimal number
 # with an optional exponent. NaN and Infinity do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -102,9 +104,7 @@ def json_points(text: Column) -> tuple[Column, Column]:
     ok = F.coalesce(F.size(arr) == F.lit(2), F.lit(False))
     elems = [F.element_at(arr, i) for i in (1, 2)]
     # an element must be JSON null or a number (not a string, boolean or container)
-    kinds = [F.schema_of_variant(e) for e in elems]
-    numeric = [e.isNull() | F.is_variant_null(e) | k.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-               for e, k in zip(elems, kinds)]
+    numeric = [e.isNull() | F.is_variant_null(e) | records.is_json_number(e) for e in elems]
     ok = ok & numeric[0] & numeric[1]
     return tuple(F.when(ok, F.try_variant_get(e, "$", "double")) for e in elems)
 

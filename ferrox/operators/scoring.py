@@ -180,3 +180,11 @@ def append_model(spark, table_path: str, model: LinearModel) -> DataFrame:
         first = 1 if top is None else int(top) + 1
     model_table_rows(spark, model, first).write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path).where(F.col("model_name") == F.lit(model.name))
+
+
+def copy_model_table(spark, source_path: str, out_dir: str) -> str:
+    """Copy the model table at ``source_path`` to ``<out_dir>/model_coefficients`` so new
+    models can be appended without touching the source; returns the copy's path."""
+    target = f"{out_dir}/model_coefficients"
+    spark.read.parquet(source_path).write.mode("overwrite").parquet(target)
+    return target

@@ -117,7 +117,8 @@ def attrition_classifier_train(spark: SparkSession, tables_dir: str, model_table
     (w, b), = logistic.fit_l2_logistic(train, FEATURES, [y])
     model = scoring.LinearModel(name=name, labels=(STAYS, LEAVES), feature_names=tuple(FEATURES),
                                 weights=(tuple([0.0] * len(FEATURES)), tuple(w)), intercepts=(0.0, b))
-    model_table = model_table or f"{run_dir(spark, 'attrition_classifier_train')}/model_coefficients"
+    model_table = model_table or scoring.copy_model_table(
+        spark, tables.table_path(tables_dir, "model_coefficients"), run_dir(spark, 'attrition_classifier_train'))
     stored = scoring.append_model(spark, model_table, model)
     return stored.select("model_name", "class_index", "label", "feature_names", "weights", "intercept")
 

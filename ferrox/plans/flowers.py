@@ -176,7 +176,8 @@ def flower_classifier_train(spark: SparkSession, tables_dir: str, model_table: s
     model = scoring.LinearModel(name=name, labels=SPECIES, feature_names=tuple(MEASUREMENTS),
                                 weights=tuple(tuple(w) for w, _ in fitted),
                                 intercepts=tuple(b for _, b in fitted))
-    model_table = model_table or f"{run_dir(spark, 'flower_classifier_train')}/model_coefficients"
+    model_table = model_table or scoring.copy_model_table(
+        spark, tables.table_path(tables_dir, "model_coefficients"), run_dir(spark, 'flower_classifier_train'))
     stored = scoring.append_model(spark, model_table, model)
     return stored.select("model_name", "class_index", "label", "feature_names", "weights", "intercept")
 
