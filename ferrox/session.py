@@ -21,6 +21,17 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a cluster run at scale: streaming state (seen message keys) in RocksDB on
+# local disk instead of executor memory, and changelog checkpoints for quick recovery.
+CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ferrox", conf: dict | None = None) -> SparkSession:
     """Create (or return) a session with the package defaults plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
