@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrox.operators.dedup import one_copy
+
 HAPPINESS_MIN, HAPPINESS_MAX = 1, 4
 
 
 def valid_votes(votes: DataFrame) -> DataFrame:
     """One copy per vote_id, levels 1 to 4 only."""
     valid = votes.where(F.col("happiness").between(HAPPINESS_MIN, HAPPINESS_MAX))
-    return valid.dropDuplicates(["vote_id"])
+    return one_copy(valid, ["vote_id"])
 
 
 def is_like(reaction: Column) -> Column:
@@ -36,7 +38,7 @@ def month_of(ts: Column) -> Column:
 
 def comment_authors(comments: DataFrame) -> DataFrame:
     """One row per comment: comment_id, author employee_id, commented_at."""
-    return comments.dropDuplicates(["comment_id"]).select("comment_id", "employee_id", "commented_at")
+    return one_copy(comments, ["comment_id"], ["employee_id", "commented_at"])
 
 
 def likes_per_comment(reactions: DataFrame, by_month: bool = False) -> DataFrame:

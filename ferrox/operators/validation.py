@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrox.functions import payloads, records
-from ferrox.operators import scoring
+from ferrox.operators import dedup, scoring
 from ferrox.operators.scoring import is_finite
 
 
@@ -35,17 +35,6 @@ def all_finite(cols: list[str]) -> Column:
     return scoring.all_finite([F.col(c) for c in cols])
 
 
-def count_copies(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` with the number of rows sharing it in ``copies``.
-
-    For tables whose rows sharing a key are identical copies: the other columns are
-    taken from any copy. This is a hash aggregate with a map-side partial step, so
-    repeated keys are combined before the shuffle.
-    """
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
-
-
 def flag_copies(df: DataFrame, key: str, checks: list[tuple[str, Column]],
                 duplicate_reason: str = "duplicate") -> DataFrame:
     """Give every row a ``reason``: copies of a key after the first are ``duplicate``;
@@ -54,7 +43,7 @@ def flag_copies(df: DataFrame, key: str, checks: list[tuple[str, Column]],
     Output has one row per input row: the distinct rows carry their check result, and
     each extra copy is re-created from the count with the duplicate reason.
     """
-    distinct = count_copies(df, key).withColumn("reason", first_reason(checks))
+    distinct = dedup.count_copies(df, [key]).withColumn("reason", first_reason(checks))
     extra = (distinct.where(F.col("copies") > 1)
              .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("copies"))))
              .withColumn("reason", F.lit(duplicate_reason)).drop("_copy"))

@@ -16,6 +16,7 @@ from ferrox.functions import payloads, records
 from ferrox.operators import engagement, logistic, scoring, validation
 from ferrox.session import run_dir
 from ferrox.sources.topics import TopicTable, publish
+from ferrox.operators.dedup import one_copy
 
 ATTRITION_MODEL = "employee_attrition"
 FEATURES = ["happiness", "votes", "comments", "upvotes"]
@@ -181,7 +182,7 @@ def json_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attrition_record_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct record message as an object, an array form or a reject with its
     reason; rejects are written to ``<out_dir>/quarantine``."""
-    messages = topic_messages(spark, tables_dir, RECORDS_TOPIC).dropDuplicates(["partition", "offset"])
+    messages = one_copy(topic_messages(spark, tables_dir, RECORDS_TOPIC), ["partition", "offset"], ["value"])
     form, reason, _ = validation.record_form(F.col("value"))
     checked = messages.select("partition", "offset", form.alias("form"), reason.alias("reason"), "value")
     out_dir = out_dir or run_dir(spark, "attrition_record_validation")

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from ferrox import tables
 from ferrox.functions import tokens
 from ferrox.operators.engagement import is_dislike, is_like
+from ferrox.operators.dedup import one_copy
 
 TOP_WORDS = 10
 
 
 def comment_reaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likes, dislikes and their difference per comment, each reaction counted once."""
-    reactions = tables.load(spark, tables_dir, "comment_reactions").dropDuplicates(["reaction_id"])
+    reactions = one_copy(tables.load(spark, tables_dir, "comment_reactions"), ["reaction_id"],
+                         ["comment_id", "reaction"])
     counted = reactions.where(is_like(F.col("reaction")) | is_dislike(F.col("reaction")))
     totals = counted.groupBy("comment_id").agg(
         F.count(F.when(is_like(F.col("reaction")), 1)).alias("likes"),
@@ -23,7 +25,8 @@ def comment_reaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.load(spark, tables_dir, "employee_comments").dropDuplicates(["comment_id"])
+    return one_copy(tables.load(spark, tables_dir, "employee_comments"), ["comment_id"],
+                    ["company_code", "body"])
 
 
 def comment_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

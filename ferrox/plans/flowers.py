@@ -14,6 +14,7 @@ from ferrox.functions import payloads
 from ferrox.operators import logistic, routing, scoring, validation
 from ferrox.session import run_dir
 from ferrox.sources.topics import TopicTable, publish_partitioned
+from ferrox.operators.dedup import one_copy
 
 SPECIES_MODEL = "flower_species"
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -32,7 +33,7 @@ def flowers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_flowers(df: DataFrame) -> DataFrame:
     """One copy per sample, with four finite measurements and a recognised class,
     whose canonical spelling is put in ``actual``."""
-    return (df.dropDuplicates(["sample_id"])
+    return (one_copy(df, ["sample_id"])
               .where(validation.all_finite(MEASUREMENTS))
               .withColumn("actual", validation.canonical_label(F.col("class"), SPECIES))
               .where(F.col("actual").isNotNull()))

@@ -22,6 +22,7 @@ from ferrox import tables
 from ferrox.operators import features, regression
 from ferrox.session import run_dir
 from ferrox.sources.files import csv_scan_typed
+from ferrox.operators.dedup import one_copy
 
 LABEL = "sale_price"
 KEY = "id"
@@ -150,7 +151,7 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEE
 
 def labelled_listings(df: DataFrame) -> DataFrame:
     """Listings with a sale price, one per id."""
-    return df.where(F.col(LABEL).isNotNull()).dropDuplicates([KEY])
+    return one_copy(df.where(F.col(LABEL).isNotNull()), [KEY])
 
 
 def fit_listings_model(df: DataFrame, seed: int = SPLIT_SEED):
@@ -195,7 +196,7 @@ def house_price_scoring(spark: SparkSession, tables_dir: str, out_dir: str | Non
     model, _, _ = fit_listings_model(df)
     model.write().overwrite().save(f"{out_dir}/model")
     reloaded = PipelineModel.load(f"{out_dir}/model")
-    unsold = df.where(F.col(LABEL).isNull()).dropDuplicates([KEY])
+    unsold = one_copy(df.where(F.col(LABEL).isNull()), [KEY])
     reloaded.transform(unsold).select(KEY, "prediction").write.mode("overwrite").parquet(f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
 

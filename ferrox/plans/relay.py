@@ -11,6 +11,7 @@ from ferrox.operators import scoring, validation
 from ferrox.plans.topics import messages_table
 from ferrox.session import run_dir
 from ferrox.streaming import transforms
+from ferrox.operators.dedup import one_copy
 
 RELAY_IN_TOPIC = "virginicasetosa"
 
@@ -37,7 +38,7 @@ def append_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relay_message_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Why each distinct relay input message cannot be scored (null when it can);
     invalid messages are written to ``<out_dir>/rejects``."""
-    distinct = relay_input(spark, tables_dir).dropDuplicates(["partition", "offset"])
+    distinct = one_copy(relay_input(spark, tables_dir), ["partition", "offset"], ["value"])
     checked = distinct.select("partition", "offset", validation.delimited_reason(F.col("value"), 4).alias("reason"),
                               "value")
     out_dir = out_dir or run_dir(spark, "relay_message_validation")

@@ -12,6 +12,7 @@ from ferrox.operators import sequences
 from ferrox.session import run_dir
 from ferrox.sources.topics import ENVELOPE_SCHEMA, TopicTable, publish, publish_partitioned
 from ferrox.streaming.runner import read_output, run_until_caught_up, sink_paths
+from ferrox.operators.dedup import one_copy
 
 ALL_TOPICS = ("virginicasetosa", "lorem_ipsum", "attrition_records")
 
@@ -33,7 +34,7 @@ def message_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One copy of each (topic, partition, offset), written as a topic table."""
     out_dir = out_dir or run_dir(spark, "message_dedup")
-    m = messages_table(spark, tables_dir).read().dropDuplicates(["topic", "partition", "offset"])
+    m = one_copy(messages_table(spark, tables_dir).read(), ["topic", "partition", "offset"])
     m.write.mode("overwrite").partitionBy("topic", "partition").parquet(out_dir)
     return TopicTable(spark, out_dir).read()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ferrox import tables
 from ferrox.operators import engagement
 from ferrox.session import run_dir
+from ferrox.operators.dedup import one_copy
 
 # A vote that reaches the server more than this many seconds after it was cast is late.
 LATE_AFTER_SECONDS = 86_400
@@ -29,7 +30,7 @@ def delay_seconds(received: str = "received_at", cast: str = "voted_at"):
 def vote_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per vote_id, written as a table (nulls and odd levels kept)."""
     out_dir = out_dir or run_dir(spark, "vote_dedup")
-    votes(spark, tables_dir).dropDuplicates(["vote_id"]).write.mode("overwrite").parquet(out_dir)
+    one_copy(votes(spark, tables_dir), ["vote_id"]).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -44,7 +45,8 @@ def happiness_daily_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_vote_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes received more than a day after they were cast ('late') and votes received
     before they were cast ('skew')."""
-    v = votes(spark, tables_dir).dropDuplicates(["vote_id"]).withColumn("delay_seconds", delay_seconds())
+    v = one_copy(votes(spark, tables_dir), ["vote_id"], ["company_code", "voted_at", "received_at"])
+    v = v.withColumn("delay_seconds", delay_seconds())
     kind = (F.when(F.col("delay_seconds") > LATE_AFTER_SECONDS, F.lit("late"))
             .when(F.col("delay_seconds") < 0, F.lit("skew")))
     return (v.withColumn("kind", kind).where(F.col("kind").isNotNull())
@@ -65,7 +67,8 @@ def distinct_voters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vote_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company: exact vote count and approximate median and 95th percentile of the
     delivery delay (values taken from the data, rank error at most n / accuracy)."""
-    v = votes(spark, tables_dir).dropDuplicates(["vote_id"]).withColumn("delay", delay_seconds())
+    v = one_copy(votes(spark, tables_dir), ["vote_id"], ["company_code", "voted_at", "received_at"])
+    v = v.withColumn("delay", delay_seconds())
     q = F.percentile_approx("delay", [0.5, 0.95], DELAY_QUANTILE_ACCURACY)
     return (v.groupBy("company_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("company_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
