@@ -281,3 +281,13 @@ SELECT {_ROUTE_TOPIC.format(label='predicted')} AS topic,
          AS tag,
        sepal_length AS x, sepal_width AS y
 FROM p"""
+
+
+def slice_features(spark: SparkSession, tables_dir: str, start: int = 1, stop: int = 5) -> DataFrame:
+    """Keep flower fields by position: by default the four measurements after the id."""
+    from ferrox.operators.columns import slice_columns
+
+    return slice_columns(flowers(spark, tables_dir), start, stop)
+
+
+SLICE_FEATURES_SQL = "SELECT sepal_length, sepal_width, petal_length, petal_width FROM flower_samples"

@@ -290,3 +290,25 @@ TRAIN_TEST_SPLIT_SQL = """
 SELECT id, CASE WHEN ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 8000
                 THEN 'train' ELSE 'test' END AS part
 FROM house_sales WHERE sale_price IS NOT NULL"""
+
+
+def project_columns(spark: SparkSession, tables_dir: str, names=("id", "sale_price")) -> DataFrame:
+    """Keep named listing columns, such as the key and the label."""
+    from ferrox.operators.columns import project_columns as keep
+
+    return keep(listings(spark, tables_dir), list(names))
+
+
+def elastic_net_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the price pipeline on the training listings and report the fitted regression:
+    one row per assembled feature with its weight, then the intercept."""
+    df = listings(spark, tables_dir)
+    model, _, _ = fit_listings_model(df)
+    features = model.stages[-2].getInputCols()
+    lr = model.stages[-1]
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(features, lr.coefficients.toArray()))]
+    rows.append((len(rows), "intercept", float(lr.intercept)))
+    return spark.createDataFrame(rows, "position int, feature string, weight double")
+
+
+PROJECT_COLUMNS_SQL = "SELECT id, sale_price FROM house_sales"

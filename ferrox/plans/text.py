@@ -67,3 +67,15 @@ FROM (SELECT line_id, string_split(line, ' ') AS t FROM text_lines)"""
 
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS n FROM (SELECT unnest(string_split(line, ' ')) AS word FROM text_lines) GROUP BY word"""
+
+
+PREVIEW_ROWS = 5
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` lines by line id: a top-n, so each task keeps only its own n best
+    rows and no full sort happens."""
+    return text_lines(spark, tables_dir).orderBy("line_id").limit(n)
+
+
+PREVIEW_ROWS_SQL = f"SELECT * FROM text_lines ORDER BY line_id LIMIT {PREVIEW_ROWS}"

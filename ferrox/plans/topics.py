@@ -149,3 +149,8 @@ TOPIC_SUBSCRIBE_SQL = f"SELECT {_ENVELOPE} FROM topic_messages WHERE topic IN ('
 TOPIC_ASSIGN_SQL = f"SELECT {_ENVELOPE} FROM topic_messages WHERE topic = 'virginicasetosa' AND \"partition\" = 1"
 TOPIC_REPLAY_SQL = f"SELECT {_ENVELOPE} FROM topic_messages WHERE topic = 'virginicasetosa' AND \"partition\" = 0"
 TOPIC_DRAIN_SQL = f"SELECT {_ENVELOPE} FROM topic_messages"
+
+
+def message_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery's payload as text, the envelope dropped (null for tombstones)."""
+    return messages_table(spark, tables_dir).read().select(payloads.utf8_text(F.col("value")).alias("value"))

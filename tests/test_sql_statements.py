@@ -46,6 +46,9 @@ CASES = [
     (topics.topic_assign, topics.TOPIC_ASSIGN_SQL),
     (topics.topic_replay, topics.TOPIC_REPLAY_SQL),
     (topics.topic_drain, topics.TOPIC_DRAIN_SQL),
+    (flowers.slice_features, flowers.SLICE_FEATURES_SQL),
+    (houses.project_columns, houses.PROJECT_COLUMNS_SQL),
+    (text.preview_rows, text.PREVIEW_ROWS_SQL),
 ]
 
 
