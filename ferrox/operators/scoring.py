@@ -186,5 +186,5 @@ def copy_model_table(spark, source_path: str, out_dir: str) -> str:
     """Copy the model table at ``source_path`` to ``<out_dir>/model_coefficients`` so new
     models can be appended without touching the source; returns the copy's path."""
     target = f"{out_dir}/model_coefficients"
-    spark.read.parquet(source_path).write.mode("overwrite").parquet(target)
+    spark.read.parquet(source_path).write.parquet(target)
     return target

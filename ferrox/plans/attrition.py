@@ -186,7 +186,7 @@ def attrition_record_validation(spark: SparkSession, tables_dir: str, out_dir: s
     form, reason, _ = validation.record_form(F.col("value"))
     checked = messages.select("partition", "offset", form.alias("form"), reason.alias("reason"), "value")
     out_dir = out_dir or run_dir(spark, "attrition_record_validation")
-    checked.write.mode("overwrite").partitionBy("form").parquet(f"{out_dir}/checked")
+    checked.write.partitionBy("form").parquet(f"{out_dir}/checked")
     everything = spark.read.parquet(f"{out_dir}/checked")
     return everything.select("partition", "offset", "form", "reason")
 

@@ -99,7 +99,7 @@ def flower_classify_and_route(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or run_dir(spark, "flower_classify_and_route")
     model = species_model(spark, tables_dir)
     scored = scoring.classify(flowers(spark, tables_dir), model)
-    scored.where(F.col("predicted").isNull()).drop("margins").write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    scored.where(F.col("predicted").isNull()).drop("margins").write.parquet(f"{out_dir}/set_aside")
     routed = routing.route_by_class(scored.where(F.col("predicted").isNotNull()), "predicted", "sample_id")
     messages = routed.select(
         "topic", "partition", F.lit(None).cast("bigint").alias("offset"),
@@ -126,7 +126,7 @@ def flower_input_validation(spark: SparkSession, tables_dir: str, out_dir: str |
                .withColumn("class_clean", F.when(F.col("reason").isNull(), canonical))
                .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")))
     out_dir = out_dir or run_dir(spark, "flower_input_validation")
-    flagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    flagged.write.partitionBy("status").parquet(out_dir)
     return spark.read.parquet(out_dir).select("sample_id", "reason", "class_clean")
 
 

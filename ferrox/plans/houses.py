@@ -178,7 +178,7 @@ def house_price_regression_from(df: DataFrame, model_dir: str) -> DataFrame:
     """Fit on labelled listings, save the fitted pipeline to ``model_dir``, reload it and
     report held-out RMSE and R²."""
     model, train, test = fit_listings_model(df)
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     reloaded = PipelineModel.load(model_dir)
     return evaluate_price_model(reloaded, train, test)
 
@@ -194,10 +194,10 @@ def house_price_scoring(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or run_dir(spark, "house_price_scoring")
     df = listings(spark, tables_dir)
     model, _, _ = fit_listings_model(df)
-    model.write().overwrite().save(f"{out_dir}/model")
+    model.write().save(f"{out_dir}/model")
     reloaded = PipelineModel.load(f"{out_dir}/model")
     unsold = one_copy(df.where(F.col(LABEL).isNull()), [KEY])
-    reloaded.transform(unsold).select(KEY, "prediction").write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    reloaded.transform(unsold).select(KEY, "prediction").write.parquet(f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
 
 

@@ -42,5 +42,5 @@ def relay_message_validation(spark: SparkSession, tables_dir: str, out_dir: str
     checked = distinct.select("partition", "offset", validation.delimited_reason(F.col("value"), 4).alias("reason"),
                               "value")
     out_dir = out_dir or run_dir(spark, "relay_message_validation")
-    checked.withColumn("valid", F.col("reason").isNull()).write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    checked.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(out_dir)
     return spark.read.parquet(out_dir).select("partition", "offset", "reason")

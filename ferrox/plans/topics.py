@@ -35,7 +35,7 @@ def message_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """One copy of each (topic, partition, offset), written as a topic table."""
     out_dir = out_dir or run_dir(spark, "message_dedup")
     m = one_copy(messages_table(spark, tables_dir).read(), ["topic", "partition", "offset"])
-    m.write.mode("overwrite").partitionBy("topic", "partition").parquet(out_dir)
+    m.write.partitionBy("topic", "partition").parquet(out_dir)
     return TopicTable(spark, out_dir).read()
 
 

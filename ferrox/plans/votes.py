@@ -30,7 +30,7 @@ def delay_seconds(received: str = "received_at", cast: str = "voted_at"):
 def vote_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per vote_id, written as a table (nulls and odd levels kept)."""
     out_dir = out_dir or run_dir(spark, "vote_dedup")
-    one_copy(votes(spark, tables_dir), ["vote_id"]).write.mode("overwrite").parquet(out_dir)
+    one_copy(votes(spark, tables_dir), ["vote_id"]).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
