@@ -21,12 +21,15 @@ DEFAULT_CONF = {
 
 
 # Settings for a cluster run at scale: streaming state (seen message keys) in RocksDB on
-# local disk instead of executor memory, and changelog checkpoints for quick recovery.
+# local disk instead of executor memory, changelog checkpoints for quick recovery, and
+# many initial shuffle partitions that adaptive execution coalesces to ~256 MB each.
 CLUSTER_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.shuffle.partitions": "8000",
     "spark.sql.files.maxPartitionBytes": "256m",
 }
 
