@@ -31,9 +31,17 @@ def is_dislike(reaction: Column) -> Column:
     return F.lower(F.trim(reaction)) == F.lit("dislike")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def month_of(ts: Column) -> Column:
     """First day of the UTC calendar month of a timestamp."""
-    return F.trunc(F.to_date(ts), "month")
+    return F.trunc(utc_date(ts), "month")
 
 
 def comment_authors(comments: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def records_to_json(spark: SparkSession, tables_dir: str, out_dir: str | None =
     obj = F.struct(*[F.col(c) for c in employees.columns])
     payload = employees.select(
         "employee_id",
-        F.to_json(obj, {"ignoreNullFields": "false",
+        F.to_json(obj, {"ignoreNullFields": "false", "timeZone": "UTC",
                         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("value"))
     out_dir = out_dir or run_dir(spark, "records_to_json")
     written = publish(TopicTable(spark, f"{out_dir}/topics"), payload, EMPLOYEE_TOPIC, key_col="employee_id")

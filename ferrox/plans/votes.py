@@ -36,7 +36,7 @@ def vote_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 def happiness_daily_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company and UTC day the vote was cast: valid votes, distinct voters, mean."""
-    valid = engagement.valid_votes(votes(spark, tables_dir)).withColumn("day", F.to_date("voted_at"))
+    valid = engagement.valid_votes(votes(spark, tables_dir)).withColumn("day", engagement.utc_date(F.col("voted_at")))
     return valid.groupBy("company_code", "day").agg(
         F.count(F.lit(1)).alias("votes"), F.count_distinct("employee_id").alias("voters"),
         F.avg(F.col("happiness").cast("double")).alias("mean_happiness"))
