@@ -44,3 +44,14 @@ def relay_message_validation(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or run_dir(spark, "relay_message_validation")
     checked.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(out_dir)
     return spark.read.parquet(out_dir).select("partition", "offset", "reason")
+
+
+def relay_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per input partition and reason: how many distinct relay messages cannot be scored,
+    with their first and last offsets, an operations view of the reject table."""
+    distinct = one_copy(relay_input(spark, tables_dir), ["partition", "offset"], ["value"])
+    rejects = distinct.select("partition", "offset", validation.delimited_reason(F.col("value"), 4).alias("reason")) \
+        .where(F.col("reason").isNotNull())
+    return rejects.groupBy("partition", "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))

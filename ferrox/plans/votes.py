@@ -90,3 +90,30 @@ WITH v AS (SELECT DISTINCT ON (vote_id) *, (epoch_us(received_at) - epoch_us(vot
 SELECT vote_id, CASE WHEN delay_seconds > 86400 THEN 'late' ELSE 'skew' END AS kind, company_code, voted_at,
        delay_seconds
 FROM v WHERE delay_seconds > 86400 OR delay_seconds < 0"""
+
+
+def company_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and UTC month of casting: valid votes, mean happiness, and the change
+    of the mean from the company's previous month with votes (null for its first).
+
+    The monthly aggregate is tiny (companies x months), so the previous-month lookup is
+    a window over each company's few months after the aggregation.
+    """
+    from pyspark.sql import Window
+
+    valid = engagement.valid_votes(votes(spark, tables_dir)).withColumn(
+        "month", engagement.month_of(F.col("voted_at")))
+    monthly = valid.groupBy("company_code", "month").agg(
+        F.count(F.lit(1)).alias("votes"), F.avg(F.col("happiness").cast("double")).alias("mean_happiness"))
+    previous = F.lag("mean_happiness").over(Window.partitionBy("company_code").orderBy("month"))
+    return monthly.withColumn("change", F.col("mean_happiness") - previous)
+
+
+COMPANY_ENGAGEMENT_TREND_SQL = """
+WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4),
+m AS (SELECT company_code, CAST(date_trunc('month', timezone('UTC', voted_at)) AS DATE) AS month, count(*) AS votes,
+             avg(CAST(happiness AS DOUBLE)) AS mean_happiness
+      FROM v GROUP BY ALL)
+SELECT company_code, month, votes, mean_happiness,
+       mean_happiness - lag(mean_happiness) OVER (PARTITION BY company_code ORDER BY month) AS change
+FROM m"""

@@ -190,3 +190,20 @@ def kafka_reader_options(bootstrap_servers: str, topics=None, assign: dict | Non
     if group:
         opts["kafka.group.id"] = group
     return opts
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topics=None, assign: dict | None = None,
+               starting_offsets: str | dict = "earliest", streaming: bool = True) -> DataFrame:
+    """Messages of a Kafka cluster in the envelope layout (needs Spark's Kafka connector
+    on the cluster); the same operators then run on it as on a topic table."""
+    opts = kafka_reader_options(bootstrap_servers, topics, assign, starting_offsets)
+    reader = spark.readStream if streaming else spark.read
+    if not streaming:
+        opts.setdefault("endingOffsets", "latest")
+    return envelope(reader.format("kafka").options(**opts).load())
+
+
+def kafka_writer_options(bootstrap_servers: str) -> dict:
+    """Options for writing envelope rows with ``format("kafka")``: the sink takes the
+    ``topic``, ``partition``, ``key`` and ``value`` columns of each row."""
+    return {"kafka.bootstrap.servers": bootstrap_servers}

@@ -190,3 +190,15 @@ def test_flower_training_reaches_the_optimum(spark, small_tables):
         want = _numpy_l2_logistic(x, y)
         got = stored[label]
         assert np.allclose(list(got.weights) + [got.intercept], want, rtol=1e-6, atol=1e-8)
+
+
+def test_relay_reject_summary(spark, odd_tables):
+    from ferrox.plans import relay
+
+    want = defaultdict(list)
+    for r in relay.relay_message_validation(spark, odd_tables).collect():
+        if r.reason is not None:
+            want[(r.partition, r.reason)].append(r.offset)
+    got = {(r.partition, r.reason): (r.messages, r.first_offset, r.last_offset)
+           for r in relay.relay_reject_summary(spark, odd_tables).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in want.items()}

@@ -49,6 +49,7 @@ CASES = [
     (flowers.slice_features, flowers.SLICE_FEATURES_SQL),
     (houses.project_columns, houses.PROJECT_COLUMNS_SQL),
     (text.preview_rows, text.PREVIEW_ROWS_SQL),
+    (votes.company_engagement_trend, votes.COMPANY_ENGAGEMENT_TREND_SQL),
 ]
 
 

@@ -91,3 +91,12 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
     plan = plan_text(flowers.spread_partitions(spark, small_tables))
     assert "ReadSchema: struct<sample_id:bigint,class:string>" in plan
     assert "PushedFilters: [IsNotNull(class), EqualTo(class,Iris-versicolor)]" in plan
+
+
+def test_kafka_options_match_topic_reads():
+    from ferrox.sources.topics import kafka_reader_options
+
+    sub = kafka_reader_options("b:9092", topics=["a", "b"])
+    assert sub["subscribe"] == "a,b" and sub["startingOffsets"] == "earliest"
+    assigned = kafka_reader_options("b:9092", assign={"virginicasetosa": [1]}, starting_offsets="latest")
+    assert assigned["assign"] == '{"virginicasetosa": [1]}' and "subscribe" not in assigned
