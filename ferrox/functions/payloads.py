@@ -6,8 +6,6 @@ streaming input and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,7 +123,3 @@ def json_string_content(text: Column) -> Column:
 def decode_text_payload(text: Column) -> Column:
     """A JSON string literal gives its content; any other text is taken as it is."""
     return F.coalesce(json_string_content(text), text)
-
-
-def all_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
