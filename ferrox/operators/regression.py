@@ -38,7 +38,7 @@ def price_pipeline(numeric: list[str], categorical: list[str], label: str, max_i
     """Index categories, z-score every feature, fill gaps with the training mean,
     assemble (numeric first, then category indices) and fit an elastic-net regression.
 
-    Indices are scaled as plain numbers, as the reference model does.
+    Category indices are scaled as plain numbers; there is no one-hot step.
     """
     indexed = [c + "_index" for c in categorical]
     features = numeric + indexed

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The reference batch interval of the word-count and scoring streams.
+# Default micro-batch interval of the word-count and record-scoring streams.
 BATCH_INTERVAL = "2 seconds"
 
 
