@@ -6,6 +6,8 @@ streaming input and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,15 +56,17 @@ def delimited_numbers(text: Column, width: int, sep: str = ",") -> tuple[Column,
     """Parse a delimited line of ``width`` numbers.
 
     Returns ``(field_count_ok, numbers_ok, values)``: whether the line has exactly
-    ``width`` fields, whether every field is a finite decimal number, and the array of
-    doubles (null unless both hold).
+    ``width`` fields, whether each of them is a finite decimal number, and the array of
+    doubles (null unless both hold). Fields are addressed one by one, so the whole
+    parse stays in generated code.
     """
     fields = split_fields(text, sep)
     count_ok = F.coalesce(F.size(fields) == F.lit(width), F.lit(False))
-    numbers_ok = F.coalesce(F.forall(fields, is_decimal), F.lit(False))
-    values = F.transform(fields, lambda f: F.trim(f).cast("double"))
+    parts = [F.trim(F.get(fields, i)) for i in range(width)]
+    numbers_ok = F.coalesce(
+        reduce(lambda a, b: a & b, [p.rlike(DECIMAL_PATTERN) for p in parts]), F.lit(False))
     ok = text.isNotNull() & count_ok & numbers_ok
-    return count_ok, numbers_ok, F.when(ok, values)
+    return count_ok, numbers_ok, F.when(ok, F.array(*[p.try_cast("double") for p in parts]))
 
 
 def plain_decimal(x: Column) -> Column:
@@ -100,7 +104,7 @@ def json_points(text: Column) -> tuple[Column, Column]:
     """(x, y) from a JSON array of exactly two numbers or nulls; both null otherwise."""
     arr = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
     ok = F.coalesce(F.size(arr) == F.lit(2), F.lit(False))
-    elems = [F.element_at(arr, i) for i in (1, 2)]
+    elems = [F.get(arr, i) for i in (0, 1)]
     # an element must be JSON null or a number (not a string, boolean or container)
     numeric = [e.isNull() | F.is_variant_null(e) | records.is_json_number(e) for e in elems]
     ok = ok & numeric[0] & numeric[1]
@@ -117,7 +121,7 @@ def json_string_content(text: Column) -> Column:
     """The content of ``text`` when it is exactly one JSON string literal, else null."""
     decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     is_literal = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
-    return F.when(is_literal & (F.size(decoded) == 1), F.element_at(decoded, 1))
+    return F.when(is_literal & (F.size(decoded) == 1), F.get(decoded, 0))
 
 
 def decode_text_payload(text: Column) -> Column:

@@ -100,13 +100,16 @@ def is_finite(c: Column) -> Column:
 
 
 def all_finite(cols: list[Column]) -> Column:
-    """True when every column is present and finite.
+    """True when every column is present and finite, as a single comparison.
 
-    Stated as one ``forall`` over an array rather than a chain of conjuncts: the
-    optimizer's constraint propagation multiplies long conjunct chains across every
-    aliased column of a plan, which made planning of scoring queries slow.
+    ``x * 0.0`` is 0.0 for a finite x, NaN for NaN or an infinity and null for null, so
+    the sum of those products equals 0.0 exactly when all values are finite. One
+    predicate keeps Catalyst's constraint propagation cheap (a chain of per-column
+    conjuncts is multiplied across every aliased column of a plan), and unlike a
+    higher-order function it compiles into whole-stage generated code.
     """
-    return F.forall(F.array(*[c.cast("double") for c in cols]), is_finite)
+    zeros = reduce(lambda a, b: a + b, [c.cast("double") * F.lit(0.0) for c in cols])
+    return F.coalesce(zeros == F.lit(0.0), F.lit(False))
 
 
 def features_valid(model: LinearModel, features: dict[str, Column] | None = None) -> Column:

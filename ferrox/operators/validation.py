@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +53,15 @@ def flag_copies(df: DataFrame, key: str, checks: list[tuple[str, Column]],
 
 
 def measurement_checks(cols: list[str]) -> list[tuple[str, Column]]:
-    """Checks for positive physical measurements: present, finite and above zero, each
-    one predicate over the array of measurements."""
-    values = F.array(*[F.col(c).cast("double") for c in cols])
-    missing = F.exists(values, lambda x: x.isNull())
-    not_finite = F.exists(values, lambda x: x.isNotNull() & ~is_finite(x))
-    not_positive = F.exists(values, lambda x: is_finite(x) & (x <= 0))
+    """Checks for positive physical measurements, in order: one is missing, one is NaN
+    or infinite, one is zero or negative. Each is one expression over all columns."""
+    xs = [F.col(c).cast("double") for c in cols]
+    total = reduce(lambda a, b: a + b, xs)                      # null when any is null
+    zeros = reduce(lambda a, b: a + b, [x * F.lit(0.0) for x in xs])  # NaN when any is not finite
+    missing = total.isNull()
+    not_finite = zeros.isNotNull() & (zeros != F.lit(0.0))
+    smallest = xs[0] if len(xs) == 1 else F.least(*xs)
+    not_positive = smallest <= F.lit(0.0)
     return [("missing_measurement", missing), ("not_finite", not_finite), ("not_positive", not_positive)]
 
 
@@ -85,10 +90,13 @@ def record_form(value: Column, fields=RECORD_FIELDS) -> tuple[Column, Column, Co
     v = records.parse_json(text)
     obj = records.is_object(v)
     arr = records.is_array(v)
-    obj_numbers = F.array(*[records.field_number(v, f"$.{f}") for f in fields])
-    arr_numbers = records.array_numbers(v)
-    obj_ok = obj & F.forall(obj_numbers, lambda x: x.isNotNull())
-    arr_ok = arr & (F.size(arr_numbers) == len(fields)) & F.forall(arr_numbers, lambda x: x.isNotNull())
+    obj_values = [records.field_number(v, f"$.{f}") for f in fields]
+    arr_values = records.array_numbers(v, len(fields))
+    obj_numbers = F.array(*obj_values)
+    arr_numbers = F.array(*arr_values)
+    obj_ok = obj & reduce(lambda a, b: a & b, [x.isNotNull() for x in obj_values])
+    arr_ok = arr & (F.size(F.try_variant_get(v, "$", "array<variant>")) == len(fields)) & reduce(
+        lambda a, b: a & b, [x.isNotNull() for x in arr_values])
     form = (F.when(value.isNull(), F.lit("reject")).when(obj_ok, F.lit("object"))
             .when(arr_ok, F.lit("array")).otherwise(F.lit("reject")))
     reason = (F.when(value.isNull(), F.lit("null_value"))

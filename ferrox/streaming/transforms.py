@@ -72,7 +72,7 @@ def parse_measurements(messages: DataFrame, width: int = 4) -> DataFrame:
 
 def score_features(df: DataFrame, model: scoring.LinearModel, features_col: str = "features") -> DataFrame:
     """Classify rows whose model inputs sit, in model order, in an array column."""
-    feats = {name: F.element_at(F.col(features_col), i + 1) for i, name in enumerate(model.feature_names)}
+    feats = {name: F.get(F.col(features_col), i) for i, name in enumerate(model.feature_names)}
     return scoring.classify(df, model, feats, margins_col="margins", label_col="label")
 
 
@@ -100,14 +100,13 @@ def relay_routed(messages: DataFrame, model: scoring.LinearModel, in_partitions:
     scored = score_features(parse_measurements(messages), model)
     valid = scored.where(F.col("reason").isNull())
     topic, partition = routing.route_columns(F.col("label"), F.concat_ws(":", F.col("partition"), F.col("offset")))
-    point = F.slice(F.col("features"), 1, 2)
+    x, y = F.get(F.col("features"), 0), F.get(F.col("features"), 1)
     return valid.select(
         F.col("partition").alias("in_partition"), F.col("offset").alias("in_offset"),
         F.col("label").alias("predicted"), topic.alias("topic"), partition.alias("partition"),
         (F.col("offset") * F.lit(in_partitions) + F.col("partition")).alias("offset"),
         batch_stamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"),
-        F.encode(payloads.json_array_of([F.element_at(point, 1), F.element_at(point, 2)]), "UTF-8").alias("value"),
-        F.element_at(point, 1).alias("x"), F.element_at(point, 2).alias("y")
+        F.encode(payloads.json_array_of([x, y]), "UTF-8").alias("value"), x.alias("x"), y.alias("y")
     ).where(F.col("topic").isNotNull())
 
 
@@ -121,10 +120,9 @@ def attrition_scored(messages: DataFrame, model: scoring.LinearModel) -> DataFra
     decoded = messages.select(
         "partition", "offset", form.alias("form"), reason.alias("reason"), numbers.alias("features"),
         F.coalesce(from_object, from_key).alias("employee_id"))
-    finite = F.forall(F.col("features"), lambda x: scoring.is_finite(x))
+    finite = scoring.all_finite([F.get(F.col("features"), i) for i in range(len(model.feature_names))])
     decoded = decoded.withColumn(
-        "reason", F.when(F.col("reason").isNull() & ~F.coalesce(finite, F.lit(False)), F.lit("not_finite"))
-        .otherwise(F.col("reason")))
+        "reason", F.when(F.col("reason").isNull() & ~finite, F.lit("not_finite")).otherwise(F.col("reason")))
     scored = score_features(decoded, model)
     ok = F.col("reason").isNull()
     return scored.select(
