@@ -216,3 +216,22 @@ def test_flag_copies_marks_later_copies(spark):
     flagged = validation.flag_copies(df, "id", validation.measurement_checks(["x"])).collect()
     reasons = sorted((r.id, r.reason or "") for r in flagged)
     assert reasons == [(1, ""), (1, "duplicate"), (1, "duplicate"), (2, "not_positive")]
+
+
+def test_elastic_net_matches_closed_form_for_one_feature(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    # made-up data: y is about 3x + 5 with noise
+    rng = np.random.default_rng(11)
+    x = rng.uniform(0, 10, 500)
+    y = 3 * x + 5 + rng.normal(0, 2, 500)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
+    model = regression.elastic_net("y").fit(df)
+    lam, alpha = 0.3, 0.8
+    sx, sy = x.std(), y.std()
+    r = np.corrcoef(x, y)[0, 1]
+    w = np.sign(r) * max(abs(r) - lam * alpha / sy, 0) / (1 + lam * (1 - alpha) / sy) * sy / sx
+    b = y.mean() - w * x.mean()
+    assert model.coefficients[0] == pytest.approx(w, rel=1e-9)
+    assert model.intercept == pytest.approx(b, rel=1e-9)
