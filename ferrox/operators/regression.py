@@ -48,12 +48,12 @@ def price_pipeline(numeric: list[str], categorical: list[str], label: str, max_i
         ZScore(inputCols=features, outputCols=normed),
         mean_imputer(normed),
         VectorAssembler(inputCols=normed, outputCol="features"),
-        elastic_net(label, max_iter, reg_param, elastic_net),
+        elastic_net_regression(label, max_iter, reg_param, elastic_net),
     ])
 
 
-def elastic_net(label: str, max_iter: int = 10, reg_param: float = 0.3, elastic_net: float = 0.8,
-                features: str = "features") -> LinearRegression:
+def elastic_net_regression(label: str, max_iter: int = 10, reg_param: float = 0.3, elastic_net: float = 0.8,
+                           features: str = "features") -> LinearRegression:
     """Linear regression with penalty ``reg_param`` and L1 share ``elastic_net``."""
     return LinearRegression(featuresCol=features, labelCol=label, predictionCol="prediction",
                             maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net)

@@ -227,7 +227,7 @@ def test_elastic_net_matches_closed_form_for_one_feature(spark):
     y = 3 * x + 5 + rng.normal(0, 2, 500)
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
     df = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
-    model = regression.elastic_net("y").fit(df)
+    model = regression.elastic_net_regression("y").fit(df)
     lam, alpha = 0.3, 0.8
     sx, sy = x.std(), y.std()
     r = np.corrcoef(x, y)[0, 1]
