@@ -114,15 +114,23 @@ def house_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = listings(spark, tables_dir)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     cols = df.columns
+    def as_text(c: str):
+        # Numbers compare as values: adding 0.0 turns -0.0 into 0.0 before the text is taken.
+        if types[c] in ("float", "double"):
+            return (F.col(c) + F.lit(0.0).cast(types[c])).cast("string")
+        return F.col(c).cast("string")
+
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols
+        F.struct(F.lit(c).alias("column"), as_text(c).alias("value")) for c in cols
     ])).alias("p")).select("p.column", "p.value")
     values = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
     per_column = values.groupBy("column").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
         F.count("value").alias("distinct"),
         F.count_distinct(F.lower(F.trim("value"))).alias("_normalized"))
-    repeated = df.count() - df.distinct().count()
+    # Rows minus distinct rows, from one grouping of whole rows (one shuffle, one job).
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = copies.agg(F.sum(F.col("_n") - 1)).first()[0] or 0
     type_of = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
     return per_column.select(
         "column", type_of[F.col("column")].alias("type"), F.col("nulls").cast("bigint").alias("nulls"),

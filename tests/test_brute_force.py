@@ -201,3 +201,24 @@ def test_relay_reject_summary(spark, odd_tables):
     got = {(r.partition, r.reason): (r.messages, r.first_offset, r.last_offset)
            for r in relay.relay_reject_summary(spark, odd_tables).collect()}
     assert got == {k: (len(v), min(v), max(v)) for k, v in want.items()}
+
+
+def test_house_sales_profile(spark, odd_tables):
+    from ferrox.plans import houses
+
+    rows = table(odd_tables, "house_sales")
+    cols = list(rows[0])
+    repeated = len(rows) - len({tuple(r.values()) for r in rows})
+    got = {r.column: r for r in houses.house_sales_profile(spark, odd_tables).collect()}
+    assert set(got) == set(cols)
+    for c in cols:
+        values = [r[c] for r in rows]
+        # values compare as SQL does: NaN equals NaN, -0.0 equals 0.0
+        present = {("NaN" if isinstance(v, float) and v != v else v) for v in values if v is not None}
+        g = got[c]
+        assert g.nulls == sum(v is None for v in values) and g.distinct == len(present), c
+        if isinstance(next(iter(present), ""), str):
+            assert g.variants == len(present) - len({v.strip(" ").lower() for v in present}), c
+        else:
+            assert g.variants == 0
+        assert g.repeated_rows == repeated

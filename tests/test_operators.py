@@ -235,3 +235,17 @@ def test_elastic_net_matches_closed_form_for_one_feature(spark):
     b = y.mean() - w * x.mean()
     assert model.coefficients[0] == pytest.approx(w, rel=1e-9)
     assert model.intercept == pytest.approx(b, rel=1e-9)
+
+
+def test_indexer_order_equals_index_table(spark, odd_tables):
+    from ferrox.plans import houses
+
+    df = houses.listings(spark, odd_tables)
+    cats = houses.categorical_features(df)
+    model = features.string_indexer(cats).fit(df)
+    table = features.category_index_table(df, cats).where("label is not null").collect()
+    by_column = {}
+    for r in table:
+        by_column.setdefault(r.column, {})[r.idx] = r.label
+    for col, labels in zip(cats, model.labelsArray):
+        assert list(labels) == [by_column[col][i] for i in range(len(labels))], col
