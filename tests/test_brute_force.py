@@ -222,3 +222,77 @@ def test_house_sales_profile(spark, odd_tables):
         else:
             assert g.variants == 0
         assert g.repeated_rows == repeated
+
+
+def test_assembled_features_follow_the_index_table(spark, odd_tables):
+    from ferrox.operators import features
+    from ferrox.plans import houses
+
+    df = houses.listings(spark, odd_tables)
+    numeric, cats = houses.numeric_features(df), houses.categorical_features(df)
+    index = {}
+    for r in features.category_index_table(df, cats).collect():
+        index[(r.column, r.label)] = r.idx
+    rows = {r["id"]: r for r in table(odd_tables, "house_sales")}
+
+    def label(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else str(float(v))
+
+    for r in houses.assemble_features(spark, odd_tables).collect():
+        src = rows[r.id]
+        assert len(r.features) == len(numeric) + len(cats) == 78
+        for v, c in zip(r.features, numeric):
+            assert (v is None and src[c] is None) or v == pytest.approx(src[c])
+        for v, c in zip(r.features[len(numeric):], cats):
+            assert v == index[(c, label(src[c]))], c
+
+
+def test_message_values(spark, odd_tables):
+    want = Counter(None if r["value"] is None else bytes(r["value"]).decode("utf-8", errors="replace")
+                   for r in table(odd_tables, "topic_messages"))
+    assert Counter(r.value for r in topics.message_values(spark, odd_tables).collect()) == want
+
+
+def _relay_parse(value):
+    if value is None:
+        return "null_value", None
+    text = bytes(value).decode("utf-8", errors="replace").rstrip("\r\n")
+    fields = text.split(",")
+    if len(fields) != 4:
+        return "field_count", None
+    import re
+    pattern = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    parts = [f.strip(" ") for f in fields]
+    if not all(pattern.match(p) for p in parts):
+        return "not_number", None
+    return None, [float(p) for p in parts]
+
+
+def test_relay_parsing(spark, odd_tables):
+    from ferrox.plans import relay
+
+    rows = [r for r in table(odd_tables, "topic_messages") if r["topic"] == "virginicasetosa"]
+    got = Counter((r.partition, r.offset, r.valid, tuple(r.features) if r.features else None)
+                  for r in relay.delimited_to_features(spark, odd_tables).collect())
+    want = Counter()
+    for r in rows:
+        reason, values = _relay_parse(r["value"])
+        want[(r["partition"], r["offset"], reason is None, tuple(values) if values else None)] += 1
+    assert got == want
+    reasons = {(r.partition, r.offset): r.reason for r in relay.relay_message_validation(spark, odd_tables).collect()}
+    assert reasons == {(r["partition"], r["offset"]): _relay_parse(r["value"])[0] for r in rows}
+
+
+def test_publish_jobs_keep_every_message(spark, odd_tables):
+    lines = Counter(r["line"] for r in table(odd_tables, "text_lines"))
+    published = topics.topic_publish(spark, odd_tables).collect()
+    assert Counter(bytes(r.value).decode() for r in published) == lines
+    assert len({(r.topic, r.partition, r.offset) for r in published}) == len(published)
+    source = Counter((r["topic"], r["partition"], r["timestamp"].replace(tzinfo=None), r["key"], r["value"])
+                     for r in table(odd_tables, "topic_messages"))
+    written = topics.topic_publish_partitioned(spark, odd_tables).collect()
+    assert Counter((r.topic, r.partition, r.timestamp, None if r.key is None else bytes(r.key),
+                    None if r.value is None else bytes(r.value)) for r in written) == source
+    assert len({(r.topic, r.partition, r.offset) for r in written}) == len(written)
