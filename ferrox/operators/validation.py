@@ -40,16 +40,18 @@ def all_finite(cols: list[str]) -> Column:
 def flag_copies(df: DataFrame, key: str, checks: list[tuple[str, Column]],
                 duplicate_reason: str = "duplicate") -> DataFrame:
     """Give every row a ``reason``: copies of a key after the first are ``duplicate``;
-    the first copy gets the first failing check (or null).
+    the first copy gets the first failing check (or null). One row per input row.
 
-    Output has one row per input row: the distinct rows carry their check result, and
-    each extra copy is re-created from the count with the duplicate reason.
+    Rows are numbered as they are read; the first copy of a key is the one with the
+    smallest number, found by a partial aggregate (a hot key is combined map-side) and
+    joined back on the key, where adaptive execution splits a skewed key. The numbering
+    is a property of the scan's file splits, so both uses see the same numbers.
     """
-    distinct = dedup.count_copies(df, [key]).withColumn("reason", first_reason(checks))
-    extra = (distinct.where(F.col("copies") > 1)
-             .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("copies"))))
-             .withColumn("reason", F.lit(duplicate_reason)).drop("_copy"))
-    return distinct.unionByName(extra).drop("copies")
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    firsts = numbered.groupBy(key).agg(F.min("_row").alias("_first"))
+    joined = numbered.join(firsts, numbered[key].eqNullSafe(firsts[key])).drop(firsts[key])
+    reason = F.when(F.col("_row") != F.col("_first"), F.lit(duplicate_reason)).otherwise(first_reason(checks))
+    return joined.withColumn("reason", reason).drop("_row", "_first")
 
 
 def measurement_checks(cols: list[str]) -> list[tuple[str, Column]]:

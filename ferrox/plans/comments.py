@@ -41,8 +41,15 @@ def top_words_by_company(spark: SparkSession, tables_dir: str, k: int = TOP_WORD
     bodies = distinct_comments(spark, tables_dir).where(F.col("body").isNotNull())
     words = bodies.select("company_code", F.explode(tokens.normalized_words(F.col("body"))).alias("word"))
     counts = words.groupBy("company_code", "word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = Window.partitionBy("company_code").orderBy(F.desc("n"), F.asc("word"))
-    return (counts.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    order = [F.desc("n"), F.asc("word")]
+    # Every (company, word) count sits in exactly one partition of the aggregate, so a
+    # company's top k are among the per-partition top k. Ranking inside each partition
+    # first keeps a large company's whole vocabulary out of any single task.
+    local = Window.partitionBy("_part", "company_code").orderBy(*order)
+    candidates = (counts.withColumn("_part", F.spark_partition_id())
+                  .withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k))
+    ranked = Window.partitionBy("company_code").orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("company_code", F.col("rank").cast("int").alias("rank"), "word", "n"))
 
 

@@ -32,6 +32,11 @@ HOUSE_SALES_DDL = (
 )
 
 
+# The per-split table of text_scan_lines is broadcast up to this many splits (about
+# 40 bytes each); beyond it the join shuffles.
+MAX_BROADCAST_SPLITS = 200_000
+
+
 def csv_scan_typed(spark: SparkSession, path: str, schema: str | StructType = HOUSE_SALES_DDL,
                    null_token: str = "NA") -> DataFrame:
     """A headed CSV read under a fixed schema; ``null_token`` is null in every column."""
@@ -87,7 +92,10 @@ def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.col("value").alias("line")))
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).persist()
+    # One row per input split: broadcast it when the count proves it small, else shuffle.
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     lines = raw.join(splits, ["_path", "_block"])
     line_no = F.col("_before") + (F.col("_rid") - F.col("_first")) + 1
     return lines.select("source_file", line_no.cast("int").alias("line_no"), "line")

@@ -134,6 +134,10 @@ class TopicTable:
                 renamed.append(f"_order_{c}")
             else:
                 renamed.append(c)
+        if not renamed:
+            # No order asked for: a per-row id still lets a hot topic partition span ranges.
+            staged = staged.withColumn("_order_row", F.monotonically_increasing_id())
+            renamed.append("_order_row")
         order = [F.col("topic"), F.col("partition")] + [F.col(c) for c in renamed]
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         laid_out = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
