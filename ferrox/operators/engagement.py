@@ -17,10 +17,11 @@ from ferrox.operators.dedup import one_copy
 HAPPINESS_MIN, HAPPINESS_MAX = 1, 4
 
 
-def valid_votes(votes: DataFrame) -> DataFrame:
-    """One copy per vote_id, levels 1 to 4 only."""
+def valid_votes(votes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One copy per vote_id, levels 1 to 4 only; with ``columns``, only those (and the
+    vote id) are carried through the de-duplicating shuffle."""
     valid = votes.where(F.col("happiness").between(HAPPINESS_MIN, HAPPINESS_MAX))
-    return one_copy(valid, ["vote_id"])
+    return one_copy(valid, ["vote_id"], columns)
 
 
 def is_like(reaction: Column) -> Column:
@@ -72,7 +73,7 @@ def employee_activity(votes: DataFrame, comments: DataFrame, reactions: DataFram
     def month(ts: str) -> list[Column]:
         return [month_of(F.col(ts)).alias("month")] if by_month else []
 
-    v = valid_votes(votes.where(F.col("employee_id").isNotNull())).select(
+    v = valid_votes(votes.where(F.col("employee_id").isNotNull()), ["employee_id", "voted_at", "happiness"]).select(
         "employee_id", *month("voted_at"), F.lit(1).cast("bigint").alias("votes"),
         F.col("happiness").cast("double").alias("happiness_sum"), zero.alias("comments"), zero.alias("likes"))
     authors = comment_authors(comments)

@@ -36,7 +36,8 @@ def vote_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 def happiness_daily_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company and UTC day the vote was cast: valid votes, distinct voters, mean."""
-    valid = engagement.valid_votes(votes(spark, tables_dir)).withColumn("day", engagement.utc_date(F.col("voted_at")))
+    valid = engagement.valid_votes(votes(spark, tables_dir), ["employee_id", "company_code", "voted_at", "happiness"])
+    valid = valid.withColumn("day", engagement.utc_date(F.col("voted_at")))
     return valid.groupBy("company_code", "day").agg(
         F.count(F.lit(1)).alias("votes"), F.count_distinct("employee_id").alias("voters"),
         F.avg(F.col("happiness").cast("double")).alias("mean_happiness"))
@@ -101,7 +102,7 @@ def company_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    valid = engagement.valid_votes(votes(spark, tables_dir)).withColumn(
+    valid = engagement.valid_votes(votes(spark, tables_dir), ["company_code", "voted_at", "happiness"]).withColumn(
         "month", engagement.month_of(F.col("voted_at")))
     monthly = valid.groupBy("company_code", "month").agg(
         F.count(F.lit(1)).alias("votes"), F.avg(F.col("happiness").cast("double")).alias("mean_happiness"))
