@@ -12,7 +12,7 @@ from ferrox.operators import sequences
 from ferrox.operators.dedup import one_copy
 from ferrox.session import run_dir
 from ferrox.sources.topics import ENVELOPE_SCHEMA, TopicTable, publish, publish_partitioned
-from ferrox.streaming.runner import read_output, run_until_caught_up, sink_paths
+from ferrox.streaming.runner import SinkPaths, read_output, run_until_caught_up, sink_paths
 
 ALL_TOPICS = ("virginicasetosa", "lorem_ipsum", "attrition_records")
 
@@ -117,8 +117,6 @@ def consume(topic_table: TopicTable, topics, group: str, groups_dir: str, out_di
     """Read ``topics`` under consumer ``group``: the group's saved position lives in
     ``<groups_dir>/<group>``, so a restarted consumer continues after the last
     committed batch. Appends what it reads to ``out_dir`` and returns all of it."""
-    from ferrox.streaming.runner import SinkPaths
-
     spark = topic_table.spark
     paths = SinkPaths(output=out_dir, checkpoint=f"{groups_dir}/{group}")
     run_until_caught_up(topic_table.stream(topics=list(topics)), paths, interval=interval)

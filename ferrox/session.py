@@ -34,12 +34,15 @@ CLUSTER_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "ferrox", conf: dict | None = None) -> SparkSession:
-    """Create (or return) a session with the package defaults plus ``conf``."""
+def build_session(master: str | None = None, app_name: str = "ferrox", conf: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create (or return) a session with the package defaults, the cluster settings when
+    ``cluster`` is true, and then ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
