@@ -96,15 +96,18 @@ def attrition_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
             F.count(F.lit(1)).alias("n"), F.count(F.when(pred & pos, 1)).alias("tp"),
             F.count(F.when(pred & ~pos, 1)).alias("fp"), F.count(F.when(~pred & ~pos, 1)).alias("tn"),
             F.count(F.when(~pred & pos, 1)).alias("fn"))
-        first = counts.first()
+        c = counts.first()
         auc = None
-        if (first["tp"] + first["fn"]) > 0 and (first["tn"] + first["fp"]) > 0:
+        if (c["tp"] + c["fn"]) > 0 and (c["tn"] + c["fp"]) > 0:
             evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="actual",
                                                       metricName="areaUnderROC", numBins=0)
             auc = float(evaluator.evaluate(rows))
-        return counts.select("n", "tp", "fp", "tn", "fn",
-                             F.when(F.col("n") > 0, (F.col("tp") + F.col("tn")) / F.col("n")).alias("accuracy"),
-                             F.lit(auc).cast("double").alias("auc"))
+        accuracy = (c["tp"] + c["tn"]) / c["n"] if c["n"] else None
+        # The result is one row of numbers already computed; it is returned as such rather
+        # than as a plan that would recompute the features after the cache is released.
+        return spark.createDataFrame(
+            [(c["n"], c["tp"], c["fp"], c["tn"], c["fn"], accuracy, auc)],
+            "n bigint, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, auc double")
     finally:
         rows.unpersist()
 
