@@ -121,3 +121,13 @@ def test_text_lines_publish_keeps_file_order(spark, small_tables):
     assert decoded.count() == spark.read.parquet(f"{small_tables}/text_lines.parquet").count()
     assert written.select("offset").distinct().count() == written.count()
 
+
+
+def test_drain_rerun_writes_nothing_new(spark, small_tables):
+    from ferrox.plans import topics
+
+    out = fresh(spark, "drain")
+    first = topics.topic_drain(spark, small_tables, out_dir=out).count()
+    again = topics.topic_drain(spark, small_tables, out_dir=out).count()
+    total = spark.read.parquet(f"{small_tables}/topic_messages.parquet").count()
+    assert first == again == total
