@@ -32,10 +32,6 @@ NUMERIC_CATEGORIES = ("lot_frontage", "garage_yr_blt", "misc_val")
 SPLIT_WEIGHTS = (0.8, 0.2)
 SPLIT_SEED = 42
 
-# A stand-in linear model for evaluating the metrics on their own.
-BASELINE_WEIGHTS = {"gr_liv_area": 110.0}
-BASELINE_INTERCEPT = 20000.0
-
 
 def float_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")]
