@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ferrox.session import shared_dir
+
 # The house-listing CSV: 81 columns in file order. A typed CSV binds by position, so the
 # header line's own names are not used.
 HOUSE_SALES_DDL = (
@@ -92,8 +94,11 @@ def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.col("value").alias("line")))
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).persist()
-    # One row per input split: broadcast it when the count proves it small, else shuffle.
+    # The per-split table (one row per input split) is checkpointed to the shared folder:
+    # it is computed once, survives executor loss and holds no executor memory. It is
+    # broadcast when its count proves it small; otherwise the join shuffles.
+    shared_dir(spark)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).checkpoint()
     if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     lines = raw.join(splits, ["_path", "_block"])
