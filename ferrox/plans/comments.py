@@ -53,6 +53,22 @@ def top_words_by_company(spark: SparkSession, tables_dir: str, k: int = TOP_WORD
             .select("company_code", F.col("rank").cast("int").alias("rank"), "word", "n"))
 
 
+
+def company_comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company: comments written, comments with at least one counted reaction, those
+    with more likes than dislikes and those with more dislikes, and the liked share of
+    reacted comments. Reactions are totalled per comment first, so the join to comments
+    is one row per comment on each side."""
+    totals = comment_reaction_totals(spark, tables_dir)
+    authored = one_copy(tables.load(spark, tables_dir, "employee_comments"), ["comment_id"], ["company_code"])
+    joined = authored.join(totals, "comment_id", "left")
+    counts = joined.groupBy("company_code").agg(
+        F.count(F.lit(1)).alias("comments"), F.count("score").alias("reacted"),
+        F.count(F.when(F.col("score") > 0, 1)).alias("liked"),
+        F.count(F.when(F.col("score") < 0, 1)).alias("disliked"))
+    return counts.withColumn("like_share", F.when(F.col("reacted") > 0, F.col("liked") / F.col("reacted")))
+
+
 # The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
 
 COMMENT_REACTION_TOTALS_SQL = """
@@ -65,3 +81,13 @@ COMMENT_WORD_COUNT_SQL = """
 WITH c AS (SELECT DISTINCT ON (comment_id) body FROM employee_comments)
 SELECT word, count(*) AS n FROM (SELECT unnest(string_split(body, ' ')) AS word FROM c WHERE body IS NOT NULL)
 GROUP BY word"""
+
+COMPANY_COMMENT_SENTIMENT_SQL = """
+WITH r AS (SELECT DISTINCT ON (reaction_id) comment_id, lower(trim(reaction)) AS kind FROM comment_reactions),
+t AS (SELECT comment_id, count(*) FILTER (WHERE kind = 'like') - count(*) FILTER (WHERE kind = 'dislike') AS score
+      FROM r WHERE kind IN ('like', 'dislike') GROUP BY comment_id),
+c AS (SELECT DISTINCT ON (comment_id) comment_id, company_code FROM employee_comments)
+SELECT company_code, count(*) AS comments, count(score) AS reacted, count(*) FILTER (WHERE score > 0) AS liked,
+       count(*) FILTER (WHERE score < 0) AS disliked,
+       CASE WHEN count(score) > 0 THEN count(*) FILTER (WHERE score > 0) / count(score) END AS like_share
+FROM c LEFT JOIN t USING (comment_id) GROUP BY company_code"""

@@ -50,6 +50,7 @@ CASES = [
     (houses.project_columns, houses.PROJECT_COLUMNS_SQL),
     (text.preview_rows, text.PREVIEW_ROWS_SQL),
     (votes.company_engagement_trend, votes.COMPANY_ENGAGEMENT_TREND_SQL),
+    (comments.company_comment_sentiment, comments.COMPANY_COMMENT_SENTIMENT_SQL),
 ]
 
 
