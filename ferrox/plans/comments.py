@@ -36,9 +36,10 @@ def comment_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_words_by_company(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
-    """Each company's k most frequent normalized words (ties by word)."""
-    bodies = distinct_comments(spark, tables_dir).where(F.col("body").isNotNull())
+def top_words(comments: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    """Each company's k most frequent normalized words over the given comments (ties
+    by word in code-point order): company_code, rank, word, n."""
+    bodies = comments.where(F.col("body").isNotNull())
     words = bodies.select("company_code", F.explode(tokens.normalized_words(F.col("body"))).alias("word"))
     counts = words.groupBy("company_code", "word").agg(F.count(F.lit(1)).alias("n"))
     order = [F.desc("n"), F.asc("word")]
@@ -53,6 +54,18 @@ def top_words_by_company(spark: SparkSession, tables_dir: str, k: int = TOP_WORD
             .select("company_code", F.col("rank").cast("int").alias("rank"), "word", "n"))
 
 
+def top_words_by_company(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
+    """Each company's k most frequent normalized words (ties by word)."""
+    return top_words(distinct_comments(spark, tables_dir), k)
+
+
+def disliked_comment_words(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
+    """Each company's k most frequent normalized words in comments that drew more
+    dislikes than likes."""
+    totals = comment_reaction_totals(spark, tables_dir).where(F.col("score") < 0).select("comment_id")
+    disliked = distinct_comments(spark, tables_dir).join(totals, "comment_id")
+    return top_words(disliked, k)
+
 
 def company_comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company: comments written, comments with at least one counted reaction, those

@@ -296,3 +296,24 @@ def test_publish_jobs_keep_every_message(spark, odd_tables):
     assert Counter((r.topic, r.partition, r.timestamp, None if r.key is None else bytes(r.key),
                     None if r.value is None else bytes(r.value)) for r in written) == source
     assert len({(r.topic, r.partition, r.offset) for r in written}) == len(written)
+
+
+def test_disliked_comment_words(spark, odd_tables):
+    seen_r, score = set(), Counter()
+    for r in table(odd_tables, "comment_reactions"):
+        if r["reaction_id"] in seen_r:
+            continue
+        seen_r.add(r["reaction_id"])
+        kind = (r["reaction"] or "").strip(" ").lower()
+        score[r["comment_id"]] += 1 if kind == "like" else -1 if kind == "dislike" else 0
+    seen, counts = set(), defaultdict(Counter)
+    for r in table(odd_tables, "employee_comments"):
+        if r["comment_id"] in seen:
+            continue
+        seen.add(r["comment_id"])
+        if r["body"] is not None and score.get(r["comment_id"], 0) < 0:
+            counts[r["company_code"]].update(_words(r["body"]))
+    want = {(c, i + 1, w, n) for c, ctr in counts.items()
+            for i, (w, n) in enumerate(sorted(ctr.items(), key=lambda kv: (-kv[1], kv[0]))[:10])}
+    got = {(r.company_code, r.rank, r.word, r.n) for r in comments.disliked_comment_words(spark, odd_tables).collect()}
+    assert got == want
