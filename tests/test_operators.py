@@ -249,3 +249,28 @@ def test_indexer_order_equals_index_table(spark, odd_tables):
         by_column.setdefault(r.column, {})[r.idx] = r.label
     for col, labels in zip(cats, model.labelsArray):
         assert list(labels) == [by_column[col][i] for i in range(len(labels))], col
+
+
+def test_hot_key_copies_are_flagged_once(spark):
+    # made-up rows: key 0 holds a third of all rows as identical copies
+    hot = spark.range(10_000).select(F.lit(0).cast("long").alias("id"), F.lit(1.0).alias("x"))
+    cold = spark.range(1, 20_001).select(F.col("id"), F.lit(2.0).alias("x"))
+    flagged = validation.flag_copies(hot.unionByName(cold).repartition(16), "id",
+                                     validation.measurement_checks(["x"]))
+    counts = {(r.id == 0, r.reason): r["count"] for r in
+              flagged.groupBy((F.col("id") == 0).alias("id"), "reason").count().collect()}
+    assert counts == {(True, None): 1, (True, "duplicate"): 9_999, (False, None): 20_000}
+
+
+def test_previous_value_in_one_dominant_partition(spark):
+    from ferrox.operators import sequences
+    from pyspark.sql import Window
+
+    # made-up log: partition "a" holds 90% of the offsets
+    rows = spark.range(0, 9000).select(F.lit("a").alias("k"), (F.col("id") * 2).alias("o"),
+                                       (F.col("id") % 97).cast("double").alias("v"))
+    rows = rows.unionByName(spark.range(0, 1000).select(F.lit("b").alias("k"), F.col("id").alias("o"),
+                                                        F.lit(1.0).alias("v")))
+    got = sequences.with_previous(rows, ["k"], "o", "v", "prev", partitions=16)
+    expect = rows.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
+    assert got.select("k", "o", "v", "prev").exceptAll(expect).count() == 0
