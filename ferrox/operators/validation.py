@@ -37,21 +37,34 @@ def all_finite(cols: list[str]) -> Column:
     return scoring.all_finite([F.col(c) for c in cols])
 
 
+# Extra copies of a key are re-created in chunks of this many rows.
+COPY_CHUNK = 10_000
+
+
 def flag_copies(df: DataFrame, key: str, checks: list[tuple[str, Column]],
                 duplicate_reason: str = "duplicate") -> DataFrame:
     """Give every row a ``reason``: copies of a key after the first are ``duplicate``;
     the first copy gets the first failing check (or null). One row per input row.
 
-    Rows are numbered as they are read; the first copy of a key is the one with the
-    smallest number, found by a partial aggregate (a hot key is combined map-side) and
-    joined back on the key, where adaptive execution splits a skewed key. The numbering
-    is a property of the scan's file splits, so both uses see the same numbers.
+    Rows sharing a key are identical copies, so they are counted per distinct row (a
+    partial aggregate, which collapses a hot key map-side); the first copy keeps its
+    check result and the others are re-created with the duplicate reason. They are
+    re-created in chunks of ``COPY_CHUNK`` rows that are spread over tasks before being
+    expanded, so a key with a huge number of copies builds no huge array and no single
+    task writes them all. Nothing depends on row order, so any input partitioning gives
+    the same result.
     """
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    firsts = numbered.groupBy(key).agg(F.min("_row").alias("_first"))
-    joined = numbered.join(firsts, numbered[key].eqNullSafe(firsts[key])).drop(firsts[key])
-    reason = F.when(F.col("_row") != F.col("_first"), F.lit(duplicate_reason)).otherwise(first_reason(checks))
-    return joined.withColumn("reason", reason).drop("_row", "_first")
+    counted = dedup.count_copies(df, [key])
+    firsts = counted.withColumn("reason", first_reason(checks)).drop("copies")
+    extra = counted.where(F.col("copies") > 1).withColumn("_extra", F.col("copies") - 1)
+    chunks = extra.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / F.lit(COPY_CHUNK)).cast("long"))))
+    spread = chunks.repartition(F.col(key), F.col("_chunk"))
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_extra") - F.col("_chunk") * F.lit(COPY_CHUNK))
+    copies = (spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+              .withColumn("reason", F.lit(duplicate_reason))
+              .drop("copies", "_extra", "_chunk", "_i"))
+    return firsts.unionByName(copies)
 
 
 def measurement_checks(cols: list[str]) -> list[tuple[str, Column]]:

@@ -253,13 +253,13 @@ def test_indexer_order_equals_index_table(spark, odd_tables):
 
 def test_hot_key_copies_are_flagged_once(spark):
     # made-up rows: key 0 holds a third of all rows as identical copies
-    hot = spark.range(10_000).select(F.lit(0).cast("long").alias("id"), F.lit(1.0).alias("x"))
+    hot = spark.range(25_001).select(F.lit(0).cast("long").alias("id"), F.lit(1.0).alias("x"))
     cold = spark.range(1, 20_001).select(F.col("id"), F.lit(2.0).alias("x"))
     flagged = validation.flag_copies(hot.unionByName(cold).repartition(16), "id",
                                      validation.measurement_checks(["x"]))
-    counts = {(r.id == 0, r.reason): r["count"] for r in
-              flagged.groupBy((F.col("id") == 0).alias("id"), "reason").count().collect()}
-    assert counts == {(True, None): 1, (True, "duplicate"): 9_999, (False, None): 20_000}
+    counts = {(r.hot, r.reason): r["count"] for r in
+              flagged.groupBy((F.col("id") == 0).alias("hot"), "reason").count().collect()}
+    assert counts == {(True, None): 1, (True, "duplicate"): 25_000, (False, None): 20_000}
 
 
 def test_previous_value_in_one_dominant_partition(spark):
