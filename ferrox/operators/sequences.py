@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task; for a
 message log one topic partition can hold a large share of all rows. The helpers here
-range-partition on (key, order) instead, so one key is spread over many tasks, and
-repair the few rows at range boundaries from a small per-range summary.
+cut each key into blocks of the ordering value, work inside blocks, and repair the
+first row of each block from a small per-block summary.
 """
 
 from __future__ import annotations
@@ -11,24 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows per block at most (an integer order that is unique within its key).
+BLOCK_SIZE = 1 << 16
+
 
 def with_previous(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                  partitions: int | None = None) -> DataFrame:
+                  block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add ``out``: ``value`` of the row with the next lower ``order`` within the same
-    ``keys`` (null for the first). ``order`` must be unique within ``keys``.
+    ``keys`` (null for the first). ``order`` must be an integer that is unique within
+    ``keys``, such as a message offset.
+
+    A row's block is ``floor(order / block_size)``, a function of the row alone, so the
+    result does not depend on how the input is partitioned or ordered; a block holds at
+    most ``block_size`` rows however large its key is.
     """
-    spark = df.sparkSession
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *keys, order).withColumn("_range", F.spark_partition_id())
-    # Within a range, the previous row of the same key, if it is in this range.
-    inside = Window.partitionBy("_range", *keys).orderBy(order)
-    local = ranged.withColumn(out, F.lag(value).over(inside)).withColumn(
-        "_first", F.row_number().over(inside) == 1)
-    # The last row of each key in each range: one row per (range, key), a small table.
-    tails = (ranged.groupBy("_range", *keys)
-             .agg(F.max_by(F.col(value), F.col(order)).alias("_tail")))
-    earlier = Window.partitionBy(*keys).orderBy("_range")
-    carry = tails.select("_range", *keys, F.lag("_tail").over(earlier).alias("_carry"))
-    fixed = local.join(carry, ["_range", *keys], "left")
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)))
+    inside = Window.partitionBy(*keys, "_block").orderBy(order)
+    local = (blocked.withColumn(out, F.lag(value).over(inside))
+             .withColumn("_first", F.row_number().over(inside) == 1))
+    # The last row of every non-empty block, one row per (key, block): a small table.
+    tails = blocked.groupBy(*keys, "_block").agg(F.max_by(F.col(value), F.col(order)).alias("_tail"))
+    earlier = Window.partitionBy(*keys).orderBy("_block")
+    carry = tails.select(*keys, "_block", F.lag("_tail").over(earlier).alias("_carry"))
+    fixed = local.join(carry, [*keys, "_block"], "left")
     return fixed.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))).drop(
-        "_range", "_first", "_carry")
+        "_block", "_first", "_carry")

@@ -271,6 +271,6 @@ def test_previous_value_in_one_dominant_partition(spark):
                                        (F.col("id") % 97).cast("double").alias("v"))
     rows = rows.unionByName(spark.range(0, 1000).select(F.lit("b").alias("k"), F.col("id").alias("o"),
                                                         F.lit(1.0).alias("v")))
-    got = sequences.with_previous(rows, ["k"], "o", "v", "prev", partitions=16)
+    got = sequences.with_previous(rows.repartition(16), ["k"], "o", "v", "prev", block_size=100)
     expect = rows.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
     assert got.select("k", "o", "v", "prev").exceptAll(expect).count() == 0

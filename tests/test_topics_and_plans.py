@@ -59,7 +59,7 @@ def test_assigned_partition_is_pruned(spark):
 def test_previous_value_across_ranges_matches_window(spark):
     rows = [(k, o, float((o * 7919) % 101)) for k in ("x", "y") for o in range(0, 3000, 3)]
     df = spark.createDataFrame(rows, "k string, o long, v double")
-    got = sequences.with_previous(df, ["k"], "o", "v", "prev", partitions=13)
+    got = sequences.with_previous(df, ["k"], "o", "v", "prev", block_size=64)
     expect = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
     assert got.select("k", "o", "v", "prev").exceptAll(expect).count() == 0
     assert got.count() == df.count()
