@@ -194,6 +194,31 @@ def attrition_record_validation(spark: SparkSession, tables_dir: str, out_dir: s
     return everything.select("partition", "offset", "form", "reason")
 
 
+
+# Accuracy of the margin quantile sketch: the rank error is at most n / accuracy.
+MARGIN_QUANTILE_ACCURACY = 10_000
+
+
+def attrition_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month of the record messages: how many distinct records scored, the share
+    labelled leaves, the mean margin and approximate 10th, 50th and 90th percentiles of
+    the margin, to see when the stored model drifts from the population it scores."""
+    from ferrox.operators.engagement import month_of
+    from ferrox.streaming import transforms
+
+    model = attrition_model(spark, tables_dir)
+    records = one_copy(topic_messages(spark, tables_dir, RECORDS_TOPIC), ["partition", "offset"],
+                       ["topic", "timestamp", "key", "value"])
+    stamped = transforms.attrition_scored(records.withColumn("month", month_of(F.col("timestamp"))), model,
+                                          keep=("month",)).where(F.col("status") == "scored")
+    q = F.percentile_approx("margin", [0.1, 0.5, 0.9], MARGIN_QUANTILE_ACCURACY)
+    return (stamped.groupBy("month").agg(
+        F.count(F.lit(1)).alias("scored"), F.avg((F.col("label") == LEAVES).cast("double")).alias("leaves_share"),
+        F.avg("margin").alias("mean_margin"), q.alias("_q"))
+        .select("month", "scored", "leaves_share", "mean_margin", F.col("_q")[0].alias("p10"),
+                F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))
+
+
 # The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
 
 _FEATURES_CTE = """WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4),

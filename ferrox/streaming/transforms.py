@@ -110,15 +110,15 @@ def relay_routed(messages: DataFrame, model: scoring.LinearModel, in_partitions:
     ).where(F.col("topic").isNotNull())
 
 
-def attrition_scored(messages: DataFrame, model: scoring.LinearModel) -> DataFrame:
+def attrition_scored(messages: DataFrame, model: scoring.LinearModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode attrition records (object or four-number array), score accepted ones and
-    keep rejects with their reason."""
+    keep rejects with their reason; columns named in ``keep`` are carried through."""
     form, reason, numbers = validation.record_form(F.col("value"))
     v = records.parse_json(payloads.utf8_text(F.col("value")))
     from_object = F.when(form == F.lit("object"), records.field_as(v, "$.employee_id", "bigint"))
     from_key = payloads.utf8_text(F.col("key")).try_cast("bigint")
     decoded = messages.select(
-        "partition", "offset", form.alias("form"), reason.alias("reason"), numbers.alias("features"),
+        "partition", "offset", *keep, form.alias("form"), reason.alias("reason"), numbers.alias("features"),
         F.coalesce(from_object, from_key).alias("employee_id"))
     finite = scoring.all_finite([F.get(F.col("features"), i) for i in range(len(model.feature_names))])
     decoded = decoded.withColumn(
@@ -127,5 +127,5 @@ def attrition_scored(messages: DataFrame, model: scoring.LinearModel) -> DataFra
     ok = F.col("reason").isNull()
     return scored.select(
         F.when(ok, F.lit("scored")).otherwise(F.lit("rejected")).alias("status"),
-        "partition", "offset", "employee_id", F.when(ok, F.col("label")).alias("label"),
+        "partition", "offset", *keep, "employee_id", F.when(ok, F.col("label")).alias("label"),
         F.when(ok, scoring.class_margin(model, "leaves", F.col("margins"))).alias("margin"), "form", "reason")

@@ -317,3 +317,28 @@ def test_disliked_comment_words(spark, odd_tables):
             for i, (w, n) in enumerate(sorted(ctr.items(), key=lambda kv: (-kv[1], kv[0]))[:10])}
     got = {(r.company_code, r.rank, r.word, r.n) for r in comments.disliked_comment_words(spark, odd_tables).collect()}
     assert got == want
+
+
+def test_attrition_score_drift(spark, odd_tables):
+    from ferrox.plans.streams import _model
+    from ferrox.sources.topics import TopicTable
+    from ferrox.streaming import transforms
+
+    source = TopicTable.dump(spark, f"{odd_tables}/topic_messages.parquet").read(topics=["attrition_records"])
+    scored = transforms.attrition_scored(transforms.drop_redeliveries(source), _model(spark, odd_tables, "employee_attrition"),
+                                         keep=("timestamp",)).where("status = 'scored'").collect()
+    months = defaultdict(list)
+    for r in scored:
+        months[(r.timestamp.year, r.timestamp.month)].append((r.margin, r.label))
+    got = {(r.month.year, r.month.month): r for r in attrition.attrition_score_drift(spark, odd_tables).collect()}
+    assert set(got) == set(months)
+    for m, rows in months.items():
+        g = got[m]
+        margins = sorted(x for x, _ in rows)
+        n = len(margins)
+        assert g.scored == n
+        assert g.leaves_share == pytest.approx(sum(lbl == "leaves" for _, lbl in rows) / n)
+        assert g.mean_margin == pytest.approx(sum(margins) / n)
+        for q, v in ((0.1, g.p10), (0.5, g.p50), (0.9, g.p90)):
+            ranks = [i + 1 for i, x in enumerate(margins) if x == pytest.approx(v)]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
