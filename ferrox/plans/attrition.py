@@ -219,6 +219,20 @@ def attrition_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))
 
 
+
+def attrition_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attrition per company and tenure band: tenure is the whole years from joined_at to
+    last_seen_at (employees without last_seen_at have no band and are counted under a
+    null band). employees, labelled, leavers and rate = leavers / labelled."""
+    employees = tables.load(spark, tables_dir, "employees")
+    micros_per_year = 365.25 * 86_400 * 1_000_000
+    band = F.floor((F.unix_micros("last_seen_at") - F.unix_micros("joined_at")) / F.lit(micros_per_year)).cast("int")
+    counts = employees.withColumn("tenure_years", band).groupBy("company_code", "tenure_years").agg(
+        F.count(F.lit(1)).alias("employees"), F.count("attrition").alias("labelled"),
+        F.count(F.when(F.col("attrition") == 1, F.lit(1))).alias("leavers"))
+    return counts.withColumn("rate", F.when(F.col("labelled") > 0, F.col("leavers") / F.col("labelled")))
+
+
 # The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
 
 _FEATURES_CTE = """WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4),
@@ -294,3 +308,11 @@ SELECT employee_id, month, sum(votes)::BIGINT AS votes,
        CASE WHEN sum(votes) > 0 THEN sum(h) / sum(votes) END AS mean_happiness,
        sum(comments)::BIGINT AS comments, sum(likes)::BIGINT AS likes_received
 FROM u GROUP BY employee_id, month"""
+
+ATTRITION_BY_TENURE_SQL = """
+SELECT company_code,
+       CAST(floor((epoch_us(last_seen_at) - epoch_us(joined_at)) / (365.25 * 86400 * 1000000)) AS INTEGER)
+         AS tenure_years,
+       count(*) AS employees, count(attrition) AS labelled, count(*) FILTER (WHERE attrition = 1) AS leavers,
+       CASE WHEN count(attrition) > 0 THEN count(*) FILTER (WHERE attrition = 1) / count(attrition) END AS rate
+FROM employees GROUP BY ALL"""

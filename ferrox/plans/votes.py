@@ -118,3 +118,33 @@ m AS (SELECT company_code, CAST(date_trunc('month', timezone('UTC', voted_at)) A
 SELECT company_code, month, votes, mean_happiness,
        mean_happiness - lag(mean_happiness) OVER (PARTITION BY company_code ORDER BY month) AS change
 FROM m"""
+
+
+
+def vote_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee: months with a valid vote and the longest run of consecutive such
+    months (UTC calendar months of casting).
+
+    Months are first reduced to one row per (employee, month); a run is a group of
+    months whose month number minus their rank is constant (gaps and islands), so the
+    window holds one employee's distinct months only.
+    """
+    from pyspark.sql import Window
+
+    valid = engagement.valid_votes(votes(spark, tables_dir).where(F.col("employee_id").isNotNull()),
+                                   ["employee_id", "voted_at"])
+    months = valid.select("employee_id", engagement.month_of(F.col("voted_at")).alias("month")).distinct()
+    index = F.year("month") * 12 + F.month("month")
+    ranked = months.withColumn("_island", index - F.row_number().over(
+        Window.partitionBy("employee_id").orderBy("month")))
+    runs = ranked.groupBy("employee_id", "_island").agg(F.count(F.lit(1)).alias("_len"))
+    return runs.groupBy("employee_id").agg(F.sum("_len").alias("months"), F.max("_len").alias("longest_streak"))
+
+
+VOTE_STREAKS_SQL = """
+WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4 AND employee_id IS NOT NULL),
+m AS (SELECT DISTINCT employee_id, CAST(date_trunc('month', timezone('UTC', voted_at)) AS DATE) AS month FROM v),
+r AS (SELECT employee_id, year(month) * 12 + month(month)
+             - row_number() OVER (PARTITION BY employee_id ORDER BY month) AS island FROM m),
+runs AS (SELECT employee_id, island, count(*) AS len FROM r GROUP BY ALL)
+SELECT employee_id, sum(len)::BIGINT AS months, max(len) AS longest_streak FROM runs GROUP BY employee_id"""

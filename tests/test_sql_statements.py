@@ -51,6 +51,8 @@ CASES = [
     (text.preview_rows, text.PREVIEW_ROWS_SQL),
     (votes.company_engagement_trend, votes.COMPANY_ENGAGEMENT_TREND_SQL),
     (comments.company_comment_sentiment, comments.COMPANY_COMMENT_SENTIMENT_SQL),
+    (attrition.attrition_by_tenure, attrition.ATTRITION_BY_TENURE_SQL),
+    (votes.vote_streaks, votes.VOTE_STREAKS_SQL),
 ]
 
 
