@@ -233,6 +233,24 @@ def attrition_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("rate", F.when(F.col("labelled") > 0, F.col("leavers") / F.col("labelled")))
 
 
+
+def streak_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attrition by each employee's longest run of consecutive voting months (0 without
+    valid votes): employees, labelled, leavers and rate per streak length, to test
+    whether broken voting habits precede leaving. One row per employee on each side of
+    the join."""
+    from ferrox.plans.votes import vote_streaks
+
+    employees = tables.load(spark, tables_dir, "employees").select("employee_id", "attrition")
+    streaks = vote_streaks(spark, tables_dir).select("employee_id", "longest_streak")
+    joined = employees.join(streaks, "employee_id", "left").withColumn(
+        "longest_streak", F.coalesce(F.col("longest_streak"), F.lit(0)).cast("bigint"))
+    counts = joined.groupBy("longest_streak").agg(
+        F.count(F.lit(1)).alias("employees"), F.count("attrition").alias("labelled"),
+        F.count(F.when(F.col("attrition") == 1, F.lit(1))).alias("leavers"))
+    return counts.withColumn("rate", F.when(F.col("labelled") > 0, F.col("leavers") / F.col("labelled")))
+
+
 # The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
 
 _FEATURES_CTE = """WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4),
@@ -316,3 +334,17 @@ SELECT company_code,
        count(*) AS employees, count(attrition) AS labelled, count(*) FILTER (WHERE attrition = 1) AS leavers,
        CASE WHEN count(attrition) > 0 THEN count(*) FILTER (WHERE attrition = 1) / count(attrition) END AS rate
 FROM employees GROUP BY ALL"""
+
+STREAK_ATTRITION_SQL = """
+WITH v AS (SELECT DISTINCT ON (vote_id) * FROM happiness_votes WHERE happiness BETWEEN 1 AND 4 AND employee_id IS NOT NULL),
+m AS (SELECT DISTINCT employee_id, CAST(date_trunc('month', timezone('UTC', voted_at)) AS DATE) AS month FROM v),
+r AS (SELECT employee_id, year(month) * 12 + month(month)
+             - row_number() OVER (PARTITION BY employee_id ORDER BY month) AS island FROM m),
+s AS (SELECT employee_id, max(len) AS longest_streak
+      FROM (SELECT employee_id, island, count(*) AS len FROM r GROUP BY ALL) GROUP BY employee_id),
+e AS (SELECT e.employee_id, e.attrition, CAST(coalesce(s.longest_streak, 0) AS BIGINT) AS longest_streak
+      FROM employees e LEFT JOIN s USING (employee_id))
+SELECT longest_streak, count(*) AS employees, count(attrition) AS labelled,
+       count(*) FILTER (WHERE attrition = 1) AS leavers,
+       CASE WHEN count(attrition) > 0 THEN count(*) FILTER (WHERE attrition = 1) / count(attrition) END AS rate
+FROM e GROUP BY longest_streak"""

@@ -53,6 +53,7 @@ CASES = [
     (comments.company_comment_sentiment, comments.COMPANY_COMMENT_SENTIMENT_SQL),
     (attrition.attrition_by_tenure, attrition.ATTRITION_BY_TENURE_SQL),
     (votes.vote_streaks, votes.VOTE_STREAKS_SQL),
+    (attrition.streak_attrition, attrition.STREAK_ATTRITION_SQL),
 ]
 
 
