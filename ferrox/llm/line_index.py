@@ -26,6 +26,7 @@ from ferrox.tables import load
 SPACES = " \t\n\x0b\f\r"
 SLOTS = 4  # fingerprints a bucket
 MAX_MOVES = 200
+SPREAD = 32  # parts of a line's references
 BROADCAST_BYTES = 32 << 20  # filters sent to the executors at once
 
 
@@ -239,7 +240,10 @@ class LineIndex:
         found = self.spark.read.parquet(self._write(self._maybe_repeated().distinct(), "found"))
         repeated = found.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).where(
             F.col("n_docs") >= self.min_docs)
-        return found.join(repeated.select("key", "last_doc"), "key").where("doc_id != last_doc").groupBy("doc_id").agg(
+        # The repeated lines are few and their references many: spread each line's over tasks.
+        found = found.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
+        repeated = repeated.select("key", "last_doc", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+        return found.join(repeated, ["key", "part"]).where("doc_id != last_doc").groupBy("doc_id").agg(
             F.collect_set("key").alias("keys"))
 
     def clean(self, docs: DataFrame) -> DataFrame:
