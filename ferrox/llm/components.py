@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = both.where("b > a").join(least, "a").select(
+            F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = smaller.unionByName(least.withColumnRenamed("least", "b")).distinct()

@@ -179,7 +179,8 @@ class LineIndex:
             before = self.spark.read.parquet(f"{self.folder}/counts-{self.generation - 1}")
             counts = counts.unionByName(before.select("shard", "key", F.lit(0).cast("long").alias("change"),
                                                       F.col("n_docs").alias("before")))
-            counts = counts.groupBy("shard", "key").agg(F.sum("change").alias("change"), F.sum("before").alias("before"))
+            counts = counts.groupBy("shard", "key").agg(F.sum("change").alias("change"),
+                                                        F.sum("before").alias("before"))
         counts = self.spark.read.parquet(self._write(counts.select(
             "shard", "key", "before", (F.col("before") + F.col("change")).alias("n_docs")).where(
             "n_docs > 0 or before > 0"), "counts"))
@@ -199,7 +200,8 @@ class LineIndex:
             members.add(hashes[enters])
             return pd.DataFrame({"shard": [shard[0]], "filter": [members.to_bytes()]})
 
-        self._write(filters.groupBy("shard").cogroup(crossed.groupBy("shard")).applyInPandas(updated, schema), "filters")
+        both = filters.groupBy("shard").cogroup(crossed.groupBy("shard"))
+        self._write(both.applyInPandas(updated, schema), "filters")
 
     def _maybe_repeated(self) -> DataFrame:
         """References that a filter holds: all repeated lines, and few others. Filters go

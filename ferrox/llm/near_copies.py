@@ -195,7 +195,8 @@ def _blocks(members: DataFrame, group: str, *columns: str) -> DataFrame:
     one. A group of up to BLOCK members (``n``) is one block; a larger one is cut into
     parts, and every two parts are a block."""
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    df = members.withColumn("_parts", parts).withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.col("_parts")).cast("int"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("_parts")).cast("int")
+    df = members.withColumn("_parts", parts).withColumn("_part", part)
     others = F.when(F.col("_parts") == 1, F.array(F.lit(0))).otherwise(F.filter(
         F.sequence(F.lit(0), F.col("_parts") - 1), lambda i: i != F.col("_part")))
     df = df.withColumn("_other", F.explode(others))
