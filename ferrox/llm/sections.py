@@ -88,16 +88,16 @@ def visible_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def allocate(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
-    """Section number of each token, and whether it crosses a bound. Section i covers the
-    characters from ``bounds[i]`` to ``bounds[i + 1]``; with rule ``most``, a tie goes to
+    """Section number of each token, and whether it crosses a bound. Section i starts at
+    character ``bounds[i]`` and ends where the next one starts; with rule ``most``, a tie goes to
     the earlier section."""
     first = np.searchsorted(bounds, starts, "right") - 1
     last = np.maximum(first, np.searchsorted(bounds, ends - 1, "right") - 1)
     crossing = last > first
     if rule == "most":
         for i in np.flatnonzero(crossing):
-            cuts = np.clip(bounds[first[i]:last[i] + 2], starts[i], ends[i])
-            first[i] += int(np.argmax(np.diff(cuts)))
+            inside = np.diff([starts[i], *bounds[first[i] + 1:last[i] + 1], ends[i]])
+            first[i] += int(np.argmax(inside))
     return first, crossing
 
 
