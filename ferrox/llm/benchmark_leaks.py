@@ -93,25 +93,26 @@ def _document_frequency(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(words))
     found = found.toPandas()
     counts[found["word"]] = found["n"]
+    sent.destroy()
     return counts
 
 
 def _gram_product(passages: DataFrame, size: int, basis: np.ndarray) -> np.ndarray:
     """A'(A basis) for the matrix A whose sparse rows are ``passages`` (words, weights)."""
-    sent = passages.sparkSession.sparkContext.broadcast(basis)
+    sent = passages.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((size, sent.value.shape[1]))
+        total = np.zeros((size, sent.value.shape[1]), np.float32)
         for batch in batches:
             for words, weights in zip(batch["words"], batch["weights"]):
                 np.add.at(total, words, np.outer(weights, weights @ sent.value[words]))
         held = np.flatnonzero(total.any(1))
-        yield pd.DataFrame({"word": held, "row": list(total[held])})
+        yield pd.DataFrame({"word": held, "row": [row.tobytes() for row in total[held]]})
 
-    parts = passages.mapInPandas(multiply, "word long, row array<double>").toPandas()
-    total = np.zeros_like(basis)
-    if len(parts):
-        np.add.at(total, parts["word"].to_numpy(), np.stack(parts["row"].to_numpy()))
+    total = np.zeros(basis.shape)
+    for part in passages.mapInPandas(multiply, "word long, row binary").toLocalIterator():
+        total[part.word] += np.frombuffer(part.row, np.float32)
+    sent.destroy()
     return total
 
 
@@ -143,9 +144,9 @@ def build_index(items: DataFrame, docs: DataFrame) -> PassageIndex | None:
             rows.append((at.tolist(), (n * rarity[at]).tolist()))
             item_of.append(i)
     spark = items.sparkSession
-    passages = spark.createDataFrame(rows, "words array<long>, weights array<double>")
+    passages = spark.createDataFrame(rows, "words array<long>, weights array<double>").coalesce(4)
     basis = np.random.default_rng(3).standard_normal((len(words), min(DIMENSIONS, len(words))))
-    for _ in range(3):  # power iterations turn the random basis towards the main directions
+    for _ in range(2):  # power iterations turn the random basis towards the main directions
         basis = np.linalg.qr(_gram_product(passages, len(words), np.linalg.qr(basis)[0]))[0]
     weights_of = np.append(rarity, np.log(2 + n_docs)) ** 2
     latent = np.stack([np.array(weights) @ basis[at] for at, weights in rows])
