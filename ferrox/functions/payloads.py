@@ -15,7 +15,7 @@ from ferrox.functions import records
 
 # A field of a delimited measurement line, after trimming spaces: a finite decimal number
 # with an optional exponent. NaN and Infinity do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def utf8_text(value: Column) -> Column:
@@ -49,7 +49,7 @@ def _regex_literal(s: str) -> str:
 
 def is_decimal(field: Column) -> Column:
     """True when the space-trimmed field is a finite decimal number."""
-    return F.trim(field).rlike(DECIMAL_PATTERN)
+    return F.trim(field).rlike(DECIMAL_PATTERN) & (F.abs(F.trim(field).try_cast("double")) < F.lit(float("inf")))
 
 
 def delimited_numbers(text: Column, width: int, sep: str = ",") -> tuple[Column, Column, Column]:
@@ -64,7 +64,7 @@ def delimited_numbers(text: Column, width: int, sep: str = ",") -> tuple[Column,
     count_ok = F.coalesce(F.size(fields) == F.lit(width), F.lit(False))
     parts = [F.trim(F.get(fields, i)) for i in range(width)]
     numbers_ok = F.coalesce(
-        reduce(lambda a, b: a & b, [p.rlike(DECIMAL_PATTERN) for p in parts]), F.lit(False))
+        reduce(lambda a, b: a & b, [is_decimal(p) for p in parts]), F.lit(False))
     ok = text.isNotNull() & count_ok & numbers_ok
     return count_ok, numbers_ok, F.when(ok, F.array(*[p.try_cast("double") for p in parts]))
 

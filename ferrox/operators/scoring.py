@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 MODEL_COLUMNS = ["class_index", "label", "feature_names", "weights", "intercept"]
 
-# Upper bound on the rows one model may have; loading reads at most one row more,
-# so the driver never receives more than this however large the table grows.
-MAX_MODEL_ROWS = 10_000
-
 
 class ModelError(ValueError):
     """A stored model is missing or has an invalid shape."""
@@ -60,12 +56,14 @@ def load_linear_model(model_table: DataFrame, name: str) -> LinearModel:
     0..K-1 without gaps or repeats (K >= 2), all rows share one feature list, every
     weight vector has its length and every number is finite.
     """
-    rows = model_rows(model_table, name).limit(MAX_MODEL_ROWS + 1).collect()
-    if not rows:
+    stored = model_rows(model_table, name)
+    # Rows reach the driver only after one aggregate shows that they number the classes.
+    n, known, last = stored.agg(F.count("*"), F.count_distinct("class_index"), F.max("class_index")).first()
+    if not n:
         raise ModelError(f"model {name!r} is not in the model table")
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ModelError(f"model {name!r} has more than {MAX_MODEL_ROWS} classes")
-    rows = sorted(rows, key=lambda r: (r["class_index"] is None, r["class_index"]))
+    if known != n or last != n - 1:
+        raise ModelError(f"model {name!r}: class_index must run 0..K-1 once each, got {known} values in {n} rows")
+    rows = sorted(stored.collect(), key=lambda r: (r["class_index"] is None, r["class_index"]))
     indices = [r["class_index"] for r in rows]
     if indices != list(range(len(rows))):
         raise ModelError(f"model {name!r}: class_index must run 0..K-1 once each, got {indices}")

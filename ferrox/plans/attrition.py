@@ -225,8 +225,7 @@ def attrition_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_seen_at (employees without last_seen_at have no band and are counted under a
     null band). employees, labelled, leavers and rate = leavers / labelled."""
     employees = tables.load(spark, tables_dir, "employees")
-    micros_per_year = 365.25 * 86_400 * 1_000_000
-    band = F.floor((F.unix_micros("last_seen_at") - F.unix_micros("joined_at")) / F.lit(micros_per_year)).cast("int")
+    band = F.floor(F.months_between("last_seen_at", "joined_at", roundOff=False) / 12).cast("int")
     counts = employees.withColumn("tenure_years", band).groupBy("company_code", "tenure_years").agg(
         F.count(F.lit(1)).alias("employees"), F.count("attrition").alias("labelled"),
         F.count(F.when(F.col("attrition") == 1, F.lit(1))).alias("leavers"))
@@ -329,8 +328,7 @@ FROM u GROUP BY employee_id, month"""
 
 ATTRITION_BY_TENURE_SQL = """
 SELECT company_code,
-       CAST(floor((epoch_us(last_seen_at) - epoch_us(joined_at)) / (365.25 * 86400 * 1000000)) AS INTEGER)
-         AS tenure_years,
+       datesub('year', joined_at::DATE, last_seen_at::DATE)::INTEGER AS tenure_years,
        count(*) AS employees, count(attrition) AS labelled, count(*) FILTER (WHERE attrition = 1) AS leavers,
        CASE WHEN count(attrition) > 0 THEN count(*) FILTER (WHERE attrition = 1) / count(attrition) END AS rate
 FROM employees GROUP BY ALL"""

@@ -95,7 +95,7 @@ FROM v WHERE delay_seconds > 86400 OR delay_seconds < 0"""
 
 def company_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company and UTC month of casting: valid votes, mean happiness, and the change
-    of the mean from the company's previous month with votes (null for its first).
+    of the mean from the month before (null if the company has no votes in it).
 
     The monthly aggregate is tiny (companies x months), so the previous-month lookup is
     a window over each company's few months after the aggregation.
@@ -106,7 +106,8 @@ def company_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "month", engagement.month_of(F.col("voted_at")))
     monthly = valid.groupBy("company_code", "month").agg(
         F.count(F.lit(1)).alias("votes"), F.avg(F.col("happiness").cast("double")).alias("mean_happiness"))
-    previous = F.lag("mean_happiness").over(Window.partitionBy("company_code").orderBy("month"))
+    earlier = Window.partitionBy("company_code").orderBy("month")
+    previous = F.when(F.lag("month").over(earlier) == F.add_months("month", -1), F.lag("mean_happiness").over(earlier))
     return monthly.withColumn("change", F.col("mean_happiness") - previous)
 
 
@@ -116,7 +117,8 @@ m AS (SELECT company_code, CAST(date_trunc('month', timezone('UTC', voted_at)) A
              avg(CAST(happiness AS DOUBLE)) AS mean_happiness
       FROM v GROUP BY ALL)
 SELECT company_code, month, votes, mean_happiness,
-       mean_happiness - lag(mean_happiness) OVER (PARTITION BY company_code ORDER BY month) AS change
+       mean_happiness - (SELECT b.mean_happiness FROM m b WHERE b.company_code = m.company_code
+                         AND b.month = m.month - INTERVAL 1 MONTH) AS change
 FROM m"""
 
 

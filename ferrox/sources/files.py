@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ferrox.session import shared_dir
+from ferrox.session import run_dir
 
 # The house-listing CSV: 81 columns in file order. A typed CSV binds by position, so the
 # header line's own names are not used.
@@ -34,9 +34,6 @@ HOUSE_SALES_DDL = (
 )
 
 
-# The per-split table of text_scan_lines is broadcast up to this many splits (about
-# 40 bytes each); beyond it the join shuffles.
-MAX_BROADCAST_SPLITS = 200_000
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: str | StructType = HOUSE_SALES_DDL,
@@ -83,24 +80,18 @@ def text_scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read as splittable line input, so a large file is spread over many
     tasks. A line's number is its position within its split plus the lines of the
-    earlier splits of the same file: one small aggregate per split gives both, and a
-    running sum over the splits of a file (a handful of rows) gives the offsets.
+    earlier splits of the same file. Splits depend on the executors there are, so the
+    files are read once, into a copy in the shared folder that both steps use.
     """
-    raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_name").alias("source_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_rid"),
-                   F.col("value").alias("line")))
+    copy = f"{run_dir(spark, 'text-lines')}/raw"
+    (spark.read.option("lineSep", "\n").text(path)
+     .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("source_file"),
+             F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_rid"),
+             F.col("value").alias("line")).write.parquet(copy))
+    raw = spark.read.parquet(copy)
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # The per-split table (one row per input split) is checkpointed to the shared folder:
-    # it is computed once, survives executor loss and holds no executor memory. It is
-    # broadcast when its count proves it small; otherwise the join shuffles.
-    shared_dir(spark)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).checkpoint()
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     lines = raw.join(splits, ["_path", "_block"])
     line_no = F.col("_before") + (F.col("_rid") - F.col("_first")) + 1
     return lines.select("source_file", line_no.cast("int").alias("line_no"), "line")

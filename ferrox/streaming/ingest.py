@@ -21,8 +21,8 @@ from ferrox.streaming.runner import SinkPaths, run_until_caught_up
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Offsets are (batch time in ms) * 2^ROW_BITS + the row's index within its task, so a
-# task may write at most 2^ROW_BITS lines per micro-batch (bounded by maxFilesPerTrigger).
+# Offsets are (batch time in ms) * 2^ROW_BITS + the row's index within its task. A task with
+# more lines runs on into the next milliseconds, which are over long before it ends.
 ROW_BITS = 22
 
 
@@ -59,8 +59,7 @@ def lines_as_messages(lines: DataFrame, topic: str) -> DataFrame:
     stamped = lines.select(F.col("value"), F.current_timestamp().alias("timestamp"))
     numbered = stamped.mapInPandas(_number_rows, "value string, timestamp timestamp, partition int, row bigint")
     batch_ms = F.unix_millis(F.col("timestamp"))
-    offset = F.when(F.col("row") < F.lit(1 << ROW_BITS), F.shiftleft(batch_ms, ROW_BITS) + F.col("row")).otherwise(
-        F.raise_error(F.lit(f"more than 2^{ROW_BITS} lines in one task of one micro-batch")).cast("bigint"))
+    offset = F.shiftleft(batch_ms, ROW_BITS) + F.col("row")
     return envelope(numbered.select(
         F.lit(topic).alias("topic"), "partition", offset.alias("offset"), "timestamp",
         F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value")))

@@ -60,6 +60,10 @@ def batch_word_counts(messages: DataFrame) -> DataFrame:
     return per_batch_counts(word_tokens(messages), [F.col("word")], [F.count(F.lit(1)).alias("n")])
 
 
+# The numbers of a measurement line, in the order in which they are written.
+LINE_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
+
+
 def parse_measurements(messages: DataFrame, width: int = 4) -> DataFrame:
     """Add payload (text without trailing line ends), reason (why it is invalid, or
     null) and features (the numbers when valid)."""
@@ -70,9 +74,10 @@ def parse_measurements(messages: DataFrame, width: int = 4) -> DataFrame:
             .withColumn("features", values))
 
 
-def score_features(df: DataFrame, model: scoring.LinearModel, features_col: str = "features") -> DataFrame:
-    """Classify rows whose model inputs sit, in model order, in an array column."""
-    feats = {name: F.get(F.col(features_col), i) for i, name in enumerate(model.feature_names)}
+def score_features(df: DataFrame, model: scoring.LinearModel, fields: tuple[str, ...]) -> DataFrame:
+    """Classify rows by the array column ``features``, which holds the payload's ``fields``
+    in turn; the model finds its inputs there by name."""
+    feats = {name: F.get(F.col("features"), fields.index(name)) for name in model.feature_names}
     return scoring.classify(df, model, feats, margins_col="margins", label_col="label")
 
 
@@ -80,7 +85,7 @@ def relay_scored(messages: DataFrame, model: scoring.LinearModel, out_topic: str
     """Parse and score relay input lines; valid rows get the outgoing message
     ``payload + ' ' + label`` for ``out_topic`` (same partition and offset as the input,
     so the relay keeps order and needs no shuffle), invalid rows keep their reason."""
-    scored = score_features(parse_measurements(messages), model)
+    scored = score_features(parse_measurements(messages), model, LINE_FIELDS)
     ok = F.col("reason").isNull()
     return scored.select(
         F.when(ok, F.lit("relayed")).otherwise(F.lit("rejected")).alias("status"),
@@ -97,7 +102,7 @@ def relay_routed(messages: DataFrame, model: scoring.LinearModel, in_partitions:
     carries the JSON array of its first two numbers. The outgoing offset interleaves
     the input partitions (``in_offset * in_partitions + in_partition``), so it is
     unique in any destination partition without a shuffle."""
-    scored = score_features(parse_measurements(messages), model)
+    scored = score_features(parse_measurements(messages), model, LINE_FIELDS)
     valid = scored.where(F.col("reason").isNull())
     topic, partition = routing.route_columns(F.col("label"), F.concat_ws(":", F.col("partition"), F.col("offset")))
     x, y = F.get(F.col("features"), 0), F.get(F.col("features"), 1)
@@ -123,7 +128,7 @@ def attrition_scored(messages: DataFrame, model: scoring.LinearModel, keep: tupl
     finite = scoring.all_finite([F.get(F.col("features"), i) for i in range(len(model.feature_names))])
     decoded = decoded.withColumn(
         "reason", F.when(F.col("reason").isNull() & ~finite, F.lit("not_finite")).otherwise(F.col("reason")))
-    scored = score_features(decoded, model)
+    scored = score_features(decoded, model, validation.RECORD_FIELDS)
     ok = F.col("reason").isNull()
     return scored.select(
         F.when(ok, F.lit("scored")).otherwise(F.lit("rejected")).alias("status"),
