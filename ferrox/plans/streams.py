@@ -25,11 +25,18 @@ RELAY_IN_TOPIC = "virginicasetosa"
 RELAY_OUT_TOPIC = "versicolor"
 RECORDS_TOPIC = "attrition_records"
 
+STAMPED_SCHEMA = "batch_ts timestamp, value binary"
+
 
 def _model(spark: SparkSession, tables_dir: str, name: str) -> scoring.LinearModel:
     return scoring.load_linear_model(tables.load(spark, tables_dir, "model_coefficients"), name)
 
 
+def _deliveries(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Each message of ``topic`` once, however often it was delivered, as a stream."""
+    return transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[topic], splits=True))
+
+
 def _numbered_batches(df: DataFrame) -> DataFrame:
     """Replace batch timestamps by batch numbers 0, 1, ... in time order (the set of
     batches is as small as the number of micro-batches)."""
@@ -48,9 +55,9 @@ def stream_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
     batch replace its output."""
     out_dir = out_dir or run_dir(spark, "stream_word_count")
     source = messages_table(spark, tables_dir).stream(topics=[LINES_TOPIC])
-    paths = sink_paths(out_dir, "batch_counts")
-    run_until_caught_up(transforms.batch_word_counts(source), paths, interval=interval)
-    counts = read_output(spark, paths, "batch_ts timestamp, word string, n bigint")
+    paths = sink_paths(out_dir, "batch_payloads")
+    run_until_caught_up(transforms.stamped_payloads(source), paths, interval=interval)
+    counts = transforms.batch_word_counts(read_output(spark, paths, STAMPED_SCHEMA))
     return _numbered_batches(counts).select("batch_id", "word", "n")
 
 
@@ -58,14 +65,14 @@ def word_count_running_stream(spark: SparkSession, tables_dir: str, out_dir: str
                               interval: str | None = None) -> DataFrame:
     """Running word totals over the lines topic, each delivery counted once.
 
-    Every micro-batch appends its increments; the totals after any batch are the sums
-    of increments up to it, and they survive restarts with the checkpoint."""
+    Every micro-batch appends its payloads; the totals after any batch count those up to
+    it, and they survive restarts with the checkpoint."""
     out_dir = out_dir or run_dir(spark, "word_count_running_stream")
-    source = transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[LINES_TOPIC]))
-    paths = sink_paths(out_dir, "increments")
-    run_until_caught_up(transforms.batch_word_counts(source), paths, interval=interval)
-    increments = read_output(spark, paths, "batch_ts timestamp, word string, n bigint")
-    return increments.groupBy("word").agg(F.sum("n").alias("n"))
+    source = _deliveries(spark, tables_dir, LINES_TOPIC)
+    paths = sink_paths(out_dir, "payloads")
+    run_until_caught_up(transforms.stamped_payloads(source), paths, interval=interval)
+    words = transforms.word_tokens(read_output(spark, paths, STAMPED_SCHEMA))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 # Relays ---------------------------------------------------------------------------------
@@ -78,7 +85,7 @@ def flower_score_relay(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``status=relayed`` holds the published messages and ``status=rejected`` the rejects."""
     out_dir = out_dir or run_dir(spark, "flower_score_relay")
     model = _model(spark, tables_dir, "flower_species")
-    source = transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[RELAY_IN_TOPIC]))
+    source = _deliveries(spark, tables_dir, RELAY_IN_TOPIC)
     paths = sink_paths(out_dir, "relay")
     run_until_caught_up(transforms.relay_scored(source, model, RELAY_OUT_TOPIC), paths,
                         interval=interval, partition_by=["status"])
@@ -93,7 +100,7 @@ def relay_route_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     first two numbers, to the topic and partition of its predicted class."""
     out_dir = out_dir or run_dir(spark, "relay_route_stream")
     model = _model(spark, tables_dir, "flower_species")
-    source = transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[RELAY_IN_TOPIC]))
+    source = _deliveries(spark, tables_dir, RELAY_IN_TOPIC)
     paths = sink_paths(out_dir, "routed")
     run_until_caught_up(transforms.relay_routed(source, model), paths, interval=interval,
                         partition_by=["topic", "partition"])
@@ -109,7 +116,7 @@ def relay_output_delivery(spark: SparkSession, tables_dir: str, topic: str = LIN
     One query writes (partition, offset, line) to a Parquet sink; a second query
     streams that sink into a plain text sink, so both resume without repeats."""
     out_dir = out_dir or run_dir(spark, "relay_output_delivery")
-    source = transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[topic]))
+    source = _deliveries(spark, tables_dir, topic)
     lines = source.where(F.col("value").isNotNull()).select(
         "partition", "offset", payloads.strip_one_newline(payloads.utf8_text(F.col("value"))).alias("line"))
     paths = sink_paths(out_dir, "delivered")
@@ -130,7 +137,7 @@ def attrition_stream_scoring(spark: SparkSession, tables_dir: str, out_dir: str
     records go to ``status=rejected`` with their partition, offset and reason."""
     out_dir = out_dir or run_dir(spark, "attrition_stream_scoring")
     model = _model(spark, tables_dir, "employee_attrition")
-    source = transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[RECORDS_TOPIC]))
+    source = _deliveries(spark, tables_dir, RECORDS_TOPIC)
     paths = sink_paths(out_dir, "scored")
     run_until_caught_up(transforms.attrition_scored(source, model), paths, interval=interval,
                         partition_by=["status"])
@@ -141,25 +148,24 @@ def attrition_stream_scoring(spark: SparkSession, tables_dir: str, out_dir: str
 def company_happiness_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              interval: str | None = None) -> DataFrame:
     """Per company running vote counts, mean happiness and latest receipt time as votes
-    arrive. Each micro-batch appends its increments; a vote_id already seen, in this or
-    an earlier batch, is ignored."""
+    arrive. Each micro-batch appends its valid votes; a vote_id already seen, in this or
+    an earlier batch, is ignored. Copies go within each part of a file first, so a vote
+    sent very often does not reach one task that often."""
     out_dir = out_dir or run_dir(spark, "company_happiness_stream")
     votes_path = tables.table_path(tables_dir, "happiness_votes")
     schema = spark.read.parquet(votes_path).schema
     folder, name = votes_path.rsplit("/", 1)
     source = spark.readStream.schema(schema).option("pathGlobFilter", name).parquet(folder)
-    valid = source.dropDuplicates(["vote_id"]).where(
-        F.col("happiness").between(engagement.HAPPINESS_MIN, engagement.HAPPINESS_MAX))
-    increments = transforms.per_batch_counts(
-        valid, [F.col("company_code")],
-        [F.count(F.lit(1)).alias("votes"), F.sum(F.col("happiness").cast("double")).alias("happiness_sum"),
-         F.max("received_at").alias("last_received_at")])
-    paths = sink_paths(out_dir, "increments")
-    run_until_caught_up(increments, paths, interval=interval)
-    inc = read_output(spark, paths, "batch_ts timestamp, company_code string, votes bigint, "
-                                    "happiness_sum double, last_received_at timestamp")
-    totals = inc.groupBy("company_code").agg(F.sum("votes").alias("votes"), F.sum("happiness_sum").alias("_h"),
-                                             F.max("last_received_at").alias("last_received_at"))
+    valid = source.where(F.col("happiness").between(engagement.HAPPINESS_MIN, engagement.HAPPINESS_MAX)).select(
+        "vote_id", "company_code", "happiness", "received_at",
+        F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("split"))
+    once = valid.dropDuplicates(["split", "vote_id"]).drop("split").dropDuplicates(["vote_id"])
+    paths = sink_paths(out_dir, "votes")
+    run_until_caught_up(once.drop("vote_id"), paths, interval=interval)
+    votes = read_output(spark, paths, "company_code string, happiness int, received_at timestamp")
+    totals = votes.groupBy("company_code").agg(
+        F.count(F.lit(1)).alias("votes"), F.sum(F.col("happiness").cast("double")).alias("_h"),
+        F.max("received_at").alias("last_received_at"))
     return totals.select("company_code", "votes", (F.col("_h") / F.col("votes")).alias("mean_happiness"),
                          "last_received_at")
 

@@ -9,11 +9,16 @@ that ship the Kafka connector.
 Reading a topic table as a batch or as a stream filters on ``topic`` and ``partition``,
 which Spark turns into partition pruning, so assigning one partition reads only its
 folder. ``offset`` is unique and increasing within a topic partition, but not dense.
+
+Messages that a stream writes lie in a folder of their own beside the table's: a stream's
+log decides which files of its folder count, so batch files there would not be read.
+Reads combine both. One stream at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +71,7 @@ class TopicTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
+        self.streamed_path = f"{self.path}-streamed"  # where a stream writes its messages
 
     @classmethod
     def dump(cls, spark: SparkSession, file_path: str) -> "TopicTable":
@@ -75,15 +81,18 @@ class TopicTable:
 
     def read(self, topics=None, partitions=None, start_offset=None, end_offset=None) -> DataFrame:
         """A batch read of the selected messages, repeated deliveries kept."""
-        reader = self.spark.read
-        if self.layout == "partitioned":
-            reader = reader.schema(ENVELOPE_SCHEMA).option("basePath", self.path)
-        df = envelope(reader.parquet(self.path))
+        if self.layout == "file":
+            df = envelope(self.spark.read.parquet(self.path))
+        else:
+            folders = [p for p in (self.path, self.streamed_path) if self._exists(p)] or [self.path]
+            df = reduce(DataFrame.unionAll, [
+                envelope(self.spark.read.schema(ENVELOPE_SCHEMA).option("basePath", p).parquet(p)) for p in folders])
         return select_messages(df, topics, partitions, start_offset, end_offset)
 
     def stream(self, topics=None, partitions=None, start_offset=None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-        """The selected messages as a streaming DataFrame.
+               max_files_per_trigger: int | None = None, splits: bool = False) -> DataFrame:
+        """The selected messages as a streaming DataFrame; with ``splits``, a column
+        ``split`` names the part of a file that each message was read from.
 
         Each micro-batch takes the files that arrived since the previous one (at most
         ``max_files_per_trigger``); the query's checkpoint records which were read.
@@ -93,37 +102,52 @@ class TopicTable:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
         if self.layout == "file":
             folder, name = posixpath.split(self.path)
-            df = reader.option("pathGlobFilter", name).parquet(folder)
+            sources = [reader.option("pathGlobFilter", name).parquet(folder)]
         else:
-            df = reader.option("basePath", self.path).parquet(self.path)
-        return select_messages(envelope(df), topics, partitions, start_offset)
+            # Both folders are watched from the start, so either may get its first file later.
+            for p in (self.path, self.streamed_path):
+                self._fs_path(p)[0].mkdirs(self._fs_path(p)[1])
+            sources = [reader.option("basePath", p).parquet(p) for p in (self.path, self.streamed_path)]
+        split = F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("split")
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA] + [split] * splits
+        df = reduce(DataFrame.unionAll, [source.select(*columns) for source in sources])
+        return select_messages(df, topics, partitions, start_offset)
 
     # Writing -----------------------------------------------------------------
 
-    def next_offset(self) -> int:
-        """One more than the largest offset already stored (0 for an empty table)."""
+    def next_offset(self, topics=None) -> int:
+        """One more than the largest offset stored in ``topics`` (all when None; 0 if there
+        is none)."""
         if not self.exists():
             return 0
-        top = self.read().agg(F.max("offset")).first()[0]
+        top = self.read(topics).agg(F.max("offset")).first()[0]
         return 0 if top is None else int(top) + 1
 
+    def _fs_path(self, path: str):
+        """The Hadoop file system holding ``path`` and the path object."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return fs.exists(p)
+
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        return self._exists(self.path) or self._exists(self.streamed_path)
 
-    def append(self, messages: DataFrame, order_by: str | list[str] | None = None) -> DataFrame:
+    def append(self, messages: DataFrame, order_by: str | list[str] | None = None, topics=None) -> DataFrame:
         """Append rows that already carry ``topic`` and ``partition``; returns what was
         written (with the new offsets).
 
-        New offsets are unique and increase within every topic partition; with
-        ``order_by`` they follow those columns' order there (ties in any order). Offsets
-        come from a range partitioning on (topic, partition, order): ranges are ordered
-        and ids increase with the range, so a hot topic partition is split over many
-        tasks instead of landing in one.
+        New offsets are unique and increase within every topic partition. Without
+        ``order_by`` rows are numbered where they are, with no shuffle. With it, offsets
+        follow those columns' order (ties in any order) and come from a range partitioning
+        on (topic, partition, order, row): ranges are ordered and ids increase with the
+        range, so neither a hot topic partition nor many copies of one row land in a
+        single task. ``topics`` names the topics of ``messages`` where they are known;
+        only those are then searched for the last offset.
         """
-        base = self.next_offset()
+        base = self.next_offset(topics)
         order_cols = [order_by] if isinstance(order_by, str) else list(order_by or [])
         staged = messages
         renamed = []
@@ -134,16 +158,14 @@ class TopicTable:
                 renamed.append(f"_order_{c}")
             else:
                 renamed.append(c)
-        if not renamed:
-            # No order asked for: a per-row id still lets a hot topic partition span ranges.
+        if renamed:
             staged = staged.withColumn("_order_row", F.monotonically_increasing_id())
-            renamed.append("_order_row")
-        order = [F.col("topic"), F.col("partition")] + [F.col(c) for c in renamed]
-        n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        laid_out = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        written = envelope(laid_out.withColumn("offset", F.lit(base) + F.monotonically_increasing_id()))
+            order = [F.col(c) for c in ("topic", "partition", *renamed, "_order_row")]
+            n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            staged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        written = envelope(staged.withColumn("offset", F.lit(base) + F.monotonically_increasing_id()))
         written.write.mode("append").partitionBy("topic", "partition").parquet(self.path)
-        return self.read(start_offset=base)
+        return self.read(topics, start_offset=base)
 
 
 def publish(table: TopicTable, rows: DataFrame, topic: str, value_col: str = "value",
@@ -163,7 +185,7 @@ def publish(table: TopicTable, rows: DataFrame, topic: str, value_col: str = "va
         F.lit(topic).alias("topic"), partition.cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
         key.alias("key"), value.alias("value"))
-    return table.append(messages)
+    return table.append(messages, topics=topic)
 
 
 def publish_partitioned(table: TopicTable, messages: DataFrame, order_by: str | None = "offset") -> DataFrame:

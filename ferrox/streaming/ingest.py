@@ -71,5 +71,5 @@ def ingest_lines(spark: SparkSession, landing_dir: str, topic_table: TopicTable,
     """Append one message per landed line to ``topic`` in ``topic_table`` until the
     files present have been taken; rerun it (same ``checkpoint``) as more land."""
     messages = lines_as_messages(landing_lines(spark, landing_dir, max_files_per_trigger), topic)
-    run_until_caught_up(messages, SinkPaths(output=topic_table.path, checkpoint=checkpoint),
+    run_until_caught_up(messages, SinkPaths(output=topic_table.streamed_path, checkpoint=checkpoint),
                         interval=interval, partition_by=["topic", "partition"])

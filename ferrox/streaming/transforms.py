@@ -21,7 +21,13 @@ def drop_redeliveries(messages: DataFrame) -> DataFrame:
     On a stream the operator remembers the keys it has seen in its state store, so a
     copy arriving in a later micro-batch is dropped too; the keys are small, and on a
     cluster the RocksDB state store keeps them on local disk rather than in memory.
+
+    Where a column ``split`` tells which part of a file a message came from, copies are
+    first removed within each part. A message delivered very often then reaches the task
+    that holds its key once a part, not once a delivery.
     """
+    if "split" in messages.columns:
+        messages = messages.dropDuplicates(["split", *DELIVERY_KEY]).drop("split")
     return messages.dropDuplicates(DELIVERY_KEY)
 
 
@@ -36,28 +42,26 @@ def batch_stamp() -> Column:
     return F.current_timestamp()
 
 
-def per_batch_counts(df: DataFrame, key_cols: list[Column], aggs: list[Column]) -> DataFrame:
-    """Aggregate within each micro-batch: group by the batch timestamp and the keys.
-
-    A zero-delay watermark on the batch timestamp lets each batch's groups be emitted
-    (append mode) as soon as the next batch starts, so state never outlives a batch
-    and counts start from zero in every batch. On a batch DataFrame it is one group.
-    """
-    stamped = df.withColumn("batch_ts", batch_stamp())
-    if df.isStreaming:
-        stamped = stamped.withWatermark("batch_ts", "0 seconds")
-    return stamped.groupBy("batch_ts", *key_cols).agg(*aggs)
-
-
 def word_tokens(messages: DataFrame) -> DataFrame:
     """One row per space-separated token of each non-null payload."""
     present = messages.where(F.col("value").isNotNull())
     return present.select(F.explode(tokens.space_tokens(lorem_text(F.col("value")))).alias("word"))
 
 
-def batch_word_counts(messages: DataFrame) -> DataFrame:
-    """Per micro-batch and word: occurrences (``batch_ts, word, n``)."""
-    return per_batch_counts(word_tokens(messages), [F.col("word")], [F.count(F.lit(1)).alias("n")])
+def stamped_payloads(messages: DataFrame) -> DataFrame:
+    """Non-null payloads with the timestamp of the micro-batch that took them.
+
+    A sink of these rows is counted when it is read. Counting in the stream would need a
+    watermark on the batch timestamp, and that drops whole batches when a restart finds
+    the clock behind the last run's.
+    """
+    return messages.where(F.col("value").isNotNull()).select(batch_stamp().alias("batch_ts"), "value")
+
+
+def batch_word_counts(stamped: DataFrame) -> DataFrame:
+    """Per micro-batch and word of stamped payloads: occurrences (``batch_ts, word, n``)."""
+    words = stamped.select("batch_ts", F.explode(tokens.space_tokens(lorem_text(F.col("value")))).alias("word"))
+    return words.groupBy("batch_ts", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 # The numbers of a measurement line, in the order in which they are written.

@@ -35,8 +35,8 @@ def test_counts_start_from_zero_in_every_batch(spark):
     messages(spark, [("lines", 0, 1, '"a\\n"')]).write.mode("append").partitionBy("topic", "partition").parquet(table.path)
     source = table.stream(topics=["lines"], max_files_per_trigger=1)
     paths = sink_paths(base, "counts")
-    run_until_caught_up(transforms.batch_word_counts(source), paths)
-    got = read_output(spark, paths, "batch_ts timestamp, word string, n bigint").orderBy("batch_ts").collect()
+    run_until_caught_up(transforms.stamped_payloads(source), paths)
+    got = transforms.batch_word_counts(read_output(spark, paths, streams.STAMPED_SCHEMA)).orderBy("batch_ts").collect()
     assert [(r.word, r.n) for r in got] == [("a", 2), ("a", 1)]
 
 
@@ -131,3 +131,46 @@ def test_drain_rerun_writes_nothing_new(spark, small_tables):
     again = topics.topic_drain(spark, small_tables, out_dir=out).count()
     total = spark.read.parquet(f"{small_tables}/topic_messages.parquet").count()
     assert first == again == total
+
+
+def test_batch_and_stream_writers_share_a_topic_table(spark):
+    from ferrox.plans.topics import consume
+    from ferrox.sources.topics import publish
+    from ferrox.streaming.ingest import ingest_lines
+
+    for order in (("ingest", "publish"), ("publish", "ingest")):
+        base = fresh(spark, "shared")
+        os.makedirs(f"{base}/landing")
+        with open(f"{base}/landing/one.txt", "w") as f:
+            f.write("a\nb\n")
+        table = TopicTable(spark, f"{base}/topic")
+        for writer in order:
+            if writer == "ingest":
+                ingest_lines(spark, f"{base}/landing", table, "t", f"{base}/ck")
+            else:
+                assert publish(table, spark.range(10).selectExpr("string(id) AS value"), "t").count() == 10
+        expected = sorted(["a", "b", *map(str, range(10))])
+        for read in (table.read(topics=["t"]), consume(table, ["t"], "g", f"{base}/groups", f"{base}/out")):
+            assert sorted(bytes(r.value).decode() for r in read.collect()) == expected
+        assert table.read().select("partition", "offset").distinct().count() == 12
+
+
+def test_copies_in_later_batches_and_within_one_are_dropped(spark):
+    base = fresh(spark, "copies")
+    table = TopicTable(spark, f"{base}/topic")
+    for offsets in ([1] * 500 + [2], [1, 2, 3]):
+        messages(spark, [("t", 0, o, f"m{o}") for o in offsets]).repartition(4).write.mode("append").partitionBy(
+            "topic", "partition").parquet(table.path)
+        paths = sink_paths(base, "once")
+        run_until_caught_up(transforms.drop_redeliveries(table.stream(["t"], splits=True)), paths)
+    assert sorted(r.offset for r in read_output(spark, paths, ENVELOPE_SCHEMA).collect()) == [1, 2, 3]
+
+
+def test_copies_of_one_offset_are_written_by_several_tasks(spark):
+    base = fresh(spark, "spread")
+    copies = spark.range(0, 20_000, 1, 8).selectExpr(
+        "'t' AS topic", "0 AS partition", "7L AS offset", "timestamp'2026-01-01' AS timestamp",
+        "CAST(NULL AS BINARY) AS key", "CAST('x' AS BINARY) AS value")
+    ordered = TopicTable(spark, f"{base}/ordered")
+    assert ordered.append(copies, order_by="offset").select("offset").distinct().count() == 20_000
+    assert len([f for f in os.listdir(f"{ordered.path}/topic=t/partition=0") if f.endswith(".parquet")]) > 1
