@@ -102,7 +102,8 @@ def relay_route_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     model = _model(spark, tables_dir, "flower_species")
     source = _deliveries(spark, tables_dir, RELAY_IN_TOPIC)
     paths = sink_paths(out_dir, "routed")
-    run_until_caught_up(transforms.relay_routed(source, model), paths, interval=interval,
+    last = messages_table(spark, tables_dir).read([RELAY_IN_TOPIC]).agg(F.max("partition")).first()[0] or 0
+    run_until_caught_up(transforms.relay_routed(source, model, last + 1), paths, interval=interval,
                         partition_by=["topic", "partition"])
     routed = spark.read.parquet(paths.output)
     return routed.select("in_partition", "in_offset", "predicted", "topic",

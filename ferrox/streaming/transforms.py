@@ -101,11 +101,12 @@ def relay_scored(messages: DataFrame, model: scoring.LinearModel, out_topic: str
         F.when(ok, F.encode(F.concat(F.col("payload"), F.lit(" "), F.col("label")), "UTF-8")).alias("value"))
 
 
-def relay_routed(messages: DataFrame, model: scoring.LinearModel, in_partitions: int = 2) -> DataFrame:
+def relay_routed(messages: DataFrame, model: scoring.LinearModel, in_partitions: int) -> DataFrame:
     """Parse, score and route relay input lines by predicted class; each routed message
     carries the JSON array of its first two numbers. The outgoing offset interleaves
     the input partitions (``in_offset * in_partitions + in_partition``), so it is
-    unique in any destination partition without a shuffle."""
+    unique in any destination partition without a shuffle; ``in_partitions`` is the input
+    topic's number of partitions."""
     scored = score_features(parse_measurements(messages), model, LINE_FIELDS)
     valid = scored.where(F.col("reason").isNull())
     topic, partition = routing.route_columns(F.col("label"), F.concat_ws(":", F.col("partition"), F.col("offset")))
