@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +35,23 @@ MARKS = ".,;:!?\"'()"
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 def bare_words(text: str) -> list[str]:
     return [w.strip(MARKS) for w in text.lower().split()]
 
 
+@lru_cache(maxsize=CACHE)
+def trigram_row(trigram: str) -> int:
+    return xxhash.xxh32_intdigest(trigram) % TRIGRAMS
+
+
 @lru_cache(maxsize=CACHE)
 def trigrams(word: str) -> list[int]:
     """Rows of the word's character trigrams; its ends count as characters."""
     word = f"<{word}>"
-    return [xxhash.xxh32_intdigest(word[i:i + 3]) % TRIGRAMS for i in range(max(1, len(word) - 2))]
+    return [trigram_row(word[i:i + 3]) for i in range(max(1, len(word) - 2))]
 
 
 def window_starts(n: int) -> range:
@@ -67,9 +73,14 @@ class ToxicityModel:
             self.p |= {f"x{way}": 3 * normal(size, 3 * HIDDEN), f"h{way}": 3 * normal(HIDDEN, 3 * HIDDEN),
                        f"c{way}": normal(3 * HIDDEN)}
 
-    def inputs(self, word: str) -> np.ndarray:
-        at = self.words.get(word, 0)
-        return np.concatenate([self.evidence[at:at + 1], self.p["word"][at], self.p["char"][trigrams(word)].mean(0)])
+    def inputs(self, words: list[str]) -> np.ndarray:
+        """One row for each word: its evidence, its embedding and that of its trigrams."""
+        at = np.array([self.words.get(w, 0) for w in words])
+        grams = [trigrams(w) for w in words]
+        sizes = np.array([len(g) for g in grams])
+        chars = self.p["char"][np.fromiter(chain.from_iterable(grams), np.int64, sizes.sum())]
+        means = np.add.reduceat(chars, np.cumsum(sizes) - sizes) / sizes[:, None].astype(np.float32)
+        return np.concatenate([self.evidence[at][:, None], self.p["word"][at], means], 1)
 
     def read(self, x: np.ndarray, way: str, keep: list | None = None) -> np.ndarray:
         """States (time, row, HIDDEN) after each word; ``x`` (time, row, 3 HIDDEN) are the
@@ -196,14 +207,14 @@ class ToxicityScorer:
         self.bias = np.concatenate([model.p["cf"], model.p["cb"]])
         self.slots: dict[str, int] = {}
         self.rows = np.zeros((1 << 16, 6 * HIDDEN), np.float32)
+        self.rows[0] = self.bias  # row 0 stands where a window has no word
 
     def _learn(self, words: list[str]) -> None:
-        first = len(self.slots)
+        first = len(self.slots) + 1
         self.slots.update(zip(words, range(first, first + len(words))))
-        while len(self.slots) > len(self.rows):
+        while len(self.slots) >= len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        x = np.stack([self.model.inputs(w) for w in words])
-        self.rows[first:len(self.slots)] = x @ self.weights + self.bias
+        self.rows[first:first + len(words)] = self.model.inputs(words) @ self.weights + self.bias
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The highest window score of each text."""
@@ -224,7 +235,7 @@ class ToxicityScorer:
         for part in np.array_split(np.arange(len(text)), len(text) // 2048 + 1):
             at = first[part] + np.arange(WINDOW)[:, None]
             present = at < offsets[text[part] + 1]
-            x = np.where(present[:, :, None], self.rows[rows[np.where(present, at, 0)]], self.bias)
+            x = self.rows[np.where(present, rows[np.where(present, at, 0)], 0)]
             states = np.concatenate([self.model.read(x[:, :, :3 * HIDDEN], "f"),
                                      self.model.read(x[:, :, 3 * HIDDEN:], "b")], 2)
             np.maximum.at(scores, text[part], self.model.pool(states, present)[0])
