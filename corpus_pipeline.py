@@ -35,8 +35,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return docs.join(near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies. Rows with the same doc_id and text are one
+    document; rows without a doc_id stay as they are."""
+    found = near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.bool_or("kept").alias("kept"))
+    folder = run_dir(spark, "near-dedup")
+    found.where("n > 1 or not kept").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    once = docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -250,7 +250,7 @@ class LineIndex:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` without their repeated lines, with n_lines before and n_dropped. All
-        columns and rows stay; a null text stays null and counts as one empty line."""
+        other columns and all rows stay; a null text stays null and counts as one empty line."""
         least = self.least_chars
         lost = self.repeated_lines().select(F.col("doc_id").alias("_of_doc"), F.col("keys").alias("_keys"))
 
@@ -270,7 +270,7 @@ class LineIndex:
         # Only the texts that change go to Python.
         changed = joined.withColumn("_new", without(F.when(F.col("_keys").isNotNull(), F.col("text")), "_keys"))
         return changed.select(*(F.coalesce("_new.text", "text").alias("text") if c == "text" else F.col(c)
-                                for c in docs.columns),
+                                for c in docs.columns if c not in ("n_lines", "n_dropped")),
                               F.coalesce(n_lines, F.lit(1)).cast("long").alias("n_lines"),
                               F.col("_new.n_dropped").alias("n_dropped"))
 
