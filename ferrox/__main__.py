@@ -1,11 +1,13 @@
-"""Command line: list the jobs or run one and write its result as Parquet.
+"""Command line: list the jobs, run one and write its result as Parquet, or relay a topic.
 
     python -m ferrox list
     python -m ferrox run flowers.class_route_counts /data/tables /data/out/route_counts
     python -m ferrox run votes.happiness_daily_company /data/tables /data/out/daily --cluster
+    python -m ferrox relay /data/measured /data/labelled /data/tables --interval "2 seconds"
 
 A job is ``<module>.<function>`` in :mod:`ferrox.plans`; it receives the session and
-the tables folder. The output folder must not exist yet.
+the tables folder. The output folder must not exist yet. A relay with an interval runs
+until it is stopped.
 """
 
 from __future__ import annotations
@@ -34,6 +36,22 @@ def jobs() -> dict[str, object]:
     return found
 
 
+def run_relay(args: argparse.Namespace) -> int:
+    from ferrox import tables
+    from ferrox.operators.scoring import load_linear_model
+    from ferrox.plans.streams import relay_topic
+    from ferrox.session import build_session
+    from ferrox.sources.topics import TopicTable
+
+    spark = build_session(app_name=f"ferrox relay {args.in_topic}")
+    model = load_linear_model(tables.load(spark, args.tables_dir, "model_coefficients"), args.model)
+    queries = relay_topic(TopicTable(spark, args.source), TopicTable(spark, args.target), model, args.in_topic,
+                          args.out_topic, args.interval)
+    for query in queries:
+        query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ferrox")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,7 +61,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding one <table>.parquet per table")
     run.add_argument("output", help="new folder for the result (Parquet)")
     run.add_argument("--cluster", action="store_true", help="use the at-scale session settings")
+    relay = sub.add_parser("relay", help="score the lines of one topic table into another")
+    relay.add_argument("source", help="topic table to read")
+    relay.add_argument("target", help="topic table to publish to")
+    relay.add_argument("tables_dir", help="folder holding model_coefficients.parquet")
+    relay.add_argument("--model", default="flower_species")
+    relay.add_argument("--in-topic", default="virginicasetosa")
+    relay.add_argument("--out-topic", default="versicolor")
+    relay.add_argument("--interval", help="keep running, with a micro-batch this often")
     args = parser.parse_args(argv)
+    if args.command == "relay":
+        return run_relay(args)
 
     registry = jobs()
     if args.command == "list":

@@ -10,7 +10,7 @@ inside whole-stage code generation, with no join, shuffle or Python worker.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -171,14 +171,21 @@ def model_table_rows(spark, model: LinearModel, first_coef_id: int = 1) -> DataF
 
 def append_model(spark, table_path: str, model: LinearModel) -> DataFrame:
     """Append a model's rows to the model table at ``table_path`` (created when absent),
-    with coef_id values after the largest stored one; returns the model's stored rows."""
+    with coef_id values after the largest stored one; returns the model's stored rows.
+
+    Stored models never change: where the name is taken, the model is stored as
+    ``<name>-2``, ``<name>-3`` and so on."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path)
     exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
     first = 1
     if exists:
-        top = spark.read.parquet(table_path).agg(F.max("coef_id")).first()[0]
+        version = F.when(F.col("model_name") == model.name, 1).when(
+            F.col("model_name").rlike(rf"^\Q{model.name}\E-[0-9]+$"),
+            F.regexp_extract("model_name", r"-([0-9]+)$", 1).cast("int"))
+        top, last = spark.read.parquet(table_path).agg(F.max("coef_id"), F.max(version)).first()
         first = 1 if top is None else int(top) + 1
+        model = replace(model, name=f"{model.name}-{last + 1}") if last else model
     model_table_rows(spark, model, first).write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path).where(F.col("model_name") == F.lit(model.name))
 

@@ -177,6 +177,7 @@ def topic_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFram
 
 def json_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attrition record payloads decoded into the declared typed columns."""
+    records.take_last_of_repeated_keys(spark)
     messages = topic_messages(spark, tables_dir, RECORDS_TOPIC)
     fields, ok = decode_record(F.col("value"))
     return messages.select("partition", "offset", *fields, ok.alias("ok"))
@@ -185,6 +186,7 @@ def json_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attrition_record_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct record message as an object, an array form or a reject with its
     reason; rejects are written to ``<out_dir>/quarantine``."""
+    records.take_last_of_repeated_keys(spark)
     messages = one_copy(topic_messages(spark, tables_dir, RECORDS_TOPIC), ["partition", "offset"], ["value"])
     form, reason, _ = validation.record_form(F.col("value"))
     checked = messages.select("partition", "offset", form.alias("form"), reason.alias("reason"), "value")
@@ -203,6 +205,7 @@ def attrition_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month of the record messages: how many distinct records scored, the share
     labelled leaves, the mean margin and approximate 10th, 50th and 90th percentiles of
     the margin, to see when the stored model drifts from the population it scores."""
+    records.take_last_of_repeated_keys(spark)
     from ferrox.operators.engagement import month_of
     from ferrox.streaming import transforms
 

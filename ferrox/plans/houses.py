@@ -124,8 +124,8 @@ def house_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
         F.count("value").alias("distinct"),
         F.count_distinct(F.lower(F.trim("value"))).alias("_normalized"))
-    # Rows minus distinct rows, from one grouping of whole rows (one shuffle, one job).
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows of one listing are copies of each other, so the key alone tells repeated rows.
+    copies = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
     repeated = copies.agg(F.sum(F.col("_n") - 1)).first()[0] or 0
     type_of = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
     return per_column.select(

@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ferrox import tables
-from ferrox.functions import payloads
+from ferrox.functions import payloads, records
 from ferrox.operators import engagement, scoring
 from ferrox.plans.topics import messages_table
 from ferrox.session import run_dir
+from ferrox.sources.topics import TopicTable, envelope
 from ferrox.streaming import transforms
-from ferrox.streaming.runner import BATCH_INTERVAL, read_output, run_until_caught_up, sink_paths
+from ferrox.streaming.runner import (BATCH_INTERVAL, SinkPaths, read_output, run_until_caught_up, sink_paths,
+                                     write_stream)
 
 LINES_TOPIC = "lorem_ipsum"
 RELAY_IN_TOPIC = "virginicasetosa"
@@ -94,6 +97,27 @@ def flower_score_relay(spark: SparkSession, tables_dir: str, out_dir: str | None
                           "payload", "label", F.col("value").cast("string").alias("value"))
 
 
+def relay_topic(source: TopicTable, target: TopicTable, model: scoring.LinearModel, in_topic: str = RELAY_IN_TOPIC,
+                out_topic: str = RELAY_OUT_TOPIC, interval: str | None = None) -> list[StreamingQuery]:
+    """Start relaying ``in_topic`` of one topic table to ``out_topic`` of another.
+
+    Scored lines become messages that readers of ``target`` see as any others; lines that
+    cannot be scored go, with their reason, to the Parquet folder ``<target>-rejected``.
+    With an ``interval`` the two queries run until they are stopped, else until they have
+    taken what there is. A later start continues after the last message relayed.
+    """
+    def scored() -> DataFrame:
+        return transforms.relay_scored(transforms.drop_redeliveries(source.stream([in_topic], splits=True)), model,
+                                       out_topic)
+
+    relayed = envelope(scored().where(F.col("status") == "relayed"))
+    rejected = scored().where(F.col("status") == "rejected").select("in_partition", "in_offset", "payload", "reason")
+    positions = f"{target.path}-positions/{in_topic}-{out_topic}"
+    return [write_stream(relayed, SinkPaths(target.streamed_path, f"{positions}/relayed"), interval=interval,
+                         partition_by=["topic", "partition"]),
+            write_stream(rejected, SinkPaths(f"{target.path}-rejected", f"{positions}/rejected"), interval=interval)]
+
+
 def relay_route_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        interval: str | None = None) -> DataFrame:
     """Score flower lines as they arrive and publish each, as the JSON array of its
@@ -136,6 +160,7 @@ def attrition_stream_scoring(spark: SparkSession, tables_dir: str, out_dir: str
                              interval: str | None = BATCH_INTERVAL) -> DataFrame:
     """Decode and score attrition records as they arrive; undecodable or incomplete
     records go to ``status=rejected`` with their partition, offset and reason."""
+    records.take_last_of_repeated_keys(spark)
     out_dir = out_dir or run_dir(spark, "attrition_stream_scoring")
     model = _model(spark, tables_dir, "employee_attrition")
     source = _deliveries(spark, tables_dir, RECORDS_TOPIC)

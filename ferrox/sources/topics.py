@@ -233,3 +233,13 @@ def kafka_writer_options(bootstrap_servers: str) -> dict:
     """Options for writing envelope rows with ``format("kafka")``: the sink takes the
     ``topic``, ``partition``, ``key`` and ``value`` columns of each row."""
     return {"kafka.bootstrap.servers": bootstrap_servers}
+
+
+def write_kafka(messages: DataFrame, bootstrap_servers: str, checkpoint: str | None = None):
+    """Publish envelope rows to the topic and partition they name (needs Spark's Kafka
+    connector). A stream needs a ``checkpoint`` folder; its running query is returned."""
+    rows = messages.select("topic", "partition", "key", "value")
+    options = kafka_writer_options(bootstrap_servers)
+    if messages.isStreaming:
+        return rows.writeStream.format("kafka").options(**options, checkpointLocation=checkpoint).start()
+    return rows.write.format("kafka").options(**options).save()

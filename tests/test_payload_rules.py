@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ferrox.functions import payloads
+from ferrox.functions import payloads, records
+from ferrox.operators import scoring
 from ferrox.operators.scoring import LinearModel, load_linear_model
 from ferrox.plans import attrition, votes
+from ferrox.session import run_dir
 from ferrox.sources.files import text_scan_lines
 from ferrox.streaming import transforms
 
@@ -68,3 +70,19 @@ def test_lines_survive_a_change_of_splits(spark, tmp_path):
         assert lines.where(F.concat(F.lit("line "), F.col("line_no") - 1) == F.col("line")).count() == 50_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_repeated_keys_take_the_last_value(spark):
+    records.take_last_of_repeated_keys(spark)
+    text = spark.createDataFrame([('{"a": 1, "a": 2}',)], "text string")
+    assert text.select(records.field_as(records.parse_json(F.col("text")), "$.a", "bigint")).first()[0] == 2
+
+
+def test_training_again_keeps_both_models(spark):
+    table = run_dir(spark, "models")
+    for weight in (1.0, 2.0, 3.0):
+        model = scoring.LinearModel("m", ("a", "b"), ("x",), ((0.0,), (weight,)), (0.0, 0.0))
+        stored = scoring.append_model(spark, table, model)
+    assert {r.model_name for r in stored.collect()} == {"m-3"}
+    models = spark.read.parquet(table)
+    assert [scoring.load_linear_model(models, n).weights[1][0] for n in ("m", "m-2", "m-3")] == [1.0, 2.0, 3.0]

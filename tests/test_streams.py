@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from ferrox.operators.scoring import LinearModel
 from ferrox.plans import relay, streams, text
 from ferrox.session import shared_dir
 from ferrox.sources.topics import ENVELOPE_SCHEMA, TopicTable
@@ -174,3 +175,21 @@ def test_copies_of_one_offset_are_written_by_several_tasks(spark):
     ordered = TopicTable(spark, f"{base}/ordered")
     assert ordered.append(copies, order_by="offset").select("offset").distinct().count() == 20_000
     assert len([f for f in os.listdir(f"{ordered.path}/topic=t/partition=0") if f.endswith(".parquet")]) > 1
+
+
+def test_relay_between_named_topics(spark):
+    model = LinearModel("made up", ("short", "long"), ("petal_length", "sepal_length"),
+                        ((0.0, 0.0), (1.0, 0.0)), (2.5, 0.0))
+    base = fresh(spark, "relay")
+    source, target = TopicTable(spark, f"{base}/in"), TopicTable(spark, f"{base}/out")
+
+    def arrive(rows):
+        messages(spark, rows).write.mode("append").partitionBy("topic", "partition").parquet(source.path)
+        for query in streams.relay_topic(source, target, model, "measured", "labelled"):
+            query.awaitTermination()
+
+    arrive([("measured", 0, 0, "5.1,3.5,1.4,0.2"), ("measured", 1, 0, "5.1,3.5"), ("other", 0, 0, "1,1,1,1")])
+    arrive([("measured", 0, 1, "1.0,3.0,4.7,1.4"), ("measured", 0, 0, "5.1,3.5,1.4,0.2")])
+    relayed = target.read(topics="labelled").orderBy("offset").collect()
+    assert [bytes(r.value).decode() for r in relayed] == ["5.1,3.5,1.4,0.2 short", "1.0,3.0,4.7,1.4 long"]
+    assert [r.payload for r in spark.read.parquet(f"{target.path}-rejected").collect()] == ["5.1,3.5"]
