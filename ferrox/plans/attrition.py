@@ -205,14 +205,14 @@ def attrition_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month of the record messages: how many distinct records scored, the share
     labelled leaves, the mean margin and approximate 10th, 50th and 90th percentiles of
     the margin, to see when the stored model drifts from the population it scores."""
-    records.take_last_of_repeated_keys(spark)
     from ferrox.operators.engagement import month_of
     from ferrox.streaming import transforms
 
+    records.take_last_of_repeated_keys(spark)
     model = attrition_model(spark, tables_dir)
-    records = one_copy(topic_messages(spark, tables_dir, RECORDS_TOPIC), ["partition", "offset"],
-                       ["topic", "timestamp", "key", "value"])
-    stamped = transforms.attrition_scored(records.withColumn("month", month_of(F.col("timestamp"))), model,
+    messages = one_copy(topic_messages(spark, tables_dir, RECORDS_TOPIC), ["partition", "offset"],
+                        ["topic", "timestamp", "key", "value"])
+    stamped = transforms.attrition_scored(messages.withColumn("month", month_of(F.col("timestamp"))), model,
                                           keep=("month",)).where(F.col("status") == "scored")
     q = F.percentile_approx("margin", [0.1, 0.5, 0.9], MARGIN_QUANTILE_ACCURACY)
     return (stamped.groupBy("month").agg(
