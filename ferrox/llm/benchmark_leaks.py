@@ -2,8 +2,10 @@
 
 Items are cut into passages of a few words. A randomised SVD of their TF-IDF matrix, whose
 products Spark computes part by part, gives each word a place in a latent space. Windows
-of all documents are placed there too; those near a passage are candidates, which the
-longest common subsequence of words, and the item's answer, confirm.
+of all documents are placed there too; those that hold enough of a passage are
+candidates, which the longest common subsequence of words, and the item's answer,
+confirm. Only the passage's own words count, by the share of documents that hold them, so
+neither the words around a copy nor the size of the corpus hides it.
 
 A benchmark is small beside a corpus, so each task holds all its items; documents are
 only read, never shuffled.
@@ -30,6 +32,7 @@ from ferrox.tables import load
 STEP = 8  # words; windows begin every STEP words
 WINDOW = 3  # steps
 DIMENSIONS = 512
+PRODUCT_CELLS = 1 << 24  # words times passages whose product is kept
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,9 +65,9 @@ class PassageIndex:
     """Passages of benchmark items in the latent space."""
 
     words: np.ndarray  # sorted hashes of the items' words
-    places: np.ndarray  # a row for each word
-    weights: np.ndarray  # squared rarity of each word, and at last of all other words
-    passages: np.ndarray  # a row for each passage, scaled so that its own words score 1
+    places: np.ndarray  # a row for each word, and at last zeros for all other words
+    passages: np.ndarray | None  # a row for each passage, scaled so that its own words
+    # score 1; None if ``places`` are already multiplied by it
     item_of: np.ndarray  # the item of each passage
     items: list[tuple[int, np.ndarray, np.ndarray]]  # item_id, words, words of the answer
 
@@ -135,61 +138,64 @@ def build_index(items: DataFrame, docs: DataFrame) -> PassageIndex | None:
     words = np.unique(np.concatenate([w for _, w, _ in held]))
     frequency = _document_frequency(docs, words)
     n_docs = docs.count()
-    rarity = np.log((2 + n_docs) / (1 + frequency))
+    rarity = np.log(1.1 / (frequency / max(1, n_docs) + 1e-4))  # the same for any number of documents
 
     rows, item_of = [], []
     for i, (_, item, _) in enumerate(held):
         for start in range(0, max(1, len(item) - STEP * (WINDOW - 1)), STEP):
-            at, n = np.unique(np.searchsorted(words, item[start:start + STEP * WINDOW]), return_counts=True)
-            rows.append((at.tolist(), (n * rarity[at]).tolist()))
+            at = np.unique(np.searchsorted(words, item[start:start + STEP * WINDOW]))
+            rows.append((at.tolist(), rarity[at].tolist()))
             item_of.append(i)
     spark = items.sparkSession
     passages = spark.createDataFrame(rows, "words array<long>, weights array<double>").coalesce(4)
     basis = np.random.default_rng(3).standard_normal((len(words), min(DIMENSIONS, len(words))))
     for _ in range(2):  # power iterations turn the random basis towards the main directions
         basis = np.linalg.qr(_gram_product(passages, len(words), np.linalg.qr(basis)[0]))[0]
-    weights_of = np.append(rarity, np.log(2 + n_docs)) ** 2
     latent = np.stack([np.array(weights) @ basis[at] for at, weights in rows])
-    full = np.array([np.linalg.norm(weights) for _, weights in rows])
-    latent *= (full / np.maximum((latent ** 2).sum(1), 1e-12))[:, None]
-    return PassageIndex(words, (basis * rarity[:, None]).astype(np.float32), weights_of, latent.astype(np.float32),
-                        np.array(item_of), held)
+    latent = (latent / np.maximum((latent ** 2).sum(1), 1e-12)[:, None]).astype(np.float32)
+    places = np.vstack([basis * rarity[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
+    if len(places) * len(latent) <= PRODUCT_CELLS:
+        places, latent = places @ latent.T, None
+    return PassageIndex(words, places, latent, np.array(item_of), held)
 
 
 def near_passages(index: PassageIndex, hashes: np.ndarray, codes: np.ndarray, offsets: np.ndarray,
                   least: float) -> np.ndarray:
-    """Different (text, first word, item) where the cosine of a window and a passage of the
-    item is at least ``least`` of what the passage's own words have."""
-    n_steps = -(-np.diff(offsets) // STEP)
+    """Different (text, first word, item) where a window holds at least the share ``least``
+    of the weight of one of the item's passages."""
+    # Empty steps after each text keep its last windows apart from the next text.
+    n_steps = -(-np.diff(offsets) // STEP) + WINDOW - 1
+    before = np.cumsum(n_steps) - n_steps
     texts = np.repeat(np.arange(len(n_steps)), n_steps)
-    first = offsets[texts] + STEP * (np.arange(len(texts)) - np.repeat(np.cumsum(n_steps) - n_steps, n_steps))
-    last = np.minimum(first + STEP * WINDOW, offsets[texts + 1])
-    rows = index.rows(hashes)[codes]
-    known = rows < len(index.words)
-    upto = np.cumsum([np.append(0, index.weights[rows]), np.append(0, index.weights[rows] * known)], axis=1)
-    whole, shared = upto[:, last] - upto[:, first]
-    # A window's cosine is at most the root of the weight that the items' words have in it.
-    near = np.flatnonzero(shared >= least ** 2 * whole)
+    first = offsets[texts] + STEP * (np.arange(len(texts)) - before[texts])
+    rows = np.full(STEP * (len(texts) + WINDOW - 1), len(index.words))
+    rows[np.arange(len(codes)) + np.repeat(STEP * before - offsets[:-1], np.diff(offsets))] = index.rows(hashes)[codes]
+    rows = rows.reshape(-1, STEP)
     found = [np.zeros((0, 3), np.int64)]
-    for part in np.array_split(near, len(near) // 1024 + 1):
-        at = first[part][:, None] + np.arange(STEP * WINDOW)
-        inside = at < last[part][:, None]
-        at = np.where(inside, at, 0)
-        places = index.places[np.where(known[at] & inside, rows[at], 0)] * (known[at] & inside)[:, :, None]
-        windows = places.sum(1) / np.sqrt(whole[part])[:, None]
-        window, passage = np.nonzero(windows @ index.passages.T >= least)
-        window = part[window]
+    for start in range(0, len(texts), 1024):
+        part = rows[start:start + 1024 + WINDOW - 1]
+        steps = index.places[part[:, 0]]
+        for i in range(1, STEP):
+            steps += index.places[part[:, i]]
+        n = len(part) - WINDOW + 1
+        windows = sum(steps[i:i + n] for i in range(WINDOW))
+        scores = windows if index.passages is None else windows @ index.passages.T
+        window, passage = np.nonzero(scores >= least)
+        window += start
         found.append(np.stack([texts[window], first[window], index.item_of[passage]], axis=1))
-    return np.unique(np.concatenate(found), axis=0)
+    found = np.unique(np.concatenate(found), axis=0)
+    return found[found[:, 1] < offsets[found[:, 0] + 1]]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, least_cosine: float = 0.45, least_overlap: float = 0.7,
+def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.3, least_overlap: float = 0.7,
                least_with_answer: float = 0.5) -> DataFrame:
     """Where ``docs`` (doc_id, text) contain ``items`` (item_id, text, optional answer).
 
     Returns doc_id, item_id, overlap and first_word for the best place of each item in each
-    document. ``overlap`` is the share of the item's words that follow in the same order;
-    it must be ``least_overlap``, or ``least_with_answer`` if the item's answer is there too.
+    document. A place is looked at if it holds ``least_share`` of a passage, its words
+    weighted by rarity. ``overlap`` is the share of the item's words that follow in the same
+    order; it must be ``least_overlap``, or ``least_with_answer`` if the item's answer is
+    there too.
     Null and empty texts contain nothing and are in nothing; repeated rows are found once
     each; without items or documents there are no rows.
     """
@@ -205,7 +211,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_cosine: float = 0.45, le
             at, best = 0, {}
             for part in slices(batch.column("text").fill_null(""), 1 << 20):
                 hashes, codes, offsets = word_hashes(part)
-                for text, first, item in near_passages(index, hashes, codes, offsets, least_cosine).tolist():
+                for text, first, item in near_passages(index, hashes, codes, offsets, least_share).tolist():
                     item_id, words, answer = index.items[item]
                     start = max(offsets[text], first - len(words))
                     region = hashes[codes[start:min(offsets[text + 1], first + STEP * WINDOW + len(words))]].tolist()
