@@ -1,6 +1,7 @@
-"""Secrets in texts, told apart by how many owners publish the same value.
+"""Secrets in texts, told apart by how many owners and repositories publish the same value.
 
-A value that many owners hold is a copied example; one that few hold looks live. All
+A value that many owners or many repositories hold is a copied example; one that few hold
+looks live. All
 steps are DataFrame expressions over the matches, which are few beside the text.
 """
 
@@ -16,7 +17,7 @@ PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    # A bare value of letters and digits; kept only if few owners have it.
+    # A bare value of letters and digits; kept only if it is not copied.
     "value": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,19}[0-9])[A-Za-z0-9+/_=-]{20,}", 0, 20),
 }
 BASE = ("assign", "access", "hex")
@@ -57,28 +58,31 @@ def find_candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
         "nth", "gap", "length", "long_enough")
 
 
-def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int = 2) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int = 2,
+                 max_repositories: int = 5) -> DataFrame:
     """Secrets in each row of ``docs`` (doc_id, text, and the two named columns).
 
     Returns doc_id, the number of spans of each fixed kind, ``base_sha256`` of those
-    spans, all ``spans`` as ``kind:start:end``, and how many of them hold values that at
-    most ``max_owners`` owners publish (n_live) or more do (n_copied). Spans of kind
-    ``value`` are added where no other span overlaps and the value has few owners.
+    spans, all ``spans`` as ``kind:start:end``, and how many of them hold copied values
+    (n_copied) or others (n_live). A value is copied if more than ``max_owners`` owners or
+    more than ``max_repositories`` repositories publish it; an owner may use its own secret
+    in a few repositories. Spans of kind ``value`` are added where no other span overlaps
+    and the value is not copied.
     A null owner or repository counts as one of its own; a null or empty text has no
     spans; repeated rows get the same result; an empty table gives no rows.
     """
     found = find_candidates(docs, owner, repository)
-    # Distinct owners of a value are few rows, whatever the number of its copies.
+    # Each step counts before it shuffles, so a value with many copies is no large group.
     holders = found.select("value_hash", F.coalesce("owner", F.lit("")).alias("owner"),
-                           F.coalesce("repository", F.lit("")).alias("repository"))
-    spread = holders.groupBy("value_hash", "owner").agg(F.approx_count_distinct("repository").alias("n")).groupBy(
-        "value_hash").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
-    span = F.struct("start", "kind_no", "end", "n_owners", "n_repositories")
+                           F.coalesce("repository", F.lit("")).alias("repository")).distinct()
+    spread = holders.groupBy("value_hash", "owner").agg(F.count("*").alias("n")).groupBy("value_hash").agg(
+        ((F.count("*") > max_owners) | (F.sum("n") > max_repositories)).alias("copied"))
+    span = F.struct("start", "kind_no", "end", "copied")
     by_doc = found.join(spread, "value_hash").groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(span)).alias("all"))
     base = F.filter("all", lambda s: s["kind_no"] < len(BASE))
     by_doc = by_doc.withColumn("base", base)
-    added = F.filter("all", lambda s: (s["kind_no"] >= len(BASE)) & (s["n_owners"] <= max_owners) & ~F.exists(
+    added = F.filter("all", lambda s: (s["kind_no"] >= len(BASE)) & ~s["copied"] & ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     by_doc = by_doc.withColumn("spans", F.array_sort(F.concat("base", added)))
     names = F.array(*map(F.lit, KINDS))
@@ -90,8 +94,8 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int =
         F.col("doc_id").alias("of_doc"), "text_key",
         *(of_kind(kind).alias(f"n_{kind}") for kind in KINDS),
         joined("base").alias("base_spans"), joined("spans").alias("spans"),
-        count(lambda s: s["n_owners"] <= max_owners).alias("n_live"),
-        count(lambda s: s["n_owners"] > max_owners).alias("n_copied"))
+        count(lambda s: ~s["copied"]).alias("n_live"),
+        count(lambda s: s["copied"]).alias("n_copied"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("row_key"))
     zero = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
     return rows.join(results, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("row_key") == F.col("text_key")),
