@@ -41,48 +41,60 @@ def _repeat_words(df: DataFrame) -> DataFrame:
         "_hashes", "_bits", "_windows", "_repeated")
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
+def text_measures(docs: DataFrame, *others: str) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_words, word_chars (code points in words),
     n_symbols, n_dup_lines (lines with a word that equal an earlier line) and
     n_repeat_words (words in 3-word windows that occur at least twice). A null text has
-    no words."""
+    no words. The columns ``others`` stay."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    df = docs.select("doc_id", text.alias("text"))
+    df = docs.select("doc_id", text.alias("text"), *others)
     df = df.withColumn("words", F.filter(F.split("text", WHITE_SPACE), lambda w: w != ""))
     df = df.withColumn("_lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
     df = df.select(
-        "doc_id", "words", F.size("words").cast("long").alias("n_words"),
+        "doc_id", *others, "words", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
     return _repeat_words(df).drop("words")
 
 
+def _line_key(line: Column) -> Column:
+    return F.lower(F.btrim(line, F.lit(SPACES)))
+
+
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
-    """(host, line, doc_id, chars): a row for each different line of each document."""
+    """(host, line, doc_id): a row for each different line of each document, but blank ones."""
     def hashed(line: Column) -> Column:
-        key = F.lower(F.btrim(line, F.lit(SPACES)))
-        return F.struct(F.xxhash64(key).alias("line"), F.length(key).alias("chars"))
+        key = _line_key(line)
+        return F.struct(F.xxhash64(key).alias("line"), (key == "").alias("blank"))
 
     lines = F.array_distinct(F.transform(F.split("text", "\n"), hashed))
     return docs.where("doc_id is not null and text is not null").select(
         F.col(host).alias("host"), "doc_id", F.explode(lines).alias("x")).select(
-        "host", "doc_id", "x.line", "x.chars").where("chars > 0")
+        "host", "doc_id", "x.line", "x.blank").where("not blank").drop("blank")
 
 
-def repeated_line_share(docs: DataFrame, host: str, max_docs: int) -> DataFrame:
-    """(doc_id, removed_share): the share of a document's different lines, in characters,
-    that more than ``max_docs`` documents of its host hold. The host's first document
-    with such a line keeps it. Documents without such lines have no row."""
+def without_host_lines(docs: DataFrame, host: str, max_docs: int) -> DataFrame:
+    """``docs`` with clean_text, the text without lines that more than ``max_docs`` documents
+    of its host hold, and removed_share, the share of its different lines, in characters,
+    that this removes. The host's first document with such a line keeps it."""
     lines = _hashed_lines(docs, host)
     common = (lines.select("host", "line", "doc_id").distinct().groupBy("host", "line")
               .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
               .where(F.col("n_docs") > max_docs).select(F.col("host").alias("of_host"), F.col("line").alias("of_line"),
                                                         "first_doc"))
     held = lines.join(common, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")))
-    removed = held.where("doc_id != first_doc").groupBy("doc_id").agg(F.sum("chars").alias("removed"))
-    total = lines.groupBy("doc_id").agg(F.sum("chars").alias("chars"))
-    return removed.join(total, "doc_id").select("doc_id", (F.col("removed") / F.col("chars")).alias("removed_share"))
+    lost = held.where("doc_id != first_doc").groupBy(
+        F.col("doc_id").alias("_of_doc"), F.col("host").alias("_of_host")).agg(F.collect_set("line").alias("_lost"))
+    stays = lambda line: ~F.array_contains("_lost", F.xxhash64(_line_key(line)))
+    clean = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
+    chars = lambda text: F.length(F.array_join(F.array_distinct(F.transform(F.split(text, "\n"), _line_key)), ""))
+    changed = F.col("_lost").isNotNull()
+    joined = docs.join(lost, (F.col("doc_id") == F.col("_of_doc")) & F.col(host).eqNullSafe(F.col("_of_host")), "left")
+    cleaned = joined.withColumn("clean_text", F.when(changed, clean).otherwise(F.col("text")))
+    share = (chars("text") - chars("clean_text")) / chars("text")
+    return cleaned.withColumn("removed_share", F.coalesce(F.when(changed, share), F.lit(0.0))).drop(
+        "_of_doc", "_of_host", "_lost")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_docs: int = 50, max_removed: float = 0.7,
@@ -92,17 +104,16 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_docs: int = 50,
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeat_percent`` percent repeated words. Others are kept unless over
     ``max_removed`` of their text is lines that more than ``max_docs`` documents of their
-    host share. Null hosts are one host; a row with a null doc_id shares no lines;
-    repeated rows count once and get the same verdict; an empty table gives no rows.
+    host share; ``clean_text`` is the text without these lines. Null hosts are one host; a
+    row with a null doc_id shares no lines; repeated rows count once and get the same
+    verdict; an empty table gives no rows.
     """
-    measures = text_measures(docs)
-    shares = repeated_line_share(docs, host, max_docs)
+    measures = text_measures(without_host_lines(docs, host, max_docs), "clean_text", "removed_share")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    removed = F.coalesce("removed_share", F.lit(0.0))
-    return measures.join(shares, "doc_id", "left").select(
+    return measures.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (removed <= max_removed)).alias("kept"),
-        removed.alias("removed_share"))
+        failed.alias("base_failed"), (~failed & (F.col("removed_share") <= max_removed)).alias("kept"),
+        "removed_share", "clean_text")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
