@@ -118,15 +118,16 @@ class LineIndex:
 
     Each change writes a new generation of counts and filters, so a failed change leaves
     the last one as it was. Documents are known by doc_id; rows with a null doc_id are
-    not indexed, a repeated row counts once, and a document is added only once.
+    not indexed, a repeated row counts once, and a document is added only once, or again
+    after it was deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, least_chars: int = 40, min_docs: int = 5,
                  shards: int = 64):
         self.spark, self.folder = spark, folder
         self.least_chars, self.min_docs, self.shards = least_chars, min_docs, shards
-        self.references: list[str] = []  # folders of (shard, key, doc_id)
-        self.deleted: list[str] = []  # folders of doc_id
+        self.references: list[str] = []  # folders of (shard, key, doc_id, added), the generation
+        self.deleted: list[str] = []  # folders of (shard, key, doc_id, deleted), the generation
         self.generation = 0
         send_package(spark)
 
@@ -154,21 +155,27 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> None:
         """Add documents (doc_id, text)."""
         self.generation += 1
-        self.references.append(self._write(self._lines(docs), "references"))
+        self.references.append(self._write(
+            self._lines(docs).withColumn("added", F.lit(self.generation)), "references"))
         self._change(self.spark.read.parquet(self.references[-1]), 1)
 
     def delete(self, doc_ids: DataFrame) -> None:
         """Forget documents (doc_id) that were added before."""
         gone = self._held().join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
         self.generation += 1
-        gone = self._write(gone.select("shard", "key", "doc_id"), "gone")
+        gone = gone.select("shard", "key", "doc_id", F.lit(self.generation).alias("deleted"))
+        gone = self._write(gone, "gone")
         self.deleted.append(gone)
         self._change(self.spark.read.parquet(gone), -1)
 
     def _held(self) -> DataFrame:
+        """References of all documents, but those added before their document was deleted."""
         held = self.spark.read.parquet(*self.references)
         if self.deleted:
-            held = held.join(self.spark.read.parquet(*self.deleted).select("doc_id").distinct(), "doc_id", "left_anti")
+            gone = self.spark.read.parquet(*self.deleted).groupBy(F.col("doc_id").alias("gone")).agg(
+                F.max("deleted").alias("deleted"))
+            hidden = (F.col("doc_id") == F.col("gone")) & (F.col("added") < F.col("deleted"))
+            held = held.join(gone, hidden, "left_anti")
         return held
 
     def _change(self, references: DataFrame, sign: int) -> None:
