@@ -50,22 +50,22 @@ class Bm25Index:
         norm = K1 * (1 - B + B * lengths[self.docs] / max(1.0, lengths.mean()))
         self.scores = np.repeat(self.idf, df) * counts * (K1 + 1) / (counts + norm)
 
-    def neighbours(self, ids: np.ndarray, unused: np.ndarray, most: int) -> np.ndarray:
+    def neighbours(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
         """Unused documents, best first, by the rarest ``query_terms`` terms of ``ids``."""
         at = np.searchsorted(self.terms, np.unique(ids))
         at = at[np.argsort(-self.idf[at], kind="stable")[:self.query_terms]]
         postings = np.concatenate([np.arange(self.starts[t], self.ends[t]) for t in at] or [np.zeros(0, np.int64)])
         scores = np.bincount(self.docs[postings], self.scores[postings], self.n) * unused
-        best = np.argsort(-scores, kind="stable")[:most]
+        best = np.argsort(-scores, kind="stable")
         return best[scores[best] > 0]
 
 
 class Packer:
     """Fills windows shard after shard; a window left open goes on in the next shard."""
 
-    def __init__(self, window: int, first_sequence: int, query_terms: int = 24, most: int = 64):
+    def __init__(self, window: int, first_sequence: int, query_terms: int = 24):
         self.window, self.sequence, self.used = window, first_sequence, 0
-        self.query_terms, self.most = query_terms, most
+        self.query_terms = query_terms
 
     def _place(self, doc: int, ids: np.ndarray, pieces: list) -> bool:
         """Append a document; true if it reached into a new window."""
@@ -89,7 +89,7 @@ class Packer:
             while seed is not None:
                 unused[seed] = False
                 self._place(seed, ids[ends[seed] - lengths[seed]:ends[seed]], pieces)
-                near = index.neighbours(ids[ends[seed] - lengths[seed]:ends[seed]], unused, self.most)
+                near = index.neighbours(ids[ends[seed] - lengths[seed]:ends[seed]], unused)
                 seed = None
                 for doc in near:
                     unused[doc] = False
@@ -97,7 +97,7 @@ class Packer:
                         seed = doc  # it opened the window, so its neighbours come next
                         break
                 if seed is not None:
-                    near = index.neighbours(ids[ends[seed] - lengths[seed]:ends[seed]], unused, 1)
+                    near = index.neighbours(ids[ends[seed] - lengths[seed]:ends[seed]], unused)
                     seed = int(near[0]) if len(near) else None
         return pieces
 
