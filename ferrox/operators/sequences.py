@@ -36,3 +36,29 @@ def with_previous(df: DataFrame, keys: list[str], order: str, value: str, out: s
     fixed = local.join(carry, [*keys, "_block"], "left")
     return fixed.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))).drop(
         "_block", "_first", "_carry")
+
+
+def with_positions(df: DataFrame, keys: list[str], order: list[str], folder: str, position: str = "position",
+                   size: str = "size") -> DataFrame:
+    """Add ``position``, each row's gapless number from 0 within ``keys`` by ``order``
+    (nulls first, ties in any order), and ``size``, the number of rows with these keys.
+
+    Rows are range-partitioned on keys and order, so a key with many rows spans many
+    tasks; positions come from the row counts of the parts before. The sorted rows are
+    written to ``folder``, which fixes the order of ties.
+    """
+    columns = [F.col(c) for c in (*keys, *order)]
+    df.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn(
+        "_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_row", 33))
+    # One row for each key and part: a small table.
+    runs = rows.groupBy(*keys, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    of_key = Window.partitionBy(*keys)
+    before = of_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*(F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)), F.col("_part").alias("_run"),
+                       (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+                       F.sum("_n").over(of_key).alias(size))
+    same = F.col("_part") == F.col("_run")
+    for i, k in enumerate(keys):
+        same &= rows[k].eqNullSafe(F.col(f"_key{i}"))
+    return rows.join(runs, same).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(position), size)
