@@ -19,6 +19,7 @@ from ferrox.tables import load
 DIGEST = 32  # bytes
 LEVEL = "tree string, i long, size long, digest binary, others binary"
 WRITE_EVERY = 8  # joined levels of proofs after which lineage is cut
+SMALL = 100_000  # nodes of a level that one task joins with no shuffle
 
 
 def digest(text: Column) -> Column:
@@ -37,6 +38,11 @@ def row_digest(columns: list[Column]) -> Column:
                              for t in texts)))
 
 
+def _gathered(level: DataFrame, n_nodes: int) -> DataFrame:
+    """A level as its joins read it: in one task if it is small, else as it is."""
+    return level.coalesce(1).hint("merge") if n_nodes <= SMALL else level
+
+
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     """``nodes`` (tree, i, size, digest) with ``others``: the digests of the other nodes of
     its run, from left to right, as one binary value."""
@@ -64,15 +70,16 @@ def build_trees(leaves: DataFrame, folder: str, fanout: int = 2) -> list[DataFra
     """All levels of the trees over ``leaves`` (tree, i, size, digest), each written below
     ``folder``: its nodes with ``others``, the digests of their siblings. ``i`` numbers a
     tree's nodes from 0 and ``size`` counts them. The root is the node of a level of size 1."""
+    spark = leaves.sparkSession
+    largest, n_nodes, n_trees = leaves.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*"), F.count_if(F.col("i") == 0)).first()
     levels, nodes = [], leaves
-    largest = leaves.agg(F.max("size")).first()[0] or 0
     while True:
-        _with_siblings(nodes, fanout).write.parquet(f"{folder}/{len(levels)}")
-        levels.append(leaves.sparkSession.read.schema(LEVEL).parquet(f"{folder}/{len(levels)}") if levels
-                      else leaves.sparkSession.read.parquet(f"{folder}/0"))
+        path = f"{folder}/{len(levels)}"
+        _with_siblings(_gathered(nodes, n_nodes), fanout).write.parquet(path)
+        levels.append(_gathered(spark.read.schema(LEVEL).parquet(path) if levels else spark.read.parquet(path), n_nodes))
         if largest <= 1:
             return levels
-        largest = -(-largest // fanout)
+        largest, n_nodes = -(-largest // fanout), n_nodes // fanout + n_trees
         nodes = levels[-1].where((F.col("size") > 1) & (F.col("i") % fanout == 0)).select(
             "tree", F.floor(F.col("i") / fanout).alias("i"), F.ceil(F.col("size") / fanout).alias("size"),
             digest(hexadecimal(F.concat("digest", "others"))).alias("digest"))
@@ -81,24 +88,21 @@ def build_trees(leaves: DataFrame, folder: str, fanout: int = 2) -> list[DataFra
 def with_proofs(levels: list[DataFrame], folder: str, fanout: int = 2) -> DataFrame:
     """The leaves of ``levels`` with ``proof``, the digests of the siblings on the way to the
     tree's root, and ``root``."""
-    above = None
-    for height in reversed(range(len(levels))):
-        nodes = levels[height]
-        root = F.when(F.col("size") == 1, F.col("digest"))
-        if above is None:
-            found = nodes.withColumn("proof", F.lit(b"")).withColumn("root", root)
-        else:
-            parents = above.select(F.col("tree").alias("_tree"), F.col("i").alias("_i"), F.col("proof").alias("_proof"),
-                                   F.col("root").alias("_root"))
-            found = nodes.join(parents, (F.col("tree") == F.col("_tree")) & (F.floor(F.col("i") / fanout) == F.col("_i"))
-                               & (F.col("size") > 1), "left").select(
-                *nodes.columns, F.concat("others", F.coalesce("_proof", F.lit(b""))).alias("proof"),
-                F.coalesce(root, "_root").alias("root"))
-        above = found
-        if height and height % WRITE_EVERY == 0:
-            above.write.parquet(f"{folder}/proofs-{height}")
-            above = nodes.sparkSession.read.parquet(f"{folder}/proofs-{height}")
-    return above.drop("others")
+    root = F.when(F.col("size") == 1, F.col("digest"))
+    found = levels[-1].withColumn("proof", F.lit(b"")).withColumn("root", root)
+    for height in reversed(range(len(levels) - 1)):
+        if (height + 1) % WRITE_EVERY == 0:
+            path = f"{folder}/proofs-{height}"
+            found.write.parquet(path)
+            found = found.sparkSession.read.parquet(path)
+            found = _gathered(found, found.count())
+        parents = found.select(F.col("tree").alias("_tree"), F.col("i").alias("_i"), F.col("proof").alias("_proof"),
+                               F.col("root").alias("_root"))
+        is_parent = (F.col("tree") == F.col("_tree")) & (F.floor(F.col("i") / fanout) == F.col("_i")) & (F.col("size") > 1)
+        found = levels[height].join(parents, is_parent, "left").select(
+            *levels[height].columns, F.concat("others", F.coalesce("_proof", F.lit(b""))).alias("proof"),
+            F.coalesce(root, "_root").alias("root"))
+    return found.drop("others")
 
 
 def folded(leaf: Column, proof: Column, i: Column, size: Column, height: int, fanout: int = 2) -> Column:
