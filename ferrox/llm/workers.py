@@ -1,14 +1,27 @@
-"""Sending this package to the Python workers of a session's executors."""
+"""Sending this package to the Python workers of a session's executors, and what they keep."""
 
 from __future__ import annotations
 
 import os
 import shutil
 import tempfile
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 _SENT: set[str] = set()
+_KEPT: dict[Hashable, object] = {}
+
+
+def kept(key: Hashable, make: Callable[[], T]) -> T:
+    """This Python worker's object for ``key``, made once and kept for the tasks that follow.
+    A worker keeps one such object, so a job for another key frees the memory of this one."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
 
 
 def send_package(spark: SparkSession) -> None:
