@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrox.llm.encoding import slices, tokenizer_file
+from ferrox.llm.encoding import runs, slices, tokenizer_file
 from ferrox.llm.workers import kept, send_package
 from ferrox.session import run_dir
 from ferrox.tables import load
@@ -237,8 +237,9 @@ def pair_counts(index: DataFrame) -> DataFrame:
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up what the pairs of each document bring; the rows of a block come together."""
-    block, documents, scores = None, [], np.zeros((2, BLOCK_DOCS), np.int64)
+    """Add up what the pairs of each document bring. The rows of a block come together: its
+    documents, then the counts of its pairs, then its bitmaps."""
+    block, documents, counts, scores = None, [], [], np.zeros((2, BLOCK_DOCS), np.int64)
 
     def finished() -> Iterator[pa.RecordBatch]:
         for rows in documents:
@@ -247,22 +248,27 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              RESULT_NAMES)
 
     for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-        for start, end in zip(cuts, cuts[1:]):
-            if start == end:
-                continue
-            if blocks[start] != block:
+        for rows in runs(batch, "block", "kind"):
+            if rows.column("block")[0].as_py() != block:
                 yield from finished()
-                block, documents = blocks[start], []
+                block, documents, counts = rows.column("block")[0].as_py(), [], []
                 scores[:] = 0
-            rows = batch.slice(start, end - start)
-            is_document = rows.column("docs").is_null()
-            documents.append(rows.filter(is_document))
-            pairs = rows.filter(pc.invert(is_document))
-            places, sizes = members(pairs.column("docs"))
-            for row, name in enumerate(["best", "total"]):
-                np.add.at(scores[row], places, np.repeat(pairs.column(name).to_numpy(), sizes))
+            kind = rows.column("kind")[0].as_py()
+            if kind == 0:
+                documents.append(rows)
+                continue
+            pairs = rows.column("a").to_numpy().astype(np.int64) << ID_BITS | rows.column("b").to_numpy()
+            if kind == 1:
+                counts.append(np.stack([pairs, rows.column("n_links").to_numpy(), rows.column("is_best").to_numpy(False)]))
+                continue
+            if counts:  # these are the first bitmaps of the block
+                table, counts = np.concatenate(counts, 1), []
+                known, n_links, is_best = table[:, np.argsort(table[0])]
+            at = np.searchsorted(known, pairs)
+            links = 1 << np.maximum(rows.column("plane").to_numpy().astype(np.int64) - 1, 0)
+            places, sizes = members(rows.column("docs"))
+            np.add.at(scores[0], places, np.repeat(links * is_best[at], sizes))
+            np.add.at(scores[1], places, np.repeat(links * n_links[at], sizes))
     yield from finished()
 
 
@@ -285,11 +291,10 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     pairs = spark.read.parquet(folder)
     highest = pairs.groupBy("b").agg(F.max("n_links").alias("highest"))
     scored = pairs.join(highest, "b").select("a", "b", "n_links", (F.col("n_links") == F.col("highest")).alias("is_best"))
-    links = index.where("plane is not null").join(scored.withColumnRenamed("n_links", "count"), ["a", "b"]).select(
-        "block", "docs", F.when(F.col("is_best"), F.expr(LINKS)).otherwise(0).alias("best"), (F.expr(LINKS) * F.col("count")).alias("total"))
-    rows = index.where("plane is null").select("block", *(f.split()[0] for f in DOCUMENT.split(", "))).unionByName(
-        links, allowMissingColumns=True)
-    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_score, RESULT)
+    # Counts go to the blocks that hold a pair, so that the bitmaps move only once.
+    wanted = index.where("plane = 0").select("block", "a", "b").join(scored, ["a", "b"])
+    rows = index.withColumn("kind", F.when(F.col("plane").isNull(), 0).otherwise(2)).unionByName(wanted.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    return rows.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(_score, RESULT)
 
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ferrox.llm.workers import kept
+
 PROBES = ("One two,  three's\n\tfour.", " é\r\n(five) six!! ", "a\x0bb\x0cc")
 WORD_AND_MARKS = r"(?s)^(?P<word>.*[\pL\pN])(?P<marks>[.,;:!?]+)$"
 SLICE_BYTES = 4 << 20
@@ -118,14 +120,20 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES):
         yield texts.slice(start, end - start)
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
+def runs(batch: pa.RecordBatch, *columns: str):
+    """Consecutive parts of ``batch`` whose rows are equal in integer ``columns``."""
+    changes = np.zeros(max(0, len(batch) - 1), bool)
+    for column in columns:
+        changes |= np.diff(batch.column(column).to_numpy()) != 0
+    cuts = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        if start < end:
+            yield batch.slice(start, end - start)
 
 
 def encoder(path: str) -> TextEncoder:
     """This worker's encoder for the tokenizer file; tasks that follow reuse its cache."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
+    return kept(("encoder", path), lambda: TextEncoder(path))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
