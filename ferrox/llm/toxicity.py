@@ -10,6 +10,7 @@ Training uses numpy on a bounded sample of labelled texts; scoring runs in Spark
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrox.llm.encoding import slices
-from ferrox.llm.workers import send_package
+from ferrox.llm.workers import kept, send_package
 from ferrox.tables import load
 
 WINDOW, STRIDE = 24, 12
@@ -242,16 +243,16 @@ class ToxicityScorer:
         return scores
 
 
-_SCORERS: dict[int, ToxicityScorer] = {}
-
-
-def learn_toxicity(docs: DataFrame, max_docs: int = 6000) -> ToxicityModel:
-    """Train on ``docs`` (doc_id, text, toxic 0 or 1): at most ``max_docs`` texts, half of
-    them toxic where there are enough, picked by a hash of doc_id."""
-    labelled = docs.where("text is not null and toxic is not null").select(
-        "toxic", "text", F.xxhash64("doc_id").alias("order"))
-    rows = [r for label in (0, 1) for r in labelled.where(F.col("toxic") == label).orderBy("order", "text").limit(
-        max_docs // 2).collect()]
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 6000) -> ToxicityModel:
+    """Train on texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) mark: on
+    those of at most ``max_docs`` labels, half of them toxic where there are enough, picked
+    by a hash of doc_id. Null texts are left out. Without labels every score is near a half."""
+    chosen = [labels.where((F.col("toxic") == label) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2) for label in (0, 1)]
+    # Labels are picked before texts are read; the picked ones are few, whatever the corpus.
+    rows = docs.select("doc_id", "text").where("text is not null").join(
+        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
     return train([r.text for r in rows], np.array([r.toxic for r in rows], np.float32))
 
 
@@ -259,18 +260,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher is more toxic) for each row's whole text. All
     columns and rows stay; null and empty texts are scored as one window without words."""
     send_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if id(sent.value) not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[id(sent.value)] = ToxicityScorer(sent.value)
+        scorer = kept(("toxicity", name), lambda: ToxicityScorer(sent.value))
         for batch in batches:
             at = 0
             for part in slices(batch.column("text").fill_null("")):
                 rest = batch.slice(at, len(part))
                 at += len(part)
-                scores = _SCORERS[id(sent.value)].score(part)
+                scores = scorer.score(part)
                 yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(scores)], [*rest.schema.names, "score"])
 
     held = docs.drop("score")
@@ -281,7 +280,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from four fifths of the labelled ones."""
     docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    learned = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs.select("doc_id", "text"), learn_toxicity(learned))
+    scored = score_toxicity(docs.select("doc_id", "text"), learn_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
