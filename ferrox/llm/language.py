@@ -7,18 +7,19 @@ n-grams that are known count instead. Text is judged by the sum over all its wor
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrox.llm.encoding import slices
-from ferrox.llm.workers import send_package
+from ferrox.llm.workers import kept, send_package
 from ferrox.tables import load
 
 UNKNOWN = "und"
@@ -114,19 +115,22 @@ class LanguageScorer:
                 np.where(found, shares.max(1), 0.0))
 
 
-def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 60_000) -> LanguageModel:
+def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_words: int = 15_000) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang) with a language: from about ``max_docs`` of
-    them, picked by a hash of doc_id, and from their ``max_words`` most frequent words."""
+    them, picked by a hash of doc_id, and from the ``max_words`` most frequent words of each
+    language. Repeated rows are picked together; without such rows no language is known."""
     labelled = docs.where("text is not null and lang is not null")
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = picked(labelled, labelled.count(), max_docs)
     word = F.regexp_replace(F.lower("word"), r"[^\p{L}]", "")
     counts = sample.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).select(
         "lang", word.alias("word")).where("word != ''").groupBy("word", "lang").agg(F.count("*").alias("n"))
-    return LanguageModel(counts.orderBy(F.desc("n"), "word", "lang").limit(max_words).toPandas())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))  # words of the sample only
+    return LanguageModel(counts.withColumn("rank", rank).where(F.col("rank") <= max_words).drop("rank").toPandas())
 
 
-_SCORERS: dict[int, LanguageScorer] = {}
+def picked(docs: DataFrame, count: int, max_docs: int) -> DataFrame:
+    """About ``max_docs`` of ``count`` rows, by a hash of doc_id; all rows if there are fewer."""
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count))) < max_docs)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -137,13 +141,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     comes first in the alphabet.
     """
     send_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if id(sent.value) not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[id(sent.value)] = LanguageScorer(sent.value)
-        scorer = _SCORERS[id(sent.value)]
+        scorer = kept(("languages", name), lambda: LanguageScorer(sent.value))
         for batch in batches:
             at = 0
             for part in slices(batch.column("text").fill_null("")):
