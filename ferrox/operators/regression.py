@@ -61,11 +61,39 @@ def elastic_net_regression(label: str, max_iter: int = 10, reg_param: float = 0.
 
 def fit_price_model(train: DataFrame, numeric: list[str], categorical: list[str], label: str,
                     **kwargs) -> PipelineModel:
-    """Fit :func:`price_pipeline` on training rows, cached while the stages fit."""
+    """Fit :func:`price_pipeline` on training rows. Categories are indexed once, and the rows
+    are cached with their indices while the other stages fit."""
     train = train.withColumn(label, F.col(label).cast("double"))
+    indexer, *rest = price_pipeline(numeric, categorical, label, **kwargs).getStages()
+    indexed = indexer.fit(train)
     # The imputer fails, naming the column, when a feature has no value in training.
-    cached = train.persist()
+    cached = indexed.transform(train).select(*numeric, *(c + "_index" for c in categorical), label).persist()
     try:
-        return price_pipeline(numeric, categorical, label, **kwargs).fit(cached)
+        return PipelineModel([indexed, *Pipeline(stages=rest).fit(cached).stages])
     finally:
         cached.unpersist()
+
+
+def candidate_errors(train: DataFrame, test: DataFrame, numeric: list[str], categorical: list[str], label: str,
+                     candidates: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """RMSE and R² on ``test`` of models fitted on ``train``, one for each (penalty, L1 share).
+    The steps before the regression are fitted once on ``train`` and shared."""
+    train, test = (df.withColumn(label, F.col(label).cast("double")) for df in (train, test))
+    indexer, *steps, _ = price_pipeline(numeric, categorical, label).getStages()
+    indexed = indexer.fit(train)
+    rows = indexed.transform(train).persist()
+    prepared = None
+    try:
+        steps = Pipeline(stages=steps).fit(rows)
+        prepared = steps.transform(rows).select("features", label).persist()
+        scored = steps.transform(indexed.transform(test)).select("features", label)
+        for i, (penalty, l1_share) in enumerate(candidates):
+            model = elastic_net_regression(label, reg_param=penalty, elastic_net=l1_share).fit(prepared)
+            scored = model.setPredictionCol(f"_p{i}").transform(scored)
+        y = F.col(label)
+        found = scored.agg(F.var_pop(y), *(F.avg((y - F.col(f"_p{i}")) ** 2) for i in range(len(candidates)))).first()
+        return [(error ** 0.5, 1 - error / found[0] if found[0] else None) for error in found[1:]]
+    finally:
+        rows.unpersist()
+        if prepared is not None:
+            prepared.unpersist()

@@ -45,11 +45,13 @@ def with_positions(df: DataFrame, keys: list[str], order: list[str], folder: str
 
     Rows are range-partitioned on keys and order, so a key with many rows spans many
     tasks; positions come from the row counts of the parts before. The sorted rows are
-    written to ``folder``, which fixes the order of ties.
+    written to ``folder``, which fixes the order of ties. Without keys and order, rows are
+    numbered where they are.
     """
     columns = [F.col(c) for c in (*keys, *order)]
-    df.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn(
-        "_row", F.monotonically_increasing_id()).write.parquet(folder)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *columns).sortWithinPartitions(*columns) if columns else df
+    ordered.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = df.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_row", 33))
     # One row for each key and part: a small table.
     runs = rows.groupBy(*keys, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))

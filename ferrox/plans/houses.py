@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ferrox import tables
 from ferrox.operators import features, regression
 from ferrox.operators.dedup import one_copy
+from ferrox.operators.nearest import nearest_by_value
 from ferrox.session import run_dir
 from ferrox.sources.files import csv_scan_typed
 
@@ -31,6 +32,8 @@ NOT_FEATURES = ("id", "sale_condition", "sale_price")
 NUMERIC_CATEGORIES = ("lot_frontage", "garage_yr_blt", "misc_val")
 SPLIT_WEIGHTS = (0.8, 0.2)
 SPLIT_SEED = 42
+FOLDS = 3
+CANDIDATES = [(penalty, share) for penalty in (0.3, 3000.0, 30000.0) for share in (0.0, 0.8)]  # tried in tuning
 
 
 def float_columns(df: DataFrame) -> list[str]:
@@ -205,6 +208,42 @@ def house_price_scoring(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/predictions")
 
 
+def house_comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each unsold listing the five sold houses of its neighborhood that are closest in
+    living area, to check a predicted price against real sales."""
+    number = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None))
+    df = one_copy(listings(spark, tables_dir), [KEY], ["neighborhood", "gr_liv_area", LABEL]).select(
+        F.lower(F.trim("neighborhood")).alias("group"), KEY, number("gr_liv_area").alias("value"), number(LABEL).alias(LABEL))
+    df = df.where("group is not null and value is not null")
+    sold = df.where(F.col(LABEL).isNotNull())
+    found = nearest_by_value(df.where(F.col(LABEL).isNull()).drop(LABEL), sold.drop(LABEL), run_dir(spark, "comparable-sales"))
+    prices = sold.select(F.col(KEY).alias("comparable_id"), LABEL)
+    return found.withColumnRenamed("target_id", "comparable_id").join(prices, "comparable_id").select(
+        KEY, "rank", "comparable_id", F.col("difference").alias("area_difference"), LABEL)
+
+
+def house_price_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose penalty and L1 share of the price model by three-fold cross-validation: one row
+    per candidate with its mean error, and for the best one its error on the test listings.
+
+    Every preparation step is fitted again without the fold that is measured, once for all
+    candidates; all predictions on a fold are then measured in one pass."""
+    df = listings(spark, tables_dir)
+    columns = numeric_features(df), categorical_features(df), LABEL
+    labelled = labelled_listings(df).withColumn("_part", split_part(F.col(KEY)))
+    train, test = (labelled.where(F.col("_part") == part).drop("_part") for part in ("train", "test"))
+    fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), KEY), F.lit(FOLDS))
+    errors = [regression.candidate_errors(train.where(fold != i), train.where(fold == i), *columns, CANDIDATES)
+              for i in range(FOLDS)]
+    means = [sum(rmse for rmse, _ in found) / FOLDS for found in zip(*errors)]
+    best = min(range(len(CANDIDATES)), key=lambda i: (means[i], CANDIDATES[i]))
+    (test_rmse, test_r2), = regression.candidate_errors(train, test, *columns, [CANDIDATES[best]])
+    rows = [(penalty, share, mean, i == best, *((test_rmse, test_r2) if i == best else (None, None)))
+            for i, ((penalty, share), mean) in enumerate(zip(CANDIDATES, means))]
+    return spark.createDataFrame(rows, "penalty double, l1_share double, cv_rmse double, best boolean, "
+                                       "test_rmse double, test_r2 double")
+
+
 # Applying and evaluating given coefficients ------------------------------------------------
 
 
@@ -316,3 +355,13 @@ def elastic_net_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PROJECT_COLUMNS_SQL = "SELECT id, sale_price FROM house_sales"
+
+HOUSE_COMPARABLE_SALES_SQL = """
+WITH h AS (SELECT DISTINCT id, lower(trim(neighborhood)) AS n, CAST(gr_liv_area AS DOUBLE) AS area,
+                  CAST(sale_price AS DOUBLE) AS price FROM house_sales),
+k AS (SELECT id, n, area, CASE WHEN CAST(price AS VARCHAR) <> 'nan' THEN price END AS price
+      FROM h WHERE n IS NOT NULL AND CAST(area AS VARCHAR) <> 'nan'),
+r AS (SELECT u.id, s.id AS comparable_id, abs(u.area - s.area) AS area_difference, s.price AS sale_price,
+             CAST(row_number() OVER (PARTITION BY u.id ORDER BY abs(u.area - s.area), s.id) AS INTEGER) AS rank
+      FROM k u JOIN k s ON u.n = s.n AND u.price IS NULL AND s.price IS NOT NULL)
+SELECT id, rank, comparable_id, area_difference, sale_price FROM r WHERE rank <= 5"""

@@ -16,11 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ferrox import tables
 from ferrox.functions import payloads, records
 from ferrox.operators import engagement, scoring
+from ferrox.plans import attrition
 from ferrox.plans.topics import messages_table
 from ferrox.session import run_dir
-from ferrox.sources.topics import TopicTable, envelope
+from ferrox.sources.topics import TopicTable, publish
 from ferrox.streaming import transforms
-from ferrox.streaming.runner import (BATCH_INTERVAL, SinkPaths, read_output, run_until_caught_up, sink_paths,
+from ferrox.streaming.latest import LatestRecords
+from ferrox.streaming.ingest import lines_as_messages, offset_lift
+from ferrox.streaming.runner import (BATCH_INTERVAL, SinkPaths, finish, read_output, run_until_caught_up, sink_paths,
                                      write_stream)
 
 LINES_TOPIC = "lorem_ipsum"
@@ -81,36 +84,25 @@ def word_count_running_stream(spark: SparkSession, tables_dir: str, out_dir: str
 # Relays ---------------------------------------------------------------------------------
 
 
-def flower_score_relay(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       interval: str | None = None) -> DataFrame:
-    """Relay flower lines: parse, score and publish ``line + ' ' + label`` to the
-    versicolor topic; invalid lines go to the reject table. Under ``<out_dir>/relay``,
-    ``status=relayed`` holds the published messages and ``status=rejected`` the rejects."""
-    out_dir = out_dir or run_dir(spark, "flower_score_relay")
-    model = _model(spark, tables_dir, "flower_species")
-    source = _deliveries(spark, tables_dir, RELAY_IN_TOPIC)
-    paths = sink_paths(out_dir, "relay")
-    run_until_caught_up(transforms.relay_scored(source, model, RELAY_OUT_TOPIC), paths,
-                        interval=interval, partition_by=["status"])
-    relayed = spark.read.parquet(paths.output).where(F.col("status") == "relayed")
-    return relayed.select(F.col("in_partition").alias("partition"), F.col("in_offset").alias("offset"),
-                          "payload", "label", F.col("value").cast("string").alias("value"))
-
-
 def relay_topic(source: TopicTable, target: TopicTable, model: scoring.LinearModel, in_topic: str = RELAY_IN_TOPIC,
-                out_topic: str = RELAY_OUT_TOPIC, interval: str | None = None) -> list[StreamingQuery]:
+                out_topic: str = RELAY_OUT_TOPIC, interval: str | None = None,
+                keep_position: bool = False) -> list[StreamingQuery]:
     """Start relaying ``in_topic`` of one topic table to ``out_topic`` of another.
 
-    Scored lines become messages that readers of ``target`` see as any others; lines that
-    cannot be scored go, with their reason, to the Parquet folder ``<target>-rejected``.
-    With an ``interval`` the two queries run until they are stopped, else until they have
-    taken what there is. A later start continues after the last message relayed.
+    Scored lines become messages that readers of ``target`` see as any others, with new
+    offsets above those it holds; with ``keep_position`` their key is the source's partition and
+    offset. Lines that cannot be scored go, with their reason, to the Parquet folder
+    ``<target>-rejected``. With an ``interval`` the two queries run until they are stopped, else
+    until they have taken what there is. A later start continues after the last message relayed.
     """
     def scored() -> DataFrame:
         return transforms.relay_scored(transforms.drop_redeliveries(source.stream([in_topic], splits=True)), model,
                                        out_topic)
 
-    relayed = envelope(scored().where(F.col("status") == "relayed"))
+    position = F.concat_ws(":", "in_partition", "in_offset") if keep_position else F.lit(None)
+    relayed = lines_as_messages(scored().where(F.col("status") == "relayed").select(
+        F.col("value").cast("string").alias("value"), position.cast("binary").alias("key")), out_topic,
+        offset_lift(target, out_topic))
     rejected = scored().where(F.col("status") == "rejected").select("in_partition", "in_offset", "payload", "reason")
     positions = f"{target.path}-positions/{in_topic}-{out_topic}"
     return [write_stream(relayed, SinkPaths(target.streamed_path, f"{positions}/relayed"), interval=interval,
@@ -118,6 +110,35 @@ def relay_topic(source: TopicTable, target: TopicTable, model: scoring.LinearMod
             write_stream(rejected, SinkPaths(f"{target.path}-rejected", f"{positions}/rejected"), interval=interval)]
 
 
+def _relayed(spark: SparkSession, tables_dir: str, out_dir: str, **options) -> DataFrame:
+    """Relay the flower lines to the topic table ``<out_dir>/topics`` and read the new topic."""
+    target = TopicTable(spark, f"{out_dir}/topics")
+    for query in relay_topic(messages_table(spark, tables_dir), target, _model(spark, tables_dir, "flower_species"), **options):
+        finish(query)
+    return target.read(topics=RELAY_OUT_TOPIC)
+
+
+def relay_between_topics(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         interval: str | None = None) -> DataFrame:
+    """Relay scored flower lines from one topic table to another, and what a subscriber reads."""
+    relayed = _relayed(spark, tables_dir, out_dir or run_dir(spark, "relay_between_topics"), interval=interval)
+    return relayed.select("topic", F.col("value").cast("string").alias("value"))
+
+
+def flower_score_relay(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       interval: str | None = None) -> DataFrame:
+    """Relay flower lines: parse, score and publish ``line + ' ' + label`` to the versicolor
+    topic of ``<out_dir>/topics``; invalid lines go to ``<out_dir>/topics-rejected``. Returns the
+    published messages with the position of the line that each came from."""
+    relayed = _relayed(spark, tables_dir, out_dir or run_dir(spark, "flower_score_relay"), interval=interval,
+                       keep_position=True)
+    position, value = F.split(F.col("key").cast("string"), ":"), F.col("value").cast("string")
+    label = F.substring_index(value, " ", -1)
+    return relayed.select(position[0].cast("int").alias("partition"), position[1].cast("long").alias("offset"),
+                          F.substring(value, F.lit(1), F.length(value) - F.length(label) - 1).alias("payload"),
+                          label.alias("label"), value.alias("value"))
+
+
 def relay_route_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        interval: str | None = None) -> DataFrame:
     """Score flower lines as they arrive and publish each, as the JSON array of its
@@ -171,6 +192,41 @@ def attrition_stream_scoring(spark: SparkSession, tables_dir: str, out_dir: str
     return scored.select("partition", "offset", "employee_id", "label", "margin")
 
 
+def attrition_live_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None, instalments: int = 3,
+                           interval: str = BATCH_INTERVAL) -> DataFrame:
+    """Score employee records while they are still being published. The scoring query runs on
+    its trigger until it is told to stop; records without happiness go, with partition, offset
+    and reason, to the quarantine ``<out_dir>/scored/status=rejected``."""
+    records.take_last_of_repeated_keys(spark)
+    out_dir = out_dir or run_dir(spark, "attrition_live_scoring")
+    part = F.pmod(F.xxhash64("employee_id"), F.lit(instalments)).alias("part")
+    attrition.record_payload(attrition.features_table(spark, tables_dir)).select("*", part).write.parquet(f"{out_dir}/records")
+    published, topic = spark.read.parquet(f"{out_dir}/records"), TopicTable(spark, f"{out_dir}/topics")
+    paths = sink_paths(out_dir, "scored")
+    publish_part = lambda i: publish(topic, published.where(F.col("part") == i), RECORDS_TOPIC, key_col="employee_id")
+    publish_part(0)
+    messages = transforms.drop_redeliveries(topic.stream([RECORDS_TOPIC], splits=True, from_streams=False))
+    query = write_stream(transforms.attrition_scored(messages, attrition.attrition_model(spark, tables_dir)), paths,
+                         interval=interval, partition_by=["status"])
+    try:
+        for i in range(1, instalments):
+            publish_part(i)
+    finally:
+        finish(query)
+    schema = "employee_id long, margin double, label string, status string"
+    return read_output(spark, paths, schema).where("status = 'scored'").select("employee_id", "margin", "label")
+
+
+def attrition_records_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             interval: str | None = None) -> DataFrame:
+    """Keep a table of each employee's latest attrition record from the records topic, where a
+    message without a value deletes the record. Rejected messages are in the table's log."""
+    records.take_last_of_repeated_keys(spark)
+    table = LatestRecords(spark, f"{out_dir or run_dir(spark, 'attrition_records_upsert')}/latest")
+    table.update(messages_table(spark, tables_dir).stream([RECORDS_TOPIC]), interval)
+    return table.read()
+
+
 def company_happiness_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              interval: str | None = None) -> DataFrame:
     """Per company running vote counts, mean happiness and latest receipt time as votes

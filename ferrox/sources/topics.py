@@ -18,6 +18,7 @@ Reads combine both. One stream at a time may write to a table.
 from __future__ import annotations
 
 import posixpath
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from ferrox.operators.sequences import with_positions
+from ferrox.session import run_dir
+
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 ENVELOPE_SCHEMA = StructType([
@@ -36,6 +40,15 @@ ENVELOPE_SCHEMA = StructType([
     StructField("value", BinaryType()),
 ])
 
+# All writers take offsets from the clock: (time in ms) * 2^ROW_BITS + the row's number. More
+# rows than that run on into the next milliseconds, which are over long before they are written.
+ROW_BITS = 22
+
+
+def clock_offset() -> int:
+    """The offset that a message written now gets."""
+    return int(time.time() * 1000) << ROW_BITS
+
 
 def envelope(df: DataFrame) -> DataFrame:
     """Keep the six envelope columns, in order and with their types."""
@@ -90,9 +103,11 @@ class TopicTable:
         return select_messages(df, topics, partitions, start_offset, end_offset)
 
     def stream(self, topics=None, partitions=None, start_offset=None,
-               max_files_per_trigger: int | None = None, splits: bool = False) -> DataFrame:
+               max_files_per_trigger: int | None = None, splits: bool = False,
+               from_streams: bool = True) -> DataFrame:
         """The selected messages as a streaming DataFrame; with ``splits``, a column
-        ``split`` names the part of a file that each message was read from.
+        ``split`` names the part of a file that each message was read from. Without
+        ``from_streams`` only messages that batch jobs write are taken.
 
         Each micro-batch takes the files that arrived since the previous one (at most
         ``max_files_per_trigger``); the query's checkpoint records which were read.
@@ -105,9 +120,10 @@ class TopicTable:
             sources = [reader.option("pathGlobFilter", name).parquet(folder)]
         else:
             # Both folders are watched from the start, so either may get its first file later.
-            for p in (self.path, self.streamed_path):
+            folders = (self.path, self.streamed_path) if from_streams else (self.path,)
+            for p in folders:
                 self._fs_path(p)[0].mkdirs(self._fs_path(p)[1])
-            sources = [reader.option("basePath", p).parquet(p) for p in (self.path, self.streamed_path)]
+            sources = [reader.option("basePath", p).parquet(p) for p in folders]
         split = F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("split")
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA] + [split] * splits
         df = reduce(DataFrame.unionAll, [source.select(*columns) for source in sources])
@@ -139,15 +155,15 @@ class TopicTable:
         """Append rows that already carry ``topic`` and ``partition``; returns what was
         written (with the new offsets).
 
-        New offsets are unique and increase within every topic partition. Without
-        ``order_by`` rows are numbered where they are, with no shuffle. With it, offsets
-        follow those columns' order (ties in any order) and come from a range partitioning
-        on (topic, partition, order, row): ranges are ordered and ids increase with the
-        range, so neither a hot topic partition nor many copies of one row land in a
-        single task. ``topics`` names the topics of ``messages`` where they are known;
-        only those are then searched for the last offset.
+        New offsets are unique, increase within every topic partition and lie above those
+        of all earlier messages, whoever wrote them. Without ``order_by`` rows are numbered
+        where they are, with no shuffle. With it, offsets follow those columns' order (ties
+        in any order) and come from a range partitioning on (topic, partition, order, row),
+        so neither a hot topic partition nor many copies of one row land in a single task.
+        ``topics`` names the topics of ``messages`` where they are known; only those are then
+        searched for the last offset.
         """
-        base = self.next_offset(topics)
+        base = max(self.next_offset(topics), clock_offset())
         order_cols = [order_by] if isinstance(order_by, str) else list(order_by or [])
         staged = messages
         renamed = []
@@ -160,10 +176,9 @@ class TopicTable:
                 renamed.append(c)
         if renamed:
             staged = staged.withColumn("_order_row", F.monotonically_increasing_id())
-            order = [F.col(c) for c in ("topic", "partition", *renamed, "_order_row")]
-            n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-            staged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        written = envelope(staged.withColumn("offset", F.lit(base) + F.monotonically_increasing_id()))
+        keys, order = (["topic", "partition"], [*renamed, "_order_row"]) if renamed else ([], [])
+        staged = with_positions(staged, keys, order, run_dir(self.spark, "publish"), "_position", "_size")
+        written = envelope(staged.withColumn("offset", F.lit(base) + F.col("_position")))
         written.write.mode("append").partitionBy("topic", "partition").parquet(self.path)
         return self.read(topics, start_offset=base)
 

@@ -14,17 +14,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrox.sources.topics import TopicTable, envelope
+from ferrox.sources.topics import ROW_BITS, TopicTable, clock_offset, envelope
 from ferrox.streaming.runner import SinkPaths, run_until_caught_up
 
 # The per-task function below travels with the task by value, so executors need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Offsets are (batch time in ms) * 2^ROW_BITS + the row's index within its task. A task with
-# more lines runs on into the next milliseconds, which are over long before it ends.
-ROW_BITS = 22
-
 
 def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of files arriving in ``landing_dir`` as a stream (``\\n`` ends a line)."""
@@ -49,20 +45,25 @@ def _number_rows(batches):
         yield pdf
 
 
-def lines_as_messages(lines: DataFrame, topic: str) -> DataFrame:
-    """Envelope rows for lines: each task writes to the topic partition of its own
-    index, with offsets that increase in line order and across micro-batches.
+def lines_as_messages(lines: DataFrame, topic: str, lift: int = 0) -> DataFrame:
+    """Envelope rows for lines (value, and key if there is one): each task writes to the topic
+    partition of its own index, with offsets that increase in line order and across
+    micro-batches. ``lift`` is added to them (see :func:`offset_lift`).
 
     Streaming queries cannot number rows with ``monotonically_increasing_id``, so a
     vectorized per-task counter (Arrow batches, no per-row Python) numbers them.
     """
-    stamped = lines.select(F.col("value"), F.current_timestamp().alias("timestamp"))
-    numbered = stamped.mapInPandas(_number_rows, "value string, timestamp timestamp, partition int, row bigint")
-    batch_ms = F.unix_millis(F.col("timestamp"))
-    offset = F.shiftleft(batch_ms, ROW_BITS) + F.col("row")
-    return envelope(numbered.select(
-        F.lit(topic).alias("topic"), "partition", offset.alias("offset"), "timestamp",
-        F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value")))
+    key = F.col("key") if "key" in lines.columns else F.lit(None)
+    stamped = lines.select("value", key.cast("binary").alias("key"), F.current_timestamp().alias("timestamp"))
+    numbered = stamped.mapInPandas(_number_rows, "value string, key binary, timestamp timestamp, partition int, row bigint")
+    offset = F.shiftleft(F.unix_millis(F.col("timestamp")), ROW_BITS) + F.col("row") + F.lit(lift)
+    return envelope(numbered.select(F.lit(topic).alias("topic"), "partition", offset.alias("offset"), "timestamp", "key",
+                                    F.encode(F.col("value"), "UTF-8").alias("value")))
+
+
+def offset_lift(table: TopicTable, topic: str) -> int:
+    """What puts new offsets above all stored ones where the clock is behind their writer's."""
+    return max(0, table.next_offset([topic]) - clock_offset())
 
 
 def ingest_lines(spark: SparkSession, landing_dir: str, topic_table: TopicTable, topic: str,
@@ -70,6 +71,7 @@ def ingest_lines(spark: SparkSession, landing_dir: str, topic_table: TopicTable,
                  max_files_per_trigger: int | None = None) -> None:
     """Append one message per landed line to ``topic`` in ``topic_table`` until the
     files present have been taken; rerun it (same ``checkpoint``) as more land."""
-    messages = lines_as_messages(landing_lines(spark, landing_dir, max_files_per_trigger), topic)
+    messages = lines_as_messages(landing_lines(spark, landing_dir, max_files_per_trigger), topic,
+                                 offset_lift(topic_table, topic))
     run_until_caught_up(messages, SinkPaths(output=topic_table.streamed_path, checkpoint=checkpoint),
                         interval=interval, partition_by=["topic", "partition"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 # Default micro-batch interval of the word-count and record-scoring streams.
 BATCH_INTERVAL = "2 seconds"
@@ -66,6 +67,14 @@ def run_until_caught_up(df: DataFrame, paths: SinkPaths, output_mode: str = "app
         raise RuntimeError(f"streaming query failed: {exc}")
 
 
+def finish(query: StreamingQuery) -> None:
+    """Tell a running query to stop: it takes what has arrived until now and then ends."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def read_output(spark: SparkSession, paths: SinkPaths, schema=None) -> DataFrame:
     """Read what a file-sink query committed (the sink's log decides which files count)."""
     reader = spark.read
