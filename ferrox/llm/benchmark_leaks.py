@@ -124,15 +124,14 @@ def build_index(items: DataFrame, docs: DataFrame) -> PassageIndex | None:
     word rarity counted over all ``docs``. None if no item has a word."""
     send_package(items.sparkSession)
     answer = F.col("answer") if "answer" in items.columns else F.lit(None).cast("string")
-    table = items.where("text is not null").select("item_id", "text", answer.alias("answer")).distinct().toPandas()
-    table = table.sort_values(["item_id", "text"])
+    table = items.where("text is not null").select("item_id", "text", answer.alias("answer")).distinct().orderBy("item_id", "text").collect()
     held = []
-    for item, text, reply in zip(table["item_id"], table["text"], table["answer"]):
+    for item, text, reply in table:
         hashes, codes, _ = word_hashes(pa.array([text.strip(), reply or ""], pa.string()))
         words = hashes[codes]
         cut = len(word_hashes(pa.array([text.strip()]))[1])
         if text.strip():
-            held.append((int(item), words[:cut], words[cut:] if reply and reply.strip() else words[:0]))
+            held.append((item, words[:cut], words[cut:] if reply and reply.strip() else words[:0]))
     if not held:
         return None
     words = np.unique(np.concatenate([w for _, w, _ in held]))

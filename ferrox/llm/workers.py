@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import shutil
 import tempfile
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -15,11 +18,22 @@ _SENT: set[str] = set()
 _KEPT: dict[Hashable, object] = {}
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system, which else counts it as this worker's."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def kept(key: Hashable, make: Callable[[], T]) -> T:
     """This Python worker's object for ``key``, made once and kept for the tasks that follow.
     A worker keeps one such object, so a job for another key frees the memory of this one."""
     if key not in _KEPT:
-        _KEPT.clear()
+        if _KEPT:
+            _KEPT.clear()
+            _return_memory()
         _KEPT[key] = make()
     return _KEPT[key]
 
