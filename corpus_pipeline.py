@@ -22,14 +22,16 @@ LEAST_SCORE = 0.5  # below it, no language is likelier than all others together
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose language can be told. A null or blank text has none, so it goes; repeated
+    rows stay or go together, and an empty table stays empty."""
     found = identify_language(docs, learn_languages(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that many of them share; a document left without text goes."""
-    cleaned = without_repeated_lines(docs).where("length(trim(text)) > 0").withColumn(
+    """Documents without lines that many of them share; a document left with white space alone
+    goes. Repeated rows lose the same lines, and an empty table stays empty."""
+    cleaned = without_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn(
         "n_chars", F.length("text").cast("long"))
     return cleaned.select(*docs.columns)
 
@@ -48,13 +50,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item. Repeated rows stay or go together; rows without
+    a doc_id can't be told apart and stay, and so do all without a benchmark."""
     leaks = find_leaks(docs, load(spark, sf_dir, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 4,096, beside documents on their subject."""
+    """Token ids of all documents in sequences of 4,096, beside documents on their subject. Each
+    repeated row is packed; a null text has only its end id, and an empty table gives no rows."""
     return pack_by_subject(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
 
 
