@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrox.llm.encoding import slices
-from ferrox.llm.workers import send_package
+from ferrox.llm.workers import forget_kept, send_package
 from ferrox.tables import load
 
 STEP = 8  # words; windows begin every STEP words
@@ -81,6 +81,7 @@ def _document_frequency(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     sent = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         words, total = sent.value, np.zeros(len(sent.value), np.int64)
         for batch in batches:
             for part in slices(batch.column("text").fill_null("")):

@@ -24,7 +24,7 @@ SLICE_BYTES = 4 << 20
 class TextEncoder:
     """Encodes texts with one tokenizer file; remembers about ``cache_words`` words."""
 
-    def __init__(self, path: str, cache_words: int = 700_000):
+    def __init__(self, path: str, cache_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         from tokenizers import Tokenizer
 

@@ -25,7 +25,7 @@ from ferrox.tables import load
 UNKNOWN = "und"
 LONGEST = 4  # characters of an n-gram; a word's ends count as one each
 CERTAIN_WORDS = 20  # words after which more of them don't make a score more certain
-CACHE = 400_000
+CACHE = 200_000
 
 
 def letters(word: str) -> str:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrox.llm.workers import send_package
+from ferrox.llm.workers import forget_kept, send_package
 from ferrox.session import run_dir
 from ferrox.tables import load
 
@@ -140,6 +140,7 @@ class LineIndex:
         least = self.least_chars
 
         def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            forget_kept()
             for batch in batches:
                 found = [(doc, key) for doc, text in zip(*(c.to_pylist() for c in batch.columns))
                          for key in {line_key(line, least) for line in text.split("\n")} if key]

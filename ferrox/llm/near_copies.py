@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ferrox.llm.components import connected_components
 from ferrox.llm.encoding import slices
-from ferrox.llm.workers import send_package
+from ferrox.llm.workers import forget_kept, send_package
 from ferrox.session import run_dir
 from ferrox.tables import load
 
@@ -90,6 +90,7 @@ def most_different_bits(similarity: float) -> int:
 
 def _sketch(words: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         for batch in batches:
             at = 0
             for part in slices(batch.column("text").fill_null("")):

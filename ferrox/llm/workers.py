@@ -18,8 +18,12 @@ _SENT: set[str] = set()
 _KEPT: dict[Hashable, object] = {}
 
 
-def _return_memory() -> None:
-    """Give freed memory back to the system, which else counts it as this worker's."""
+def forget_kept() -> None:
+    """Drop what an earlier job left in this worker, and give the memory back to the system.
+    Jobs that keep nothing call this, so that their own memory doesn't come on top."""
+    if not _KEPT:
+        return
+    _KEPT.clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
@@ -31,9 +35,7 @@ def kept(key: Hashable, make: Callable[[], T]) -> T:
     """This Python worker's object for ``key``, made once and kept for the tasks that follow.
     A worker keeps one such object, so a job for another key frees the memory of this one."""
     if key not in _KEPT:
-        if _KEPT:
-            _KEPT.clear()
-            _return_memory()
+        forget_kept()
         _KEPT[key] = make()
     return _KEPT[key]
 
