@@ -18,12 +18,14 @@ from ferrox.llm.packing import pack_by_subject
 from ferrox.session import run_dir
 from ferrox.tables import load
 
+BATCH_ROWS = 1000  # sent to a Python worker at once; texts can be long
 LEAST_SCORE = 0.5  # below it, no language is likelier than all others together
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told. A null or blank text has none, so it goes; repeated
     rows stay or go together, and an empty table stays empty."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)  # for this and the next stages
     found = identify_language(docs, learn_languages(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
