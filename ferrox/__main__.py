@@ -17,7 +17,8 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("flowers", "relay", "houses", "attrition", "votes", "comments", "text", "topics", "streams")
+PLAN_MODULES = ("flowers", "relay", "houses", "attrition", "foresight", "colleagues", "votes", "comments", "text", "topics",
+                "streams")
 
 
 def jobs() -> dict[str, object]:
