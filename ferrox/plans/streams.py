@@ -9,7 +9,7 @@ same ``out_dir`` continues from the saved position and adds only new input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from ferrox.plans import attrition
 from ferrox.plans.topics import messages_table
 from ferrox.session import run_dir
 from ferrox.sources.topics import TopicTable, publish
-from ferrox.streaming import transforms
+from ferrox.streaming import totals, transforms
 from ferrox.streaming.latest import LatestRecords
 from ferrox.streaming.ingest import lines_as_messages, offset_lift
 from ferrox.streaming.runner import (BATCH_INTERVAL, SinkPaths, finish, read_output, run_until_caught_up, sink_paths,
@@ -31,7 +31,8 @@ RELAY_IN_TOPIC = "virginicasetosa"
 RELAY_OUT_TOPIC = "versicolor"
 RECORDS_TOPIC = "attrition_records"
 
-STAMPED_SCHEMA = "batch_ts timestamp, value binary"
+WORD_COUNTS = {"n": "sum"}
+VOTE_TOTALS = {"votes": "sum", "happiness": "sum", "received": "max"}
 
 
 def _model(spark: SparkSession, tables_dir: str, name: str) -> scoring.LinearModel:
@@ -43,42 +44,32 @@ def _deliveries(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     return transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[topic], splits=True))
 
 
-def _numbered_batches(df: DataFrame) -> DataFrame:
-    """Replace batch timestamps by batch numbers 0, 1, ... in time order (the set of
-    batches is as small as the number of micro-batches)."""
-    batches = df.select("batch_ts").distinct()
-    numbered = batches.withColumn("batch_id", (F.row_number().over(Window.orderBy("batch_ts")) - 1).cast("bigint"))
-    return df.join(numbered, "batch_ts")
-
-
 # Word counts -------------------------------------------------------------------------------
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       interval: str | None = BATCH_INTERVAL) -> DataFrame:
     """Word counts within each micro-batch of the lines topic; every delivery counts,
-    and counts start from zero in each batch. The sink's commit log makes a retried
-    batch replace its output."""
+    and counts start from zero in each batch. Each batch writes its counts, and a retried
+    batch replaces its own."""
     out_dir = out_dir or run_dir(spark, "stream_word_count")
-    source = messages_table(spark, tables_dir).stream(topics=[LINES_TOPIC])
-    paths = sink_paths(out_dir, "batch_payloads")
-    run_until_caught_up(transforms.stamped_payloads(source), paths, interval=interval)
-    counts = transforms.batch_word_counts(read_output(spark, paths, STAMPED_SCHEMA))
-    return _numbered_batches(counts).select("batch_id", "word", "n")
+    words = transforms.word_tokens(messages_table(spark, tables_dir).stream(topics=[LINES_TOPIC]))
+    paths = sink_paths(out_dir, "batch_counts")
+    counts = totals.batch_totals(words.withColumn("n", F.lit(1).cast("long")), ["word"], WORD_COUNTS)
+    run_until_caught_up(counts, paths, interval=interval)
+    return read_output(spark, paths, "batch_id long, word string, n long")
 
 
 def word_count_running_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               interval: str | None = None) -> DataFrame:
-    """Running word totals over the lines topic, each delivery counted once.
-
-    Every micro-batch appends its payloads; the totals after any batch count those up to
-    it, and they survive restarts with the checkpoint."""
+    """Running word totals over the lines topic, each delivery counted once. Every
+    micro-batch adds its counts to the totals, which go on after a restart."""
     out_dir = out_dir or run_dir(spark, "word_count_running_stream")
-    source = _deliveries(spark, tables_dir, LINES_TOPIC)
-    paths = sink_paths(out_dir, "payloads")
-    run_until_caught_up(transforms.stamped_payloads(source), paths, interval=interval)
-    words = transforms.word_tokens(read_output(spark, paths, STAMPED_SCHEMA))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    words = transforms.word_tokens(_deliveries(spark, tables_dir, LINES_TOPIC))
+    paths = sink_paths(out_dir, "word_counts")
+    counts = totals.batch_totals(words.withColumn("n", F.lit(1).cast("long")), ["word"], WORD_COUNTS)
+    run_until_caught_up(counts, paths, interval=interval)
+    return totals.totals_so_far(read_output(spark, paths, "word string, n long, batch_id long"), ["word"], WORD_COUNTS)
 
 
 # Relays ---------------------------------------------------------------------------------
@@ -230,9 +221,9 @@ def attrition_records_upsert(spark: SparkSession, tables_dir: str, out_dir: str
 def company_happiness_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              interval: str | None = None) -> DataFrame:
     """Per company running vote counts, mean happiness and latest receipt time as votes
-    arrive. Each micro-batch appends its valid votes; a vote_id already seen, in this or
-    an earlier batch, is ignored. Copies go within each part of a file first, so a vote
-    sent very often does not reach one task that often."""
+    arrive. Each micro-batch adds what its votes change; a vote_id already seen, in this or
+    an earlier batch, is ignored. Copies go within each part of a file first, so a
+    vote sent very often does not reach one task that often."""
     out_dir = out_dir or run_dir(spark, "company_happiness_stream")
     votes_path = tables.table_path(tables_dir, "happiness_votes")
     schema = spark.read.parquet(votes_path).schema
@@ -242,12 +233,11 @@ def company_happiness_stream(spark: SparkSession, tables_dir: str, out_dir: str
         "vote_id", "company_code", "happiness", "received_at",
         F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("split"))
     once = valid.dropDuplicates(["split", "vote_id"]).drop("split").dropDuplicates(["vote_id"])
-    paths = sink_paths(out_dir, "votes")
-    run_until_caught_up(once.drop("vote_id"), paths, interval=interval)
-    votes = read_output(spark, paths, "company_code string, happiness int, received_at timestamp")
-    totals = votes.groupBy("company_code").agg(
-        F.count(F.lit(1)).alias("votes"), F.sum(F.col("happiness").cast("double")).alias("_h"),
-        F.max("received_at").alias("last_received_at"))
-    return totals.select("company_code", "votes", (F.col("_h") / F.col("votes")).alias("mean_happiness"),
-                         "last_received_at")
-
+    measures = once.select("company_code", F.lit(1).cast("long").alias("votes"), F.col("happiness").cast("long"),
+                           F.unix_micros("received_at").alias("received"))
+    paths = sink_paths(out_dir, "company_totals")
+    run_until_caught_up(totals.batch_totals(measures, ["company_code"], VOTE_TOTALS), paths, interval=interval)
+    written = read_output(spark, paths, "company_code string, votes long, happiness long, received long, batch_id long")
+    return totals.totals_so_far(written, ["company_code"], VOTE_TOTALS).select(
+        "company_code", "votes", (F.col("happiness") / F.col("votes")).alias("mean_happiness"),
+        F.timestamp_micros("received").alias("last_received_at"))

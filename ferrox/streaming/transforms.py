@@ -48,22 +48,6 @@ def word_tokens(messages: DataFrame) -> DataFrame:
     return present.select(F.explode(tokens.space_tokens(lorem_text(F.col("value")))).alias("word"))
 
 
-def stamped_payloads(messages: DataFrame) -> DataFrame:
-    """Non-null payloads with the timestamp of the micro-batch that took them.
-
-    A sink of these rows is counted when it is read. Counting in the stream would need a
-    watermark on the batch timestamp, and that drops whole batches when a restart finds
-    the clock behind the last run's.
-    """
-    return messages.where(F.col("value").isNotNull()).select(batch_stamp().alias("batch_ts"), "value")
-
-
-def batch_word_counts(stamped: DataFrame) -> DataFrame:
-    """Per micro-batch and word of stamped payloads: occurrences (``batch_ts, word, n``)."""
-    words = stamped.select("batch_ts", F.explode(tokens.space_tokens(lorem_text(F.col("value")))).alias("word"))
-    return words.groupBy("batch_ts", "word").agg(F.count(F.lit(1)).alias("n"))
-
-
 # The numbers of a measurement line, in the order in which they are written.
 LINE_FIELDS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 

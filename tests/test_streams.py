@@ -12,7 +12,7 @@ from ferrox.operators.scoring import LinearModel
 from ferrox.plans import relay, streams, text
 from ferrox.session import shared_dir
 from ferrox.sources.topics import ENVELOPE_SCHEMA, TopicTable
-from ferrox.streaming import transforms
+from ferrox.streaming import totals, transforms
 from ferrox.streaming.runner import read_output, run_until_caught_up, sink_paths
 from tests.conftest import normalized
 
@@ -34,11 +34,39 @@ def test_counts_start_from_zero_in_every_batch(spark):
     # two arrivals: batch 0 is "a a", batch 1 is "a"
     messages(spark, [("lines", 0, 0, '"a a\\n"')]).write.partitionBy("topic", "partition").parquet(table.path)
     messages(spark, [("lines", 0, 1, '"a\\n"')]).write.mode("append").partitionBy("topic", "partition").parquet(table.path)
-    source = table.stream(topics=["lines"], max_files_per_trigger=1)
+    words = transforms.word_tokens(table.stream(topics=["lines"], max_files_per_trigger=1))
     paths = sink_paths(base, "counts")
-    run_until_caught_up(transforms.stamped_payloads(source), paths)
-    got = transforms.batch_word_counts(read_output(spark, paths, streams.STAMPED_SCHEMA)).orderBy("batch_ts").collect()
-    assert [(r.word, r.n) for r in got] == [("a", 2), ("a", 1)]
+    run_until_caught_up(totals.batch_totals(words.withColumn("n", F.lit(1)), ["word"], {"n": "sum"}), paths)
+    got = read_output(spark, paths).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.word, r.n) for r in got] == [(0, "a", 2), (1, "a", 1)]
+
+
+def test_running_totals_go_on_after_a_restart(spark):
+    base, how = fresh(spark, "running"), {"n": "sum", "top": "max"}
+    paths, schema = sink_paths(base, "totals"), "k string, n long, top long"
+    arrivals = [[("a", 1, 5), ("a", 2, 3), ("b", 1, None), (None, 4, 1)], [("a", 10, 4), ("b", 1, -7)], [("c", 1, 1)]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{base}/in")
+        run_until_caught_up(totals.batch_totals(spark.readStream.schema(schema).parquet(f"{base}/in"), ["k"], how), paths)
+    written = read_output(spark, paths)
+    assert normalized(totals.totals_so_far(written, ["k"], how).collect()) == normalized(
+        [("a", 13, 5), ("b", 2, -7), ("c", 1, 1), (None, 4, 1)])
+    # a batch writes its own keys and no others
+    assert normalized(written.groupBy("batch_id").count().collect()) == [(0, 3), (1, 2), (2, 1)]
+
+
+def test_tasks_add_up_more_rows_than_they_hold(spark, monkeypatch):
+    monkeypatch.setattr(totals, "HELD_ROWS", 10)
+    rows = spark.range(5000).selectExpr("cast(id % 700 as string) AS k", "id AS n")
+    got = totals.batch_totals(rows, ["k"], {"n": "sum"}).drop("batch_id")
+    assert normalized(got.collect()) == normalized(rows.groupBy("k").agg(F.sum("n")).collect())
+
+
+def test_company_happiness_equals_batch(spark, small_tables, odd_tables):
+    for folder in (small_tables, odd_tables):
+        votes = spark.read.parquet(f"{folder}/happiness_votes.parquet").where("happiness between 1 and 4").dropDuplicates(["vote_id"])
+        want = votes.groupBy("company_code").agg(F.count("*"), F.avg("happiness"), F.max("received_at"))
+        assert normalized(streams.company_happiness_stream(spark, folder).collect()) == normalized(want.collect())
 
 
 def test_restart_continues_without_loss_or_repeats(spark):
