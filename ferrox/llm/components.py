@@ -5,6 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HUB_SHARE = 2000  # a node with more than one in so many of all links is a hub
+
+
+def _joined(links: DataFrame, least: DataFrame, n_links: int) -> DataFrame:
+    """``links`` (a, b) with the ``least`` of their a, from rows (a, least, n), where n counts
+    the links of a.
+
+    There are at most twice HUB_SHARE hubs, whatever the number of links, so these rows are
+    broadcast and the links of hubs stay where they are. Those of another node, few beside
+    all links, meet in one task.
+    """
+    is_hub = F.col("n") * HUB_SHARE > n_links
+    marked = links.join(F.broadcast(least.where(is_hub).select("a", F.col("least").alias("of_hub"))), "a", "left")
+    others = marked.where("of_hub is null").select("a", "b").join(least.where(~is_hub).select("a", "least"), "a")
+    return marked.where("of_hub is not null").select("a", "b", F.col("of_hub").alias("least")).unionByName(others)
+
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """(node, component) for each node of ``links`` (a, b); a component is named by its
@@ -26,10 +42,10 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.where("b > a").join(least, "a").select(
-            F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = smaller.unionByName(least.withColumnRenamed("least", "b")).distinct()
+        least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n")).withColumn(
+            "least", F.least("a", "least"))
+        larger = _joined(both.where("b > a"), least, state[0]).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+        smaller = _joined(larger, least, state[0]).where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
         turn += 1

@@ -1,0 +1,44 @@
+"""Connected components against a plain union of sets."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+from ferrox.llm import components
+from ferrox.session import run_dir
+
+
+def plain_components(links):
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        if a != b:
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    return {x: root(x) for x in parent}
+
+
+@pytest.mark.parametrize("hub_share", [2000, 20, 1])
+def test_stars_chains_and_scattered_links(spark, monkeypatch, hub_share):
+    monkeypatch.setattr(components, "HUB_SHARE", hub_share)
+    rng = random.Random(hub_share)
+    links = [(500, i) for i in range(400, 900)]  # a star, its hub in the middle
+    links += [(i, i + 1) for i in range(1000, 1060)]  # a chain
+    links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(250)]
+    links += links[:20] + [(b, a) for a, b in links[20:40]] + [(7, 7)]
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long"), run_dir(spark, "components"))
+    rows = got.collect()
+    assert len(rows) == len({r.node for r in rows})
+    assert {r.node: r.component for r in rows} == plain_components(links)
+
+
+def test_no_links(spark):
+    got = components.connected_components(spark.createDataFrame([(3, 3)], "a long, b long"), run_dir(spark, "components"))
+    assert got.collect() == []
