@@ -1,0 +1,160 @@
+"""Links inside groups of documents, without comparing all pairs of a large group.
+
+What is looked for are links that connect all that is alike, not every pair. A group that is
+too large for one task is dealt out to several. Then one document of each component found
+there is compared with those of the others. Only what is still apart after that, mostly
+nothing, is compared with the whole group. So many copies cost little more than their number.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ferrox.llm.components import connected_components
+
+GROUP_DOCS, GROUP_BYTES = 2048, 64 << 20  # compared in one task
+
+# Says which of the others are like i.
+Comparison = Callable[[int, np.ndarray], np.ndarray]
+
+
+def spanning_links(n: int, similar: Comparison) -> list[tuple[int, int]]:
+    """Links that connect all that ``similar`` connects. ``similar(i, others)`` says which
+    of the others are like i; members that have been reached are not compared again."""
+    links, left = [], np.arange(n)
+    while len(left):
+        root, left = left[0], left[1:]
+        reached = [root]
+        while reached and len(left):
+            like = similar(reached.pop(), left)
+            links += [(int(i), int(root)) for i in left[like]]
+            reached += left[like].tolist()
+            left = left[~like]
+    return links
+
+
+def least_common(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """How many members sets of these sizes must share."""
+    return -(-percent * (n + m) // (100 + percent))
+
+
+def similar_sets(percent: int, start: int = 0) -> Callable[[list[bytes]], Comparison]:
+    """Compares sets of sorted 64-bit hashes, which begin at byte ``start``."""
+
+    def read(data: list[bytes]) -> Comparison:
+        sets = [np.frombuffer(s, np.uint64, offset=start) for s in data]
+        sizes = np.array([len(s) for s in sets])
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            least = least_common(sizes[i], sizes[others], percent)
+            like = np.minimum(sizes[others], sizes[i]) >= least
+            for at in np.flatnonzero(like):
+                other = sets[others[at]]
+                places = np.minimum(np.searchsorted(sets[i], other), sizes[i] - 1)
+                like[at] = (sets[i][places] == other).sum() >= least[at]
+            return like
+
+        return similar
+
+    return read
+
+
+def grouped(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Rows of equal ``column``, which come one after the other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(values)) + 1), len(values)] if len(values) else []
+        for start, end in zip(cuts, cuts[1:]):
+            if held and held[0].column(column)[0].as_py() != values[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def together(rows: DataFrame, column: str) -> DataFrame:
+    return rows.repartition(column).sortWithinPartitions(column)
+
+
+def components(links: DataFrame, folder: str) -> DataFrame:
+    return connected_components(links, folder).select(F.col("node").alias("doc_id"), "component")
+
+
+def n_parts(rows: Column, size: Column) -> Column:
+    """Into how many tasks a group of so many rows and bytes is dealt out."""
+    return F.greatest(F.ceil(rows / GROUP_DOCS), F.ceil(size / GROUP_BYTES), F.lit(1).cast("long"))
+
+
+def _compare(read: Callable[[list[bytes]], Comparison]) -> Callable:
+    """Links between documents of a task. Documents whose ``label`` is the same are known to
+    be connected and aren't compared with each other."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in grouped(batches, "task"):
+            ids, label = rows["doc_id"].to_numpy(), rows["label"].to_numpy()
+            alike = read(rows["data"].to_pylist())
+
+            def similar(i: int, others: np.ndarray) -> np.ndarray:
+                like = label[others] == label[i]
+                rest = np.flatnonzero(~like)
+                like[rest] = alike(i, others[rest])
+                return like
+
+            found = [(ids[a], ids[b]) for a, b in spanning_links(len(ids), similar)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    return link
+
+
+def link_groups(members: DataFrame, read: Callable[[list[bytes]], Comparison], folder: str) -> DataFrame:
+    """(doc_id, component) of the linked among ``members`` (group, n_parts, doc_id, data), which
+    are compared within their group. ``read`` makes the comparison from the members' data. A
+    document may be in several groups."""
+    spark = members.sparkSession
+
+    def compare(rows: DataFrame, *task: str) -> DataFrame:
+        rows = rows.select(F.xxhash64(*task).alias("task"), "doc_id", "label", "data")
+        return together(rows, "task").mapInArrow(_compare(read), "a long, b long")
+
+    def labelled(links: DataFrame, step: str) -> DataFrame:
+        return large.join(components(links, f"{folder}/{step}"), "doc_id", "left").withColumn(
+            "label", F.coalesce("component", "doc_id")).drop("component")
+
+    def across(rows: DataFrame, small: Column) -> DataFrame:
+        """Compare the ``small`` side of each group with all its rows, two parts at a time."""
+        rows = rows.drop("n_parts").withColumn("small", small)
+        counts = rows.groupBy("group").agg(
+            n_parts(F.count("*"), F.sum(F.octet_length("data"))).alias("n_parts"),
+            n_parts(F.count_if("small"), F.sum(F.when(F.col("small"), F.octet_length("data")))).alias("n_small"))
+        part, small_part = (F.pmod(F.xxhash64("doc_id", F.lit(n)), n) for n in ("n_parts", "n_small"))
+        pair = lambda s, p: F.struct(s.cast("long").alias("s"), p.cast("long").alias("p"))
+        with_all = F.when(F.col("small"), F.expr("sequence(0, n_parts - 1)")).otherwise(F.expr("array(0L)"))
+        pairs = F.array_union(F.transform(F.expr("sequence(0, n_small - 1)"), lambda s: pair(s, part)),
+                              F.transform(with_all, lambda p: pair(F.when(F.col("small"), small_part).otherwise(0),
+                                                                   F.when(F.col("small"), p).otherwise(part))))
+        return compare(rows.join(counts, "group").withColumn("pair", F.explode(pairs)), "group", "pair")
+
+    links = compare(members.withColumn("label", F.col("doc_id")).withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), "n_parts")), "group", "part")
+    links.write.parquet(f"{folder}/inside")
+    links = spark.read.parquet(f"{folder}/inside")
+    large = members.where("n_parts > 1")
+    if not large.isEmpty():
+        parts = labelled(links, "parts")
+        firsts = parts.groupBy("group", "label").agg(F.min("doc_id").alias("doc_id"))
+        links = links.unionByName(across(parts.join(firsts, ["group", "label", "doc_id"], "left_semi"), F.lit(True)))
+        links.write.parquet(f"{folder}/firsts")
+        links = spark.read.parquet(f"{folder}/firsts")
+        apart = labelled(links, "joined")
+        main = apart.groupBy("group", "label").agg(F.count("*").alias("n")).groupBy("group").agg(
+            F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("n_labels")).where("n_labels > 1")
+        links = links.unionByName(across(apart.join(main, "group"), F.col("label") != F.col("main")))
+    return components(links, f"{folder}/all")

@@ -6,8 +6,8 @@ the bits in which two sketches differ estimate how far apart the sets are. Class
 share a band key are compared by sketch, which leaves small candidate groups; inside
 those, links are confirmed on the full sets.
 
-Comparisons happen in blocks of bounded size and give at most one link for each member
-of a block, so a large group of copies costs neither a large task nor a row for each pair.
+Comparisons look for links that connect a group, so a large group of copies costs neither a
+large task nor a row for each pair.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrox.llm.components import connected_components
 from ferrox.llm.encoding import slices
+from ferrox.llm.group_links import Comparison, link_groups, n_parts, similar_sets
 from ferrox.llm.workers import forget_kept, send_package
 from ferrox.session import run_dir
 from ferrox.tables import load
@@ -31,7 +31,6 @@ BANDS, ROWS = 25, 5  # at 80 percent similarity, 1 pair in 20,000 shares no band
 SAMPLES = 128
 BITS = 512  # of an odd sketch
 MARGIN = 0.16  # four standard errors of a similarity estimated from a sketch
-BLOCK = 2048  # members of a block come from at most two parts of this size
 MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 32, (SAMPLES, 2), np.uint32) | np.uint32(1)
 SKETCHES = "doc_id long, n_shingles long, set_hash binary, bands array<long>, sketch binary"
 
@@ -114,99 +113,33 @@ def _sketch(words: int) -> Callable:
     return sketch
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows of equal ``block``, which come one after the other."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        block = batch.column("block").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-        for start, end in zip(cuts, cuts[1:]):
-            if held and held[0].column("block")[0].as_py() != block[start]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _bitmaps(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
-
-
-def spanning_links(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all that ``similar`` connects. ``similar(i, others)`` says which
-    of the others are like i; members that have been reached are not compared again."""
-    links, left = [], np.arange(n)
-    while len(left):
-        root, left = left[0], left[1:]
-        reached = [root]
-        while reached and len(left):
-            like = similar(reached.pop(), left)
-            links += [(int(i), int(root)) for i in left[like]]
-            reached += left[like].tolist()
-            left = left[~like]
-    return links
-
-
-def _link_by_sketch(most_bits: int) -> Callable:
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            bits = _bitmaps(group["sketch"])
-            ids = group["doc_id"].to_numpy()
-            found = spanning_links(len(ids), lambda i, others: np.bitwise_count(
-                bits[others] ^ bits[i]).sum(1) <= most_bits)
-            if found:
-                yield _links(ids, found)
-
-    return link
-
-
-def _links(ids: np.ndarray, found: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = np.array(found).T
-    return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
-
-
-def _link_by_set(most_bits: int, percent: int) -> Callable:
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            ids, bits = group["doc_id"].to_numpy(), _bitmaps(group["sketch"])
-            sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-            sizes = np.array([len(s) for s in sets])
-
-            def similar(i: int, others: np.ndarray) -> np.ndarray:
-                like = np.bitwise_count(bits[others] ^ bits[i]).sum(1) <= most_bits
-                for at in np.flatnonzero(like):
-                    other = sets[others[at]]
-                    places = np.minimum(np.searchsorted(sets[i], other), sizes[i] - 1)
-                    both = int((sets[i][places] == other).sum())
-                    like[at] = 100 * both >= percent * (sizes[i] + len(other) - both)
-                return like
-
-            found = spanning_links(len(ids), similar)
-            if found:
-                yield _links(ids, found)
-
-    return link
-
-
-def _blocks(members: DataFrame, group: str, *columns: str) -> DataFrame:
-    """Deal the members of each group out to blocks, so that every two members meet in
-    one. A group of up to BLOCK members (``n``) is one block; a larger one is cut into
-    parts, and every two parts are a block."""
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("doc_id"), F.col("_parts")).cast("int")
-    df = members.withColumn("_parts", parts).withColumn("_part", part)
-    others = F.when(F.col("_parts") == 1, F.array(F.lit(0))).otherwise(F.filter(
-        F.sequence(F.lit(0), F.col("_parts") - 1), lambda i: i != F.col("_part")))
-    df = df.withColumn("_other", F.explode(others))
-    block = F.xxhash64(group, F.least("_part", "_other"), F.greatest("_part", "_other"))
-    return df.select(block.alias("block"), "doc_id", *columns)
-
-
-def _together(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition("block").sortWithinPartitions("block", "doc_id")
+def _bits(data: list[bytes]) -> np.ndarray:
+    """The sketches with which the data begin."""
+    return np.frombuffer(b"".join(d[:BITS // 8] for d in data), np.uint64).reshape(len(data), -1)
+
+
+def _similar_sketches(most_bits: int) -> Callable[[list[bytes]], Comparison]:
+    def read(data: list[bytes]) -> Comparison:
+        bits = _bits(data)
+        return lambda i, others: np.bitwise_count(bits[others] ^ bits[i]).sum(1) <= most_bits
+
+    return read
+
+
+def _similar_sketched_sets(most_bits: int, percent: int) -> Callable[[list[bytes]], Comparison]:
+    """Compares sketches, and the full sets behind them where the sketches are alike."""
+
+    def read(data: list[bytes]) -> Comparison:
+        by_sketch, by_set = _similar_sketches(most_bits)(data), similar_sets(percent, BITS // 8)(data)
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            like = by_sketch(i, others)
+            like[like] = by_set(i, others[like])
+            return like
+
+        return similar
+
+    return read
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -230,37 +163,36 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     classes = named.groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
     firsts = named.join(classes.select(F.col("class_id").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"],
                         "left_semi").dropDuplicates(["doc_id"])
-    firsts.select("doc_id", "bands", "sketch").write.parquet(f"{folder}/classes")
+    firsts.select("doc_id", "n_shingles", "bands", "sketch").write.parquet(f"{folder}/classes")
     firsts = spark.read.parquet(f"{folder}/classes")
 
-    keys = firsts.select("doc_id", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = keys.join(shared, "key").join(firsts.select("doc_id", "sketch"), "doc_id")
-    close = _together(_blocks(members, "key", "sketch")).mapInArrow(_link_by_sketch(most_bits), "a long, b long")
-    candidates = connected_components(close, f"{folder}/candidates")
+    keys = firsts.select("doc_id", F.explode("bands").alias("group"))
+    shared = keys.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select(
+        "group", n_parts(F.col("n"), F.col("n") * (BITS // 8)).alias("n_parts"))
+    members = keys.join(shared, "group").join(firsts.select("doc_id", F.col("sketch").alias("data")), "doc_id")
+    candidates = link_groups(members, _similar_sketches(most_bits), f"{folder}/candidates")
 
-    sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
-    members = candidates.join(sizes, "component").withColumnRenamed("node", "doc_id").join(
-        firsts.select("doc_id", "sketch"), "doc_id")
+    sizes = candidates.join(firsts.select("doc_id", "n_shingles"), "doc_id").groupBy("component").agg(
+        n_parts(F.count("*"), F.sum(BITS // 8 + 8 * F.col("n_shingles"))).alias("n_parts"))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in slices(batch.column("text")):
-                sets = pa.array([s.tobytes() for s in shingle_sets(part, words)], pa.binary())
-                rest = batch.slice(at, len(part)).select(["component", "n", "doc_id", "sketch"])
-                yield pa.RecordBatch.from_arrays([*rest.columns, sets], [*rest.schema.names, "shingles"])
+                rest = batch.slice(at, len(part))
+                data = [sketch + s.tobytes() for sketch, s in zip(rest.column("sketch").to_pylist(), shingle_sets(part, words))]
+                rest = rest.select(["group", "n_parts", "doc_id"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(data, pa.binary())], [*rest.schema.names, "data"])
                 at += len(part)
 
-    full = members.join(texts.dropna(), "doc_id").dropDuplicates(["doc_id"]).select(
-        "component", "n", "doc_id", "sketch", "text").mapInArrow(
-        with_sets, "component long, n long, doc_id long, sketch binary, shingles binary")
-    confirmed = _together(_blocks(full, "component", "sketch", "shingles")).mapInArrow(
-        _link_by_set(most_bits, percent), "a long, b long")
-    components = connected_components(confirmed, f"{folder}/links").select(
-        F.col("node").alias("class_id"), F.col("component"))
+    full = candidates.join(sizes, "component").join(firsts.select("doc_id", "sketch"), "doc_id").join(
+        texts.dropna(), "doc_id").dropDuplicates(["doc_id"])
+    full.select(F.col("component").alias("group"), "n_parts", "doc_id", "sketch", "text").mapInArrow(
+        with_sets, "group long, n_parts long, doc_id long, data binary").write.parquet(f"{folder}/sets")
+    linked = link_groups(spark.read.parquet(f"{folder}/sets"), _similar_sketched_sets(most_bits, percent),
+                         f"{folder}/links").withColumnRenamed("doc_id", "class_id")
 
-    found = classes.join(components, "class_id", "left").select(
+    found = classes.join(linked, "class_id", "left").select(
         "set_hash", F.coalesce("component", "class_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return sketches.select("doc_id", "n_shingles", "set_hash").join(found, "set_hash", "left").select(

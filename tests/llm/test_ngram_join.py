@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ferrox.llm import ngram_join
+from ferrox.llm import group_links, near_copies, ngram_join
 
 WORDS = 5
 
@@ -51,12 +51,18 @@ def rows():
 
 @pytest.mark.parametrize("group_docs", [2048, 8])
 def test_links_all_similar_texts(spark, rows, monkeypatch, group_docs):
-    monkeypatch.setattr(ngram_join, "GROUP_DOCS", group_docs)  # small: groups are dealt out to several tasks
+    monkeypatch.setattr(group_links, "GROUP_DOCS", group_docs)  # small: groups are dealt out to several tasks
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     found = ngram_join.similar_documents(docs).collect()
     assert sorted(tuple(r) for r in found) == expected(rows)
 
 
+def test_large_groups_of_near_copies(spark, rows, monkeypatch):
+    monkeypatch.setattr(group_links, "GROUP_DOCS", 8)
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert sorted(tuple(r)[:3] for r in found.collect()) == expected(rows)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (3, None)],
                                  "doc_id long, text string")
