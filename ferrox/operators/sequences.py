@@ -8,7 +8,7 @@ first row of each block from a small per-block summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per block at most (an integer order that is unique within its key).
@@ -64,3 +64,34 @@ def with_positions(df: DataFrame, keys: list[str], order: list[str], folder: str
     for i, k in enumerate(keys):
         same &= rows[k].eqNullSafe(F.col(f"_key{i}"))
     return rows.join(runs, same).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(position), size)
+
+
+def with_neighbours(df: DataFrame, keys: list[str], order: list[str], value: str, folder: str) -> DataFrame:
+    """Add ``before`` and ``after``: the last ``value`` of the rows above and the first one of the
+    rows below within ``keys`` by ``order`` (nulls first). Rows without a value are passed over.
+
+    Rows are range-partitioned on keys and order, so a key with many rows spans many tasks,
+    each of which looks up what the parts above and below it hold. ``folder`` takes the
+    sorted rows.
+    """
+    columns = [F.col(c) for c in (*keys, *order)]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(n, *columns).sortWithinPartitions(*columns).withColumn(
+        "_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_row", 33))
+
+    def nearest(column: str, window) -> Column:
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    inside = Window.partitionBy("_part", *keys)
+    placed = rows.withColumn("before", nearest(value, inside.orderBy("_row"))).withColumn(
+        "after", nearest(value, inside.orderBy(F.desc("_row"))))
+    # Only keys that go on in another part need more: at most two of each part.
+    held = F.when(F.col(value).isNotNull(), F.col("_row"))
+    of_key = Window.partitionBy(*keys)
+    edges = rows.groupBy("_part", *keys).agg(F.min_by(value, held).alias("_first"), F.max_by(value, held).alias("_last"))
+    edges = edges.withColumn("_parts", F.count("*").over(of_key)).where("_parts > 1").select(
+        "_part", *keys, nearest("_last", of_key.orderBy("_part")).alias("_above"),
+        nearest("_first", of_key.orderBy(F.desc("_part"))).alias("_below"))
+    return placed.join(F.broadcast(edges), ["_part", *keys], "left").select(
+        *df.columns, F.coalesce("before", "_above").alias("before"), F.coalesce("after", "_below").alias("after"))

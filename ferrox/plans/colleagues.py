@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ferrox import tables
 from ferrox.operators.chains import chain_levels
 from ferrox.operators.dedup import one_copy
-from ferrox.operators.engagement import is_like
+from ferrox.operators.engagement import is_dislike, is_like, valid_votes
+from ferrox.operators.influence import influence
+from ferrox.operators.sequences import with_neighbours
 from ferrox.session import run_dir
 
 
@@ -54,6 +56,43 @@ def colleague_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return known.withColumn("leaver_share", F.when(F.col("labelled") > 0, F.col("leavers") / F.col("labelled")))
 
 
+def employee_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's share of influence: likes on their comments, where a like weighs more the
+    more influence its giver has and the fewer likes they give, to see whose leaving would
+    matter most. The shares are positive and sum to 1."""
+    employees = tables.load(spark, tables_dir, "employees").select("employee_id").distinct()
+    authors = one_copy(tables.load(spark, tables_dir, "employee_comments"), ["comment_id"], ["employee_id"]).join(
+        employees, "employee_id").withColumnRenamed("employee_id", "author")
+    reactions = tables.load(spark, tables_dir, "comment_reactions").where(is_like(F.col("reaction")))
+    likes = one_copy(reactions, ["reaction_id"], ["comment_id", "employee_id"]).join(employees, "employee_id").groupBy(
+        "comment_id", F.col("employee_id").alias("giver")).agg(F.count("*").alias("n"))
+    given = likes.join(authors, "comment_id").where("giver != author").groupBy("giver", "author").agg(F.sum("n").alias("weight"))
+    found = influence(employees.withColumnRenamed("employee_id", "node"), given.withColumnsRenamed(
+        {"giver": "source", "author": "target"}), run_dir(spark, "influence"))
+    return found.withColumnRenamed("node", "employee_id")
+
+
+def happiness_around_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and kind of reaction: how happy comment authors were in their last vote before
+    a like or dislike and in their first one after it, to see whether reactions change moods.
+
+    Votes and reactions of an author are put in one order, where each reaction finds the votes
+    beside it; a vote at the time of a reaction comes after it."""
+    votes = valid_votes(tables.load(spark, tables_dir, "happiness_votes"), ["employee_id", "voted_at", "happiness"])
+    authors = one_copy(tables.load(spark, tables_dir, "employee_comments"), ["comment_id"], ["employee_id", "company_code"])
+    kind = F.when(is_like(F.col("reaction")), "like").when(is_dislike(F.col("reaction")), "dislike")
+    reactions = one_copy(tables.load(spark, tables_dir, "comment_reactions").withColumn("reaction", kind).where(
+        "reaction is not null"), ["reaction_id"], ["comment_id", "reacted_at", "reaction"])
+    rows = votes.select("employee_id", F.col("voted_at").alias("at"), "vote_id", "happiness").unionByName(
+        reactions.join(authors, "comment_id").select("employee_id", F.col("reacted_at").alias("at"), "company_code", "reaction"),
+        allowMissingColumns=True).where("employee_id is not null and at is not null")
+    # Nulls sort first, and so reactions come before votes of the same time.
+    placed = with_neighbours(rows, ["employee_id"], ["at", "vote_id"], "happiness", run_dir(spark, "reaction-moods"))
+    return placed.where("reaction is not null and before is not null and after is not null").groupBy(
+        "company_code", "reaction").agg(F.count("*").alias("reactions"), F.avg("before").alias("happiness_before"),
+                                        F.avg("after").alias("happiness_after"))
+
+
 # The same results stated in SQL (DuckDB dialect, tables as views of the same names) --------
 
 COMMENT_REPLY_DEPTH_SQL = """
@@ -78,3 +117,15 @@ SELECT e.employee_id, count(o.employee_id) AS colleagues, count(o.attrition) AS
        CASE WHEN count(o.attrition) > 0 THEN count(*) FILTER (WHERE o.attrition = 1) / count(o.attrition) END AS leaver_share
 FROM employees e LEFT JOIN p USING (employee_id) LEFT JOIN employees o ON o.employee_id = p.colleague
 GROUP BY e.employee_id"""
+
+HAPPINESS_AROUND_REACTIONS_SQL = """
+WITH v AS (SELECT employee_id, voted_at, arg_max(happiness, vote_id) AS last, arg_min(happiness, vote_id) AS first
+           FROM (SELECT DISTINCT vote_id, employee_id, voted_at, happiness FROM happiness_votes WHERE happiness BETWEEN 1 AND 4)
+           GROUP BY employee_id, voted_at),
+c AS (SELECT DISTINCT comment_id, employee_id, company_code FROM employee_comments),
+r AS (SELECT DISTINCT reaction_id, reacted_at, lower(trim(reaction)) AS reaction, c.employee_id, c.company_code
+      FROM comment_reactions JOIN c USING (comment_id) WHERE lower(trim(reaction)) IN ('like', 'dislike'))
+SELECT r.company_code, r.reaction, count(*) AS reactions, avg(b.last) AS happiness_before, avg(a.first) AS happiness_after
+FROM r ASOF JOIN v b ON r.employee_id = b.employee_id AND r.reacted_at > b.voted_at
+       ASOF JOIN v a ON r.employee_id = a.employee_id AND r.reacted_at <= a.voted_at
+GROUP BY r.company_code, r.reaction"""

@@ -9,6 +9,7 @@ from ferrox import tables
 from ferrox.functions import tokens
 from ferrox.operators.engagement import is_dislike, is_like
 from ferrox.operators.dedup import one_copy
+from ferrox.session import run_dir
 
 TOP_WORDS = 10
 
@@ -67,6 +68,29 @@ def disliked_comment_words(spark: SparkSession, tables_dir: str, k: int = TOP_WO
     return top_words(disliked, k)
 
 
+def attrition_comment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word: how many employees who left and who stayed used it in comments, and how much
+    larger the leavers' share is than among all who wrote anything, to find what people write
+    about before they leave.
+
+    Every writer also counts for the null word, whose row holds the totals, so one pass over
+    the comments is enough."""
+    employees = one_copy(tables.load(spark, tables_dir, "employees").where("attrition in (0, 1)"), ["employee_id"], ["attrition"])
+    comments = one_copy(tables.load(spark, tables_dir, "employee_comments").where("body is not null"), ["comment_id"],
+                        ["employee_id", "body"])
+    words = F.array_distinct(tokens.normalized_words(F.col("body")))
+    words = F.when(F.size(words) > 0, F.array_append(words, F.lit(None).cast("string")))
+    used = comments.join(employees, "employee_id").select("employee_id", "attrition", F.explode(words).alias("word")).distinct()
+    folder = run_dir(spark, "attrition-words")
+    used.groupBy("word").agg(F.count_if(F.col("attrition") == 1).alias("leavers"),
+                             F.count_if(F.col("attrition") == 0).alias("stayers")).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    share = F.col("leavers") / (F.col("leavers") + F.col("stayers"))
+    total = counts.where("word is null").select(share).first()
+    usual = F.lit(total[0] if total and total[0] else None).cast("double")
+    return counts.where("word is not null").withColumn("lift", share / usual)
+
+
 def company_comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company: comments written, comments with at least one counted reaction, those
     with more likes than dislikes and those with more dislikes, and the liked share of

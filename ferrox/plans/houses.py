@@ -13,6 +13,7 @@ Run as a script to fit the price model from a headed listings CSV::
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -244,6 +245,24 @@ def house_price_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "test_rmse double, test_r2 double")
 
 
+def house_price_outliers(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Every sold house's price beside the prediction of a model that never saw its sale, to find
+    mispriced sales and wrong records. The model of each fold, its preparation included, is
+    fitted on the other folds."""
+    df = listings(spark, tables_dir)
+    folder = run_dir(spark, "house-outliers")
+    labelled_listings(df.where(~F.isnan(LABEL))).write.parquet(folder)  # every fold reads these rows
+    sold = spark.read.parquet(folder)
+    fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), KEY), F.lit(folds))
+    price = F.col(LABEL).cast("double")
+    parts = []
+    for i in range(folds):
+        model = regression.fit_price_model(sold.where(fold != i), numeric_features(df), categorical_features(df), LABEL)
+        parts.append(model.transform(sold.where(fold == i)).select(
+            KEY, price.alias(LABEL), "prediction", (price - F.col("prediction")).alias("gap")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Applying and evaluating given coefficients ------------------------------------------------
 
 
