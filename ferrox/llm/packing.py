@@ -85,20 +85,18 @@ class Packer:
         unused = np.ones(len(lengths), bool)
         pieces: list = []
         for first in range(len(lengths)):
-            seed = first if unused[first] else None
+            if not unused[first]:
+                continue
+            unused[first] = False
+            self._place(first, ids[ends[first] - lengths[first]:ends[first]], pieces)
+            seed = first
             while seed is not None:
-                unused[seed] = False
-                self._place(seed, ids[ends[seed] - lengths[seed]:ends[seed]], pieces)
-                near = index.neighbours(ids[ends[seed] - lengths[seed]:ends[seed]], unused)
-                seed = None
+                near, seed = index.neighbours(ids[ends[seed] - lengths[seed]:ends[seed]], unused), None
                 for doc in near:
                     unused[doc] = False
                     if self._place(doc, ids[ends[doc] - lengths[doc]:ends[doc]], pieces):
                         seed = doc  # it opened the window, so its neighbours come next
                         break
-                if seed is not None:
-                    near = index.neighbours(ids[ends[seed] - lengths[seed]:ends[seed]], unused)
-                    seed = int(near[0]) if len(near) else None
         return pieces
 
 
