@@ -66,32 +66,58 @@ def with_positions(df: DataFrame, keys: list[str], order: list[str], folder: str
     return rows.join(runs, same).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(position), size)
 
 
-def with_neighbours(df: DataFrame, keys: list[str], order: list[str], value: str, folder: str) -> DataFrame:
-    """Add ``before`` and ``after``: the last ``value`` of the rows above and the first one of the
-    rows below within ``keys`` by ``order`` (nulls first). Rows without a value are passed over.
-
-    Rows are range-partitioned on keys and order, so a key with many rows spans many tasks,
-    each of which looks up what the parts above and below it hold. ``folder`` takes the
-    sorted rows.
-    """
+def _in_parts(df: DataFrame, keys: list[str], order: list[str], folder: str) -> DataFrame:
+    """The rows sorted by keys and order over all tasks, as written to ``folder``: ``_row``
+    rises with their order and ``_part`` is the task that holds them."""
     columns = [F.col(c) for c in (*keys, *order)]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df.repartitionByRange(n, *columns).sortWithinPartitions(*columns).withColumn(
         "_row", F.monotonically_increasing_id()).write.parquet(folder)
-    rows = df.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_row", 33))
+    return df.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_row", 33))
+
+
+def _in_several_parts(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Of ``runs``, a row for each key and part, those of keys that go on in another part. There
+    are at most two of each part, so they can be sent to all tasks."""
+    return runs.withColumn("_parts", F.count("*").over(Window.partitionBy(*keys))).where("_parts > 1")
+
+
+def with_neighbours(df: DataFrame, keys: list[str], order: list[str], value: str, folder: str) -> DataFrame:
+    """Add ``before`` and ``after``: the last ``value`` of the rows above and the first one of the
+    rows below within ``keys`` (never null) by ``order`` (nulls first). Rows without a value are
+    passed over.
+
+    A key with many rows spans many tasks, each of which looks up what the parts above and
+    below it hold. ``folder`` takes the sorted rows.
+    """
+    rows = _in_parts(df, keys, order, folder)
 
     def nearest(column: str, window) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    inside = Window.partitionBy("_part", *keys)
+    inside, of_key = Window.partitionBy("_part", *keys), Window.partitionBy(*keys)
     placed = rows.withColumn("before", nearest(value, inside.orderBy("_row"))).withColumn(
         "after", nearest(value, inside.orderBy(F.desc("_row"))))
-    # Only keys that go on in another part need more: at most two of each part.
     held = F.when(F.col(value).isNotNull(), F.col("_row"))
-    of_key = Window.partitionBy(*keys)
-    edges = rows.groupBy("_part", *keys).agg(F.min_by(value, held).alias("_first"), F.max_by(value, held).alias("_last"))
-    edges = edges.withColumn("_parts", F.count("*").over(of_key)).where("_parts > 1").select(
-        "_part", *keys, nearest("_last", of_key.orderBy("_part")).alias("_above"),
-        nearest("_first", of_key.orderBy(F.desc("_part"))).alias("_below"))
+    runs = rows.groupBy("_part", *keys).agg(F.min_by(value, held).alias("_first"), F.max_by(value, held).alias("_last"))
+    edges = _in_several_parts(runs, keys).select("_part", *keys, nearest("_last", of_key.orderBy("_part")).alias("_above"),
+                                                 nearest("_first", of_key.orderBy(F.desc("_part"))).alias("_below"))
     return placed.join(F.broadcast(edges), ["_part", *keys], "left").select(
         *df.columns, F.coalesce("before", "_above").alias("before"), F.coalesce("after", "_below").alias("after"))
+
+
+def with_running_totals(df: DataFrame, keys: list[str], order: list[str], totals: dict[str, str], folder: str) -> DataFrame:
+    """Add running totals: ``totals`` names for each new column the one that it sums, over the
+    rows up to and including this one within ``keys`` (never null) by ``order``.
+
+    A key with many rows spans many tasks; each adds the sums of the parts above it.
+    ``folder`` takes the sorted rows.
+    """
+    rows = _in_parts(df, keys, order, folder)
+    inside = Window.partitionBy("_part", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    above = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumns({name: F.sum(value).over(inside) for name, value in totals.items()})
+    runs = rows.groupBy("_part", *keys).agg(*(F.sum(value).alias(f"_{name}") for name, value in totals.items()))
+    edges = _in_several_parts(runs, keys).select("_part", *keys, *(F.sum(f"_{n}").over(above).alias(f"_{n}") for n in totals))
+    return placed.join(F.broadcast(edges), ["_part", *keys], "left").select(
+        *df.columns, *((F.col(n) + F.coalesce(f"_{n}", F.lit(0))).alias(n) for n in totals))

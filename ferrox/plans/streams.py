@@ -21,6 +21,7 @@ from ferrox.plans.topics import messages_table
 from ferrox.session import run_dir
 from ferrox.sources.topics import TopicTable, publish
 from ferrox.streaming import totals, transforms
+from ferrox.streaming.alerts import AlertTable, events
 from ferrox.streaming.latest import LatestRecords
 from ferrox.streaming.ingest import lines_as_messages, offset_lift
 from ferrox.streaming.runner import (BATCH_INTERVAL, SinkPaths, finish, read_output, run_until_caught_up, sink_paths,
@@ -44,6 +45,13 @@ def _deliveries(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     return transforms.drop_redeliveries(messages_table(spark, tables_dir).stream(topics=[topic], splits=True))
 
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The rows of a table as they are added to it."""
+    path = tables.table_path(tables_dir, name)
+    folder, file = path.rsplit("/", 1)
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("pathGlobFilter", file).parquet(folder)
+
+
 # Word counts -------------------------------------------------------------------------------
 
 
@@ -218,6 +226,16 @@ def attrition_records_upsert(spark: SparkSession, tables_dir: str, out_dir: str
     return table.read()
 
 
+def attrition_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
+    """Keep a table of the moments at which an employee's score turned to leaving, as votes,
+    comments and likes arrive. A rerun with the same ``out_dir`` takes only what is new."""
+    table = AlertTable(spark, f"{out_dir or run_dir(spark, 'attrition_alerts')}/alerts",
+                       attrition.attrition_model(spark, tables_dir), attrition.LEAVES)
+    arriving = events(*(_table_stream(spark, tables_dir, name) for name in ("happiness_votes", "employee_comments", "comment_reactions")))
+    table.update(tables.load(spark, tables_dir, "employees"), arriving, interval)
+    return table.read()
+
+
 def company_happiness_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              interval: str | None = None) -> DataFrame:
     """Per company running vote counts, mean happiness and latest receipt time as votes
@@ -225,10 +243,7 @@ def company_happiness_stream(spark: SparkSession, tables_dir: str, out_dir: str
     an earlier batch, is ignored. Copies go within each part of a file first, so a
     vote sent very often does not reach one task that often."""
     out_dir = out_dir or run_dir(spark, "company_happiness_stream")
-    votes_path = tables.table_path(tables_dir, "happiness_votes")
-    schema = spark.read.parquet(votes_path).schema
-    folder, name = votes_path.rsplit("/", 1)
-    source = spark.readStream.schema(schema).option("pathGlobFilter", name).parquet(folder)
+    source = _table_stream(spark, tables_dir, "happiness_votes")
     valid = source.where(F.col("happiness").between(engagement.HAPPINESS_MIN, engagement.HAPPINESS_MAX)).select(
         "vote_id", "company_code", "happiness", "received_at",
         F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("split"))

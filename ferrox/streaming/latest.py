@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ferrox.functions import payloads
 from ferrox.operators import scoring, validation
-from ferrox.streaming.runner import SinkPaths, run_until_caught_up
+from ferrox.streaming.runner import SinkPaths, last_run, run_until_caught_up
 
 FIELDS = validation.RECORD_FIELDS
 CHANGE = f"employee_id long, updated_at timestamp, partition int, offset long, {', '.join(f'{c} double' for c in FIELDS)}, kind string"
@@ -42,16 +42,10 @@ class LatestRecords:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _runs(self, pattern: str) -> list[int]:
-        """Numbers of the runs for which a path like ``pattern`` exists."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-        return [int(part[4:]) for f in found for part in f.getPath().toString().split("/") if part.startswith("run=")]
-
     def update(self, messages: DataFrame, interval: str | None = None) -> None:
         """Take the messages that a stream has, from where the last run ended, and write a
         snapshot. A run that was cut short loses nothing: the next one continues its log."""
-        run = 1 + max([0, *self._runs("log/run=*"), *self._runs("snapshots/run=*")])
+        run = 1 + last_run(self.spark, f"{self.path}/log/run=*", f"{self.path}/snapshots/run=*")
         changes = record_changes(messages).withColumn("run", F.lit(run))
         run_until_caught_up(changes, SinkPaths(f"{self.path}/log", f"{self.path}/position"), interval=interval,
                             partition_by=["run", "kind"])
@@ -59,7 +53,7 @@ class LatestRecords:
 
     def _latest(self) -> DataFrame:
         """The latest change of each employee, deletions included: an older record may follow."""
-        done = max([0, *self._runs("snapshots/run=*/_SUCCESS")])
+        done = last_run(self.spark, f"{self.path}/snapshots/run=*/_SUCCESS")
         log = self.spark.read.schema(f"{CHANGE}, run int").parquet(f"{self.path}/log")
         rows = log.where((F.col("run") > done) & (F.col("kind") != "rejected")).drop("run")
         if done:

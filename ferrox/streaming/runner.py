@@ -81,3 +81,13 @@ def read_output(spark: SparkSession, paths: SinkPaths, schema=None) -> DataFrame
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(paths.output)
+
+
+def last_run(spark: SparkSession, *patterns: str) -> int:
+    """The highest number in folders ``run=<number>`` of paths like ``patterns``; 0 without any."""
+    runs = [0]
+    for pattern in patterns:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+        runs += [int(part[4:]) for f in found for part in f.getPath().toString().split("/") if part.startswith("run=")]
+    return max(runs)

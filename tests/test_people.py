@@ -98,7 +98,7 @@ def test_words_of_leavers_and_stayers(spark, small_tables, odd_tables):
 
 
 def test_predictions_come_from_other_sales(spark, small_tables, monkeypatch):
-    rows = houses.house_price_outliers(spark, small_tables).collect()
+    rows = houses.house_price_outliers(spark, small_tables, folds=2).collect()
     _, sold = duck_query(small_tables, "SELECT DISTINCT id, sale_price::DOUBLE FROM house_sales WHERE NOT isnan(sale_price)")
     assert sorted((r.id, r.sale_price) for r in rows) == sorted(sold)
     assert all(np.isfinite(r.prediction) and r.gap == r.sale_price - r.prediction for r in rows)
@@ -107,6 +107,6 @@ def test_predictions_come_from_other_sales(spark, small_tables, monkeypatch):
     listings = houses.listings
     monkeypatch.setattr(houses, "listings", lambda *a: listings(*a).withColumn("sale_price", F.when(
         F.col("id") == changed, F.lit(9e6).cast("float")).otherwise(F.col("sale_price"))))
-    again = {r.id: r.prediction for r in houses.house_price_outliers(spark, small_tables).collect()}
+    again = {r.id: r.prediction for r in houses.house_price_outliers(spark, small_tables, folds=2).collect()}
     assert again[changed] == pytest.approx(rows[0].prediction, rel=1e-9)
     assert any(abs(again[r.id] - r.prediction) > 1 for r in rows)
