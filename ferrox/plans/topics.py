@@ -11,7 +11,7 @@ from ferrox.functions import payloads
 from ferrox.operators import sequences
 from ferrox.operators.dedup import one_copy
 from ferrox.session import run_dir
-from ferrox.sources.topics import ENVELOPE_SCHEMA, TopicTable, publish, publish_partitioned
+from ferrox.sources.topics import ENVELOPE_SCHEMA, TopicTable, publish, publish_partitioned, write_kafka
 from ferrox.streaming.runner import SinkPaths, read_output, run_until_caught_up, sink_paths
 
 ALL_TOPICS = ("virginicasetosa", "lorem_ipsum", "attrition_records")
@@ -147,6 +147,19 @@ TOPIC_REPLAY_SQL = f"SELECT {_ENVELOPE} FROM topic_messages WHERE topic = 'virgi
 TOPIC_DRAIN_SQL = f"SELECT {_ENVELOPE} FROM topic_messages"
 
 
+def broker_publish(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Send every stored message to the topic and partition that it names, and return what was
+    handed over. Without an address nothing is sent.
+
+    A topic partition is sorted and sent by one task, as the order of its offsets demands. The
+    broker assigns new offsets. A task that is repeated sends its messages again."""
+    messages = tables.load(spark, tables_dir, "topic_messages")
+    if bootstrap_servers:
+        write_kafka(messages.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset"),
+                    bootstrap_servers)
+    return messages.select("topic", "partition", "key", "value")
+
+
 def message_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery's payload as text, the envelope dropped (null for tombstones)."""
     return messages_table(spark, tables_dir).read().select(payloads.utf8_text(F.col("value")).alias("value"))

@@ -6,14 +6,16 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ferrox.operators import sequences
-from ferrox.plans import flowers
+from ferrox.plans import flowers, topics
 from ferrox.session import shared_dir
 from ferrox.sources.files import text_scan_lines
 from ferrox.sources.topics import ENVELOPE_SCHEMA, TopicTable, publish, publish_partitioned
+from tests.conftest import assert_same_rows
 
 
 def fresh(spark, name):
@@ -100,3 +102,10 @@ def test_kafka_options_match_topic_reads():
     assert sub["subscribe"] == "a,b" and sub["startingOffsets"] == "earliest"
     assigned = kafka_reader_options("b:9092", assign={"virginicasetosa": [1]}, starting_offsets="latest")
     assert assigned["assign"] == '{"virginicasetosa": [1]}' and "subscribe" not in assigned
+
+
+def test_messages_for_a_broker(spark, odd_tables):
+    assert_same_rows(topics.broker_publish(spark, odd_tables), odd_tables,
+                     'SELECT topic, "partition", "key", "value" FROM topic_messages')
+    with pytest.raises(Exception):  # nobody listens at this address
+        topics.broker_publish(spark, odd_tables, "localhost:1")
