@@ -48,8 +48,7 @@ def _deliveries(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The rows of a table as they are added to it."""
     path = tables.table_path(tables_dir, name)
-    folder, file = path.rsplit("/", 1)
-    return spark.readStream.schema(spark.read.parquet(path).schema).option("pathGlobFilter", file).parquet(folder)
+    return tables.stream(spark, path, spark.readStream.schema(spark.read.parquet(path).schema))
 
 
 # Word counts -------------------------------------------------------------------------------
@@ -187,8 +186,9 @@ def attrition_stream_scoring(spark: SparkSession, tables_dir: str, out_dir: str
     paths = sink_paths(out_dir, "scored")
     run_until_caught_up(transforms.attrition_scored(source, model), paths, interval=interval,
                         partition_by=["status"])
-    scored = spark.read.parquet(paths.output).where(F.col("status") == "scored")
-    return scored.select("partition", "offset", "employee_id", "label", "margin")
+    schema = "partition int, offset long, employee_id long, label string, margin double, status string"
+    return read_output(spark, paths, schema).where("status = 'scored'").select(
+        "partition", "offset", "employee_id", "label", "margin")
 
 
 def attrition_live_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None, instalments: int = 3,

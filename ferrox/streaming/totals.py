@@ -32,7 +32,9 @@ def _add_up(keys: list[str], how: dict[str, str], numbered: bool) -> Callable:
         from pyspark import TaskContext
 
         def combined(held):
-            table = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate(list(how.items()))
+            # Totals may be null to Arrow where the rows that follow may not; this joins both.
+            table = pa.concat_tables([pa.Table.from_batches([b]) for b in held], promote_options="default")
+            table = table.group_by(keys, use_threads=False).aggregate(list(how.items()))
             return table.select([*keys, *(f"{m}_{f}" for m, f in how.items())]).rename_columns([*keys, *how])
 
         held, n, limit = [], 0, HELD_ROWS

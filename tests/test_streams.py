@@ -62,6 +62,18 @@ def test_tasks_add_up_more_rows_than_they_hold(spark, monkeypatch):
     assert normalized(got.collect()) == normalized(rows.groupBy("k").agg(F.sum("n")).collect())
 
 
+def test_tasks_add_up_rows_that_follow_totals(spark, monkeypatch):
+    monkeypatch.setattr(totals, "HELD_ROWS", 10)
+    rows = spark.range(0, 5000, 1, 2).selectExpr("cast(id % 700 as string) AS k", "1L AS n")
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = totals.batch_totals(rows, ["k"], {"n": "sum"}).drop("batch_id").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert normalized(got) == normalized(rows.groupBy("k").agg(F.sum("n")).collect())
+
+
 def test_company_happiness_equals_batch(spark, small_tables, odd_tables):
     for folder in (small_tables, odd_tables):
         votes = spark.read.parquet(f"{folder}/happiness_votes.parquet").where("happiness between 1 and 4").dropDuplicates(["vote_id"])
@@ -122,6 +134,32 @@ def test_attrition_stream_equals_batch(spark, small_tables):
     assert normalized(streamed.collect()) == normalized(batch.collect())
 
 
+def in_folders(spark, tables_dir, name, *tables):
+    """A copy of ``tables`` in which each is a folder of several files."""
+    base = fresh(spark, name)
+    for table in tables:
+        spark.read.parquet(f"{tables_dir}/{table}.parquet").repartition(3).write.parquet(f"{base}/{table}.parquet")
+    return base
+
+
+def test_attrition_stream_reads_a_table_of_several_files(spark, small_tables):
+    folders = in_folders(spark, small_tables, "attrition", "topic_messages", "model_coefficients")
+    want = streams.attrition_stream_scoring(spark, small_tables, interval=None).collect()
+    assert want and normalized(streams.attrition_stream_scoring(spark, folders, interval=None).collect()) == normalized(want)
+
+
+def test_happiness_stream_reads_a_table_of_several_files(spark, small_tables):
+    folders = in_folders(spark, small_tables, "votes", "happiness_votes")
+    want = streams.company_happiness_stream(spark, small_tables).collect()
+    assert want and normalized(streams.company_happiness_stream(spark, folders).collect()) == normalized(want)
+
+
+def test_attrition_stream_without_records_is_empty(spark, small_tables):
+    base = in_folders(spark, small_tables, "no-records", "model_coefficients")
+    messages(spark, [("other", 0, 0, "x")]).write.parquet(f"{base}/topic_messages.parquet")
+    assert streams.attrition_stream_scoring(spark, base, interval=None).collect() == []
+
+
 def test_landing_files_are_ingested_once(spark):
     from ferrox.streaming.ingest import ingest_lines
 
