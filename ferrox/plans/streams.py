@@ -148,9 +148,8 @@ def relay_route_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     last = messages_table(spark, tables_dir).read([RELAY_IN_TOPIC]).agg(F.max("partition")).first()[0] or 0
     run_until_caught_up(transforms.relay_routed(source, model, last + 1), paths, interval=interval,
                         partition_by=["topic", "partition"])
-    routed = spark.read.parquet(paths.output)
-    return routed.select("in_partition", "in_offset", "predicted", "topic",
-                         F.col("partition").cast("int").alias("partition"), "x", "y")
+    return read_output(spark, paths, "in_partition int, in_offset long, predicted string, topic string, "
+                                     "partition int, x double, y double")
 
 
 def relay_output_delivery(spark: SparkSession, tables_dir: str, topic: str = LINES_TOPIC,

@@ -113,6 +113,20 @@ def test_route_stream_routes_every_valid_message_once(spark, small_tables):
     assert by_class.get("Iris-setosa", ("virginicasetosa", 1)) == ("virginicasetosa", 1)
 
 
+def test_route_stream_reads_a_table_of_several_files(spark, small_tables):
+    folders = in_folders(spark, small_tables, "route", "topic_messages", "model_coefficients")
+    want = streams.relay_route_stream(spark, small_tables).collect()
+    assert want and normalized(streams.relay_route_stream(spark, folders).collect()) == normalized(want)
+
+
+def test_route_stream_without_valid_lines_is_empty(spark, small_tables):
+    base = in_folders(spark, small_tables, "no-lines", "model_coefficients")
+    messages(spark, [("virginicasetosa", 0, 0, "5.1,3.5")]).write.parquet(f"{base}/topic_messages.parquet")
+    routed = streams.relay_route_stream(spark, base)
+    assert routed.columns == ["in_partition", "in_offset", "predicted", "topic", "partition", "x", "y"]
+    assert routed.collect() == []
+
+
 def test_word_count_streams_match_batch_counts(spark, small_tables):
     per_batch = streams.stream_word_count(spark, small_tables, interval=None)
     summed = per_batch.groupBy("word").agg(F.sum("n").alias("n"))
