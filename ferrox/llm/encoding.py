@@ -9,6 +9,7 @@ tokenizer encodes each text as it is.
 from __future__ import annotations
 
 import os
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 
 from ferrox.llm.workers import kept
 
-PROBES = ("One two,  three's\n\tfour.", " é\r\n(five) six!! ", "a\x0bb\x0cc")
-WORD_AND_MARKS = r"(?s)^(?P<word>.*[\pL\pN])(?P<marks>[.,;:!?]+)$"
+PROBES = ("One two,  three's\n\tfour.", " é\r\n(five) six!! ", "a\x0bb\x0cc", "d%% e&,# 7** f.&")
+MARKS = ".,;:!?#%&*"
 SLICE_BYTES = 4 << 20
+LEARN_WORDS = 4000  # new words sent to the tokenizer at once; what it returns takes many times their size
 
 
 class TextEncoder:
@@ -30,7 +32,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cache_words = cache_words
-        self.by_word = all(self._direct([p])[0] == sum(self._direct(p.split()), []) for p in PROBES)
+        self.by_word = all(map(self._joins_words, PROBES))
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -43,6 +45,12 @@ class TextEncoder:
     def _direct(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _joins_words(self, text: str) -> bool:
+        """Whether the ids of ``text`` are those of its words, and of their stems and marks, in turn."""
+        words = text.split()
+        pieces = np.array([x.to_pylist() for x in stems_and_marks(pa.array(words))]).T.ravel().tolist()
+        return self._direct([text])[0] == sum(self._direct(words), []) == sum(self._direct(pieces), [])
+
     def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         first, last = len(self.slots), len(self.slots) + len(words)
         while last > len(self.starts):
@@ -85,16 +93,16 @@ class TextEncoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        # Marks after a letter or digit are tokens of their own: "end," is "end" and ",".
-        cut = pc.extract_regex(words.dictionary, WORD_AND_MARKS)
-        stems = pc.coalesce(pc.struct_field(cut, "word"), words.dictionary)
-        marks = pc.fill_null(pc.struct_field(cut, "marks"), "")
+        stems, marks = stems_and_marks(words.dictionary)
         coded = pa.concat_arrays([stems, marks]).dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         known, used = len(self.slots), self.used
-        if new := [p for p in pieces if p not in self.slots]:
-            self._learn(new)
-        slots = np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+        slots = np.fromiter(map(self.slots.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(slots < 0)
+        new = [pieces[i] for i in missing]
+        for start in range(0, len(new), LEARN_WORDS):
+            self._learn(new[start:start + LEARN_WORDS])
+        slots[missing] = np.fromiter(map(self.slots.__getitem__, new), np.int64, len(new))
         slots = slots[coded.indices.to_numpy()].reshape(2, -1).T.ravel()
         lengths = self.lengths[slots]
         ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -109,6 +117,26 @@ class TextEncoder:
         return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()[split.offsets.to_numpy()]).astype(np.int64)
 
 
+def stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word without the MARKS that follow its last letter or digit, and those marks. They
+    are tokens of their own: "end," is "end" and ","."""
+    stems = pc.ascii_rtrim(words, MARKS)
+    sizes, kept_sizes = pc.binary_length(words).to_numpy(), pc.binary_length(stems).to_numpy()
+    marked = np.flatnonzero(kept_sizes < sizes)
+    marked = marked[pc.utf8_is_alnum(pc.utf8_slice_codeunits(stems.take(pa.array(marked)), -1)).to_numpy(
+        zero_copy_only=False)]
+    mask = np.zeros(len(words), bool)
+    mask[marked] = True
+    lengths = np.where(mask, sizes - kept_sizes, 0)
+    ends = np.cumsum(lengths)
+    # The marks are the last bytes of their words.
+    at = np.repeat(np.cumsum(sizes)[marked] - ends[marked], lengths[marked]) + np.arange(lengths.sum())
+    data = np.frombuffer(pa.concat_arrays([words, words[:0]]).buffers()[2] or b"", np.uint8)
+    marks = pa.StringArray.from_buffers(len(words), pa.py_buffer(np.append(0, ends).astype(np.int32)),
+                                        pa.py_buffer(data[at]))
+    return pc.if_else(pa.array(mask), stems, words), marks.cast(words.type)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES):
     """Consecutive parts of ``texts`` of about ``limit`` bytes, so that what is derived
     from a part stays small; a longer text is a part of its own."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ferrox.llm.encoding import encoder, slices, tokenizer_file
 from ferrox.llm.workers import send_package
+from ferrox.session import run_dir
 from ferrox.tables import load
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -143,9 +144,14 @@ def pack_by_subject(docs: DataFrame, tokenizer: str, end_id: int, window: int =
         if held:
             yield shard()
 
-    send_package(docs.sparkSession)
-    # Ranges of (subject, doc_id) are even however many texts share a subject.
+    spark = docs.sparkSession
+    send_package(spark)
+    # Range partitioning reads its input twice, so the subjects are written first: hashing all words costs more.
+    folder = run_dir(spark, "packing")
     subjects = docs.select(F.col("doc_id").cast("long"), "text", subject_key(F.col("text")).alias("subject"))
+    subjects.write.parquet(folder)
+    subjects = spark.read.schema(subjects.schema).parquet(folder)
+    # Ranges of (subject, doc_id) are even however many texts share a subject.
     return (subjects.repartitionByRange("subject", "doc_id").sortWithinPartitions("subject", "doc_id", "text")
             .select("doc_id", "text").mapInArrow(pack, PIECES))
 
