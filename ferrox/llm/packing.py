@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrox.llm.encoding import encoder, slices, tokenizer_file
-from ferrox.llm.workers import send_package
+from ferrox.llm.workers import release_memory, send_package
 from ferrox.session import run_dir
 from ferrox.tables import load
 
@@ -141,6 +141,7 @@ def pack_by_subject(docs: DataFrame, tokenizer: str, end_id: int, window: int =
                 if held >= shard_ids:
                     yield shard()
                     keys, parts, counts, held = [], [], [], 0
+                    release_memory()
         if held:
             yield shard()
 

@@ -18,6 +18,14 @@ _SENT: set[str] = set()
 _KEPT: dict[Hashable, object] = {}
 
 
+def release_memory() -> None:
+    """Give memory that this worker no longer uses back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def forget_kept() -> None:
     """Drop what an earlier job left in this worker, and give the memory back to the system.
     Jobs that keep nothing call this, so that their own memory doesn't come on top."""
@@ -25,10 +33,7 @@ def forget_kept() -> None:
         return
     _KEPT.clear()
     gc.collect()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
-    if trim:
-        trim(0)
+    release_memory()
 
 
 def kept(key: Hashable, make: Callable[[], T]) -> T:
