@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrox.llm.encoding import slices
-from ferrox.llm.workers import forget_kept, send_package
+from ferrox.llm.workers import forget_kept, release_memory, send_package
 from ferrox.tables import load
 
 STEP = 8  # words; windows begin every STEP words
@@ -144,14 +144,17 @@ def build_index(items: DataFrame, docs: DataFrame) -> PassageIndex | None:
     for i, (_, item, _) in enumerate(held):
         for start in range(0, max(1, len(item) - STEP * (WINDOW - 1)), STEP):
             at = np.unique(np.searchsorted(words, item[start:start + STEP * WINDOW]))
-            rows.append((at.tolist(), rarity[at].tolist()))
+            rows.append((at, rarity[at]))
             item_of.append(i)
     spark = items.sparkSession
-    passages = spark.createDataFrame(rows, "words array<long>, weights array<double>").coalesce(4)
+    # An Arrow table needs no Python workers of its own, as a list would.
+    passages = spark.createDataFrame(pa.table({
+        "words": pa.array([at for at, _ in rows], pa.list_(pa.int64())),
+        "weights": pa.array([weights for _, weights in rows], pa.list_(pa.float64()))})).coalesce(4)
     basis = np.random.default_rng(3).standard_normal((len(words), min(DIMENSIONS, len(words))))
     for _ in range(3):  # power iterations turn the random basis towards the main directions
         basis = np.linalg.qr(_gram_product(passages, len(words), np.linalg.qr(basis)[0]))[0]
-    latent = np.stack([np.array(weights) @ basis[at] for at, weights in rows])
+    latent = np.stack([weights @ basis[at] for at, weights in rows])
     latent = (latent / np.maximum((latent ** 2).sum(1), 1e-12)[:, None]).astype(np.float32)
     places = np.vstack([basis * rarity[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
     if len(places) * len(latent) <= PRODUCT_CELLS:
@@ -227,6 +230,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.3, leas
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  ["doc_id", "item_id", "overlap", "first_word"])
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema)
 

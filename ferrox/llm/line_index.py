@@ -194,11 +194,11 @@ class LineIndex:
             "n_docs > 0 or before > 0"), "counts"))
         now, was = F.col("n_docs") >= self.min_docs, F.col("before") >= self.min_docs
         crossed = counts.where(now != was).select("shard", "key", now.alias("enters"))
-        schema = "shard int, filter binary"
         if self.generation > 1:
             filters = self.spark.read.parquet(f"{self.folder}/filters-{self.generation - 1}")
         else:
-            filters = self.spark.createDataFrame([], schema)
+            # An Arrow table needs no Python workers of its own, as a list would.
+            filters = self.spark.createDataFrame(pa.schema({"shard": pa.int32(), "filter": pa.binary()}).empty_table())
 
         def updated(shard: tuple, old: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
             hashes = np.frombuffer(b"".join(key[8:] for key in keys["key"]), np.uint64)
@@ -209,7 +209,7 @@ class LineIndex:
             return pd.DataFrame({"shard": [shard[0]], "filter": [members.to_bytes()]})
 
         both = filters.groupBy("shard").cogroup(crossed.groupBy("shard"))
-        self._write(both.applyInPandas(updated, schema), "filters")
+        self._write(both.applyInPandas(updated, "shard int, filter binary"), "filters")
 
     def _maybe_repeated(self) -> DataFrame:
         """References that a filter holds: all repeated lines, and few others. Filters go
@@ -273,6 +273,8 @@ class LineIndex:
                 dropped.append(len(lines) - len(stay))
             return pd.DataFrame({"text": kept, "n_dropped": dropped})
 
+        # Spark would move a later filter on the text below a deterministic function, and call it again there.
+        without = without.asNondeterministic()
         joined = docs.join(lost, F.col("doc_id") == F.col("_of_doc"), "left")
         n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
         # Only the texts that change go to Python.
