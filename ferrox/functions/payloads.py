Relay (flower_score_relay): parse lines in code that the JVM compiles

Symptom: flower_score_relay spent 1399 CPU seconds per GB of messages, nearly all of it in parsing and scoring lines; deduplication took little.
Evidence: the generated method had 12.4 KB of bytecode. The JVM interprets methods over 8,000 bytes, and each line was cleaned and split about 30 times.
Fix: one pattern checks the whole line and one cast converts its fields; relayed lines no longer work out a reason for rejecting them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 614 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2671 -> 1201 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 844 -> 594 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,16 +6,15 @@ streaming input and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ferrox.functions import records
 
-# A field of a delimited measurement line, after trimming spaces: a finite decimal number
-# with an optional exponent. NaN and Infinity do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A field of a delimited measurement line: a decimal number with an optional exponent and
+# spaces around it. NaN and Infinity do not match. A number matches in one way only, so a line
+# that fails in its last field is not tried again with the same digits grouped otherwise.
+DECIMAL_PATTERN = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
 def utf8_text(value: Column) -> Column:
@@ -25,7 +24,7 @@ def utf8_text(value: Column) -> Column:
 
 def strip_line_ends(text: Column) -> Column:
     """Remove every trailing ``\\n`` and ``\\r`` character."""
-    return F.regexp_replace(text, r"[\r\n]+\z", "")
+    return F.rtrim(text, F.lit("\r\n"))
 
 
 def strip_one_newline(text: Column) -> Column:
@@ -47,26 +46,25 @@ def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if ch in r".[]{}()\*+?^$|" else ch for ch in s)
 
 
-def is_decimal(field: Column) -> Column:
-    """True when the space-trimmed field is a finite decimal number."""
-    return F.trim(field).rlike(DECIMAL_PATTERN) & (F.abs(F.trim(field).try_cast("double")) < F.lit(float("inf")))
+def is_decimal(text: Column, width: int = 1, sep: str = ",") -> Column:
+    """True when ``text`` is ``width`` finite decimal numbers, spaces around them allowed."""
+    line = "^" + _regex_literal(sep).join([DECIMAL_PATTERN] * width) + r"\z"
+    infinities = F.array(F.lit(float("inf")), F.lit(float("-inf")))
+    return text.rlike(line) & ~F.arrays_overlap(split_fields(text, sep).try_cast("array<double>"), infinities)
 
 
 def delimited_numbers(text: Column, width: int, sep: str = ",") -> tuple[Column, Column, Column]:
     """Parse a delimited line of ``width`` numbers.
 
     Returns ``(field_count_ok, numbers_ok, values)``: whether the line has exactly
-    ``width`` fields, whether each of them is a finite decimal number, and the array of
-    doubles (null unless both hold). Fields are addressed one by one, so the whole
-    parse stays in generated code.
+    ``width`` fields, whether these are all finite decimal numbers, and the array of doubles
+    (null unless both hold). The line is checked and converted as a whole: field by field, the
+    generated code grows beyond the 8,000 bytes up to which the JVM compiles a method.
     """
     fields = split_fields(text, sep)
     count_ok = F.coalesce(F.size(fields) == F.lit(width), F.lit(False))
-    parts = [F.trim(F.get(fields, i)) for i in range(width)]
-    numbers_ok = F.coalesce(
-        reduce(lambda a, b: a & b, [is_decimal(p) for p in parts]), F.lit(False))
-    ok = text.isNotNull() & count_ok & numbers_ok
-    return count_ok, numbers_ok, F.when(ok, F.array(*[p.try_cast("double") for p in parts]))
+    numbers_ok = F.coalesce(count_ok & is_decimal(text, width, sep), F.lit(False))
+    return count_ok, numbers_ok, F.when(numbers_ok, fields.try_cast("array<double>"))
 
 
 def plain_decimal(x: Column) -> Column:

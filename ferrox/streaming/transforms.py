@@ -56,7 +56,7 @@ def parse_measurements(messages: DataFrame, width: int = 4) -> DataFrame:
     """Add payload (text without trailing line ends), reason (why it is invalid, or
     null) and features (the numbers when valid)."""
     text = payloads.strip_line_ends(payloads.utf8_text(F.col("value")))
-    _, _, values = payloads.delimited_numbers(text, width)
+    _, _, values = payloads.delimited_numbers(F.col("payload"), width)
     return (messages.withColumn("payload", text)
             .withColumn("reason", validation.delimited_reason(F.col("value"), width))
             .withColumn("features", values))
@@ -74,7 +74,7 @@ def relay_scored(messages: DataFrame, model: scoring.LinearModel, out_topic: str
     ``payload + ' ' + label`` for ``out_topic`` (same partition and offset as the input,
     so the relay keeps order and needs no shuffle), invalid rows keep their reason."""
     scored = score_features(parse_measurements(messages), model, LINE_FIELDS)
-    ok = F.col("reason").isNull()
+    ok = F.col("features").isNotNull()  # so that relayed lines need no reason worked out
     return scored.select(
         F.when(ok, F.lit("relayed")).otherwise(F.lit("rejected")).alias("status"),
         F.col("partition").alias("in_partition"), F.col("offset").alias("in_offset"),

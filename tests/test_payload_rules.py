@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,29 @@ def test_numbers_are_finite_and_end_with_the_field(spark):
     assert [r.ok for r in rows.select(ok.alias("ok")).collect()] == [True, True, False, False, False]
 
 
+def test_lines_are_parsed_as_a_whole(spark):
+    values = [b"5.1, +3.5 ,1e0,.2\r\n\n", b"1,2,3," + b"9" * 400, b"1,2,3,-1e999", b"1,2,3,4d", b"1,2,3,\t4", b"1,2,3,",
+              b"1,2,3,4,5", b"1\n,2,3,4", b"", b"\xff,2,3,4", None]
+    lines = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    found = transforms.parse_measurements(lines).orderBy("i").collect()
+    assert [r.features for r in found] == [[5.1, 3.5, 1.0, 0.2]] + [None] * 10
+    assert [r.reason for r in found] == [None] + ["not_number"] * 5 + ["field_count", "not_number", "field_count",
+                                                                      "not_number", "null_value"]
+    assert found[0].payload == "5.1, +3.5 ,1e0,.2" and found[-1].payload is None
+
+
+def test_the_jvm_compiles_the_relay(spark, tmp_path, capsys):
+    # The JVM interprets methods of more than 8,000 bytes, which takes several times as long.
+    model = LinearModel("m", ("a", "b", "c"), FIELDS, ((1.0, 2.0, 3.0, 4.0),) * 3, (0.0, 1.0, 2.0))
+    spark.range(9).selectExpr("0 AS partition", "id AS offset", "CAST(concat(id, ',2,3,4') AS BINARY) AS value").write \
+        .parquet(f"{tmp_path}/lines")
+    scored = transforms.relay_scored(spark.read.parquet(f"{tmp_path}/lines"), model, "labelled")
+    for status, column in (("relayed", "value"), ("rejected", "reason")):
+        scored.where(F.col("status") == status).select("in_partition", "in_offset", "payload", column).explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_features_are_found_by_name(spark):
     # Long petals are "b"; the second model stores the same weights in another order.
     weights = {"sepal_length": 0.0, "sepal_width": 0.0, "petal_length": 1.0, "petal_width": 0.0}
