Relay (relay_between_topics): parse each line once, number rows in Arrow

Symptom: relay_between_topics parsed every line twice before publishing it, and Python converted all messages to pandas only to number them.
Evidence: the plan checked lines in a filter and again in the projection above it, as Spark moves a filter on the result below the scoring.
Fix: rejected lines go after the numbering, which leaves their offsets unused; rows are numbered on Arrow batches as they come.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 752 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2671 -> 1562 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 745 -> 654 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -98,9 +98,11 @@ def relay_topic(source: TopicTable, target: TopicTable, model: scoring.LinearMod
                                        out_topic)
 
     position = F.concat_ws(":", "in_partition", "in_offset") if keep_position else F.lit(None)
-    relayed = lines_as_messages(scored().where(F.col("status") == "relayed").select(
+    # Rejected lines have no value. They go after the numbering: Spark would move a filter below the
+    # scoring and parse each line for both. So their offsets stay unused.
+    relayed = lines_as_messages(scored().select(
         F.col("value").cast("string").alias("value"), position.cast("binary").alias("key")), out_topic,
-        offset_lift(target, out_topic))
+        offset_lift(target, out_topic)).where(F.col("value").isNotNull())
     rejected = scored().where(F.col("status") == "rejected").select("in_partition", "in_offset", "payload", "reason")
     positions = f"{target.path}-positions/{in_topic}-{out_topic}"
     return [write_stream(relayed, SinkPaths(target.streamed_path, f"{positions}/relayed"), interval=interval,

@@ -33,16 +33,16 @@ def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 def _number_rows(batches):
     """Per task: the task's index and each row's position among the task's rows."""
     import numpy as np
+    import pyarrow as pa
     from pyspark import TaskContext
 
     task = TaskContext.get().partitionId()
     seen = 0
-    for pdf in batches:
-        n = len(pdf)
-        pdf["partition"] = np.int32(task)
-        pdf["row"] = np.arange(seen, seen + n, dtype=np.int64)
+    for batch in batches:
+        n = len(batch)
+        numbers = [pa.array(np.full(n, task, np.int32)), pa.array(np.arange(seen, seen + n, dtype=np.int64))]
         seen += n
-        yield pdf
+        yield pa.RecordBatch.from_arrays([*batch.columns, *numbers], [*batch.schema.names, "partition", "row"])
 
 
 def lines_as_messages(lines: DataFrame, topic: str, lift: int = 0) -> DataFrame:
@@ -55,7 +55,7 @@ def lines_as_messages(lines: DataFrame, topic: str, lift: int = 0) -> DataFrame:
     """
     key = F.col("key") if "key" in lines.columns else F.lit(None)
     stamped = lines.select("value", key.cast("binary").alias("key"), F.current_timestamp().alias("timestamp"))
-    numbered = stamped.mapInPandas(_number_rows, "value string, key binary, timestamp timestamp, partition int, row bigint")
+    numbered = stamped.mapInArrow(_number_rows, "value string, key binary, timestamp timestamp, partition int, row bigint")
     offset = F.shiftleft(F.unix_millis(F.col("timestamp")), ROW_BITS) + F.col("row") + F.lit(lift)
     return envelope(numbered.select(F.lit(topic).alias("topic"), "partition", offset.alias("offset"), "timestamp", "key",
                                     F.encode(F.col("value"), "UTF-8").alias("value")))

@@ -273,3 +273,23 @@ def test_relay_between_named_topics(spark):
     relayed = target.read(topics="labelled").orderBy("offset").collect()
     assert [bytes(r.value).decode() for r in relayed] == ["5.1,3.5,1.4,0.2 short", "1.0,3.0,4.7,1.4 long"]
     assert [r.payload for r in spark.read.parquet(f"{target.path}-rejected").collect()] == ["5.1,3.5"]
+
+
+def test_the_relay_parses_each_line_once(spark, capsys):
+    model = LinearModel("made up", ("short", "long"), ("petal_length",), ((0.0,), (1.0,)), (2.5, 0.0))
+    base = fresh(spark, "parse")
+    source, target = TopicTable(spark, f"{base}/in"), TopicTable(spark, f"{base}/out")
+    lines = ["1,1,1,1", "1,1,x,1", None, "", "1,1,3,1", "1,1,3,1"]
+    messages(spark, [("measured", 0, min(i, 4), line) for i, line in enumerate(lines)]).coalesce(1).write.partitionBy(
+        "topic", "partition").parquet(source.path)
+    relayed, rejected = streams.relay_topic(source, target, model, "measured", "labelled", keep_position=True)
+    for query in (relayed, rejected):
+        query.awaitTermination()
+    found = target.read(topics="labelled").collect()
+    assert sorted((bytes(r.key), bytes(r.value)) for r in found) == [(b"0:0", b"1,1,1,1 short"), (b"0:4", b"1,1,3,1 long")]
+    assert len({(r.partition, r.offset) for r in found}) == 2
+    assert sorted(r.in_offset for r in spark.read.parquet(f"{target.path}-rejected").collect()) == [1, 2, 3]
+    capsys.readouterr()
+    relayed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("RLIKE") == 1 and "MapInArrow" in plan
