@@ -72,7 +72,7 @@ class LanguageModel:
         for size in range(LONGEST, 0, -1):
             known = [self.parts[g] for g in grams(word, size) if g in self.parts]
             if known:
-                return np.mean(known, 0)
+                return sum(known) / len(known)  # a few short arrays: np.mean takes several times as long
         return np.full(len(self.languages), -np.log(max(1, len(self.languages))), np.float32)
 
 
@@ -89,7 +89,8 @@ class LanguageScorer:
         if slot == len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
         key = letters(word)
-        self.rows[slot] = [1, *self.model.score(key)] if key else 0
+        self.rows[slot, 0] = bool(key)
+        self.rows[slot, 1:] = self.model.score(key) if key else 0
         return slot
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
